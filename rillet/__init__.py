@@ -6,4 +6,12 @@ DataFrame operators over recorded streams, `rillet.plans` chain and scan helpers
 Streaming jobs, and `rillet.queries` the named queries over a folder of recorded tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few pandas functions that run on executors are shipped by value, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -45,7 +45,9 @@ def _top(state: dict[str, int], k: int) -> list[tuple[str, int]]:
     return sorted(state.items(), key=lambda wn: (-wn[1], wn[0]))[:k]
 
 
-def running_top_k(changed: DataFrame, batches: DataFrame, keys: list[str], k: int) -> DataFrame:
+def running_top_k(
+    changed: DataFrame, batches: DataFrame, keys: list[str], k: int, initial: DataFrame | None = None
+) -> DataFrame:
     """Top k words after every batch of each chain, from the running totals that changed.
 
     `changed` has keys, batch_time, batch_id, block, word, n: a word's running total in each
@@ -54,7 +56,9 @@ def running_top_k(changed: DataFrame, batches: DataFrame, keys: list[str], k: in
     one row with is_empty true and null rank, word and n while the chain has no word yet.
 
     Totals only grow, so the list after a batch is the top k of the previous list merged with
-    that batch's top k changed totals; and merging top-k lists is associative. The batch
+    that batch's top k changed totals; and merging top-k lists is associative. `initial`
+    (keys, word, n), when given, is the list each chain starts from, e.g. a published list that
+    a stream resumes from. The batch
     candidates are cut to k in Spark; then each block's merged list (k rows) and an exclusive
     prefix over blocks are computed, and each block is folded batch by batch from its prefix.
     """
@@ -69,6 +73,9 @@ def running_top_k(changed: DataFrame, batches: DataFrame, keys: list[str], k: in
         .where(F.col("_r") <= k)
         .drop("_r")
     )
+    if initial is not None:
+        start = F.lit("0001-01-01 00:00:00").cast("timestamp")
+        summary = summary.unionByName(initial.select(*keys, start.alias("block"), "word", F.col("n").cast("long")))
     blocks = batches.select(*keys, "block").distinct()
     prefix_in = summary.select(*keys, "block", "word", "n").unionByName(
         blocks.select(*keys, "block", F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("n"))
