@@ -74,7 +74,8 @@ def running_top_k(
         .drop("_r")
     )
     if initial is not None:
-        start = F.lit("0001-01-01 00:00:00").cast("timestamp")
+        # The starting list comes before every block; a null block marks it.
+        start = F.lit(None).cast("timestamp")
         summary = summary.unionByName(initial.select(*keys, start.alias("block"), "word", F.col("n").cast("long")))
     blocks = batches.select(*keys, "block").distinct()
     prefix_in = summary.select(*keys, "block", "word", "n").unionByName(
@@ -90,7 +91,9 @@ def running_top_k(
         out = []
         state: dict[str, int] = {}
         key_values = [pdf[c].iloc[0] for c in keys]
-        for blk, rows in pdf.sort_values("block").groupby("block", sort=True):
+        start = pdf[pdf["block"].isna() & pdf["word"].notna()]
+        state = {w: int(n) for w, n in zip(start["word"], start["n"])}
+        for blk, rows in pdf[pdf["block"].notna()].sort_values("block").groupby("block", sort=True):
             for w, n in _top(state, k):
                 out.append((*key_values, blk, w, n))
             for w, n in zip(rows["word"], rows["n"]):

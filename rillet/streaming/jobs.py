@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.text import parse_long, tokens, words
 from rillet.operators import numbers as num
 from rillet.operators import words as wd
 from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, batch_order, block_of
@@ -402,6 +403,72 @@ def word_report(spark: SparkSession, out: str) -> DataFrame:
     return read_epochs(spark, f"{out}/report", WORD_REPORT_SCHEMA).select(*WORD_REPORT_SCHEMA.fieldNames())
 
 
+# ---------------------------------------------------------------- batch status
+
+STATUS_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.LongType()),
+     T.StructField("job", T.StringType()), T.StructField("n_records", T.LongType()),
+     T.StructField("is_empty", T.BooleanType())]
+)
+SINCE_SCHEMA = T.StructType(
+    [T.StructField("job", T.StringType()), T.StructField("checkpoint_dir", T.StringType()),
+     T.StructField("_since", T.StructType([T.StructField("batch_time", T.TimestampType()),
+                                           T.StructField("batch_id", T.LongType())]))]
+)
+
+
+def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame, batches: DataFrame,
+                       kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+    """Publish one status row per logged batch of both jobs to `status`: batch_id, run_id, job,
+    n_records (records delivered in it) and is_empty (its chain's state still empty after it).
+
+    Record counts per batch are kept in the state store until the batch is logged; each
+    chain's first batch that held a valid number or word is kept in `since`, so later epochs
+    know whether a chain's state is still empty. A retried epoch overwrites its own rows.
+    """
+    spark = lines.sparkSession
+    dims = ["batch_id", "run_id", "job", "checkpoint_dir", "batch_time"]
+    toks = F.transform(tokens(F.col("value")), parse_long)
+    from_lines = lines.select("batch_id", "value").join(
+        batches.where(F.col("job") == DISTINCT_NUMBERS).select(*dims), "batch_id"
+    ).select(*dims, F.lit(1).alias("records"),
+             F.coalesce(F.size(F.filter(toks, lambda n: n.isNotNull())), F.lit(0)).alias("items"),
+             F.lit(0).alias("logged"))
+    from_posts = wd.chain_posts(posts.select("batch_id", "text"), kw_batches).select(
+        *dims, F.lit(1).alias("records"),
+        F.when(F.col("matches"), F.coalesce(F.size(words(F.col("text"))), F.lit(0))).otherwise(0).alias("items"),
+        F.lit(0).alias("logged"),
+    )
+    logged = batch_log.select("batch_id").join(batches.select(*dims), "batch_id").select(
+        *dims, F.lit(0).alias("records"), F.lit(0).alias("items"), F.lit(1).alias("logged")
+    )
+    per_batch = from_lines.unionByName(from_posts).unionByName(logged).groupBy(*dims).agg(
+        F.sum("records").alias("n_records"), F.sum("items").alias("n_items"), F.max("logged").alias("logged")
+    )
+
+    def publish(df: DataFrame, epoch: int) -> None:
+        df = df.persist()
+        prev = read_epoch(spark, f"{out}/since", epoch - 1, SINCE_SCHEMA)
+        here = df.where(F.col("n_items") > 0).groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
+        since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since"))
+        write_epoch(since, f"{out}/since", epoch)
+        rows = df.where(F.col("logged") == 1).join(since, ["job", *CHAIN], "left").select(
+            "batch_id", "run_id", "job", F.col("n_records").cast("long"),
+            F.coalesce(batch_order() < F.col("_since"), F.lit(True)).alias("is_empty"),
+        )
+        write_epoch(rows, f"{out}/status", epoch)
+        df.unpersist()
+
+    return _foreach(per_batch, out, "status", trigger, "update", publish)
+
+
+def batch_status(spark: SparkSession, out: str) -> DataFrame:
+    """The newest status row of every logged batch."""
+    rows = read_epochs(spark, f"{out}/status", STATUS_SCHEMA)
+    newest = rows.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(newest, ["batch_id", "epoch"]).select(*STATUS_SCHEMA.fieldNames())
+
+
 __all__ = [
     "Job",
     "number_rows",
@@ -424,4 +491,6 @@ __all__ = [
     "published_top",
     "start_top_words_job",
     "word_report",
+    "start_batch_status",
+    "batch_status",
 ]

@@ -38,6 +38,10 @@ class Recorded:
     def number_batches(self) -> DataFrame:
         return chain_batches(self.job_runs, self.tables.micro_batches, DISTINCT_NUMBERS)
 
+    @property
+    def all_batches(self) -> DataFrame:
+        return chain_batches(self.job_runs, self.tables.micro_batches)
+
     @property
     def kw_batches(self) -> DataFrame:
         return keyword_batches(self.job_runs, self.tables.micro_batches)
@@ -133,3 +137,13 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
     )
     job.await_all()
     return jobs.latest_totals(spark, out, "totals")
+
+
+def batch_report(spark: SparkSession, root: str) -> DataFrame:
+    out = new_folder(spark, "batch_report")
+    r = Recorded(spark, root)
+    jobs.start_batch_status(
+        r.stream("feed_lines"), r.stream("tweets"), r.stream("micro_batches"), r.all_batches, r.kw_batches,
+        out, REPLAY,
+    ).awaitTermination()
+    return jobs.batch_status(spark, out)
