@@ -43,6 +43,12 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, TOKEN_SEPARATOR), lambda t: t.rlike(NON_BLANK_CHAR))
 
 
+def has_word(text: Column) -> Column:
+    """True when the text holds at least one word: any character that is neither blank nor a
+    separator (separators are blank themselves), found by one regex search."""
+    return F.coalesce(text.rlike(NON_BLANK_CHAR), F.lit(False))
+
+
 def is_word(token: Column) -> Column:
     """True when the token holds a non-blank character."""
     return token.rlike(NON_BLANK_CHAR)

@@ -256,11 +256,6 @@ def exactly_once_posts(posts: DataFrame) -> DataFrame:
     ).select(*CHAIN, "status_id", F.col("_p.batch_id").alias("batch_id"), F.col("_p.text").alias("text"))
 
 
-def non_empty_since(counts: DataFrame, batches: DataFrame, keys: list[str] = CHAIN) -> DataFrame:
-    """Per chain, the first batch (as an order struct) from which it holds a word."""
-    return counts.groupBy(*keys).agg(F.min(batch_order()).alias("_since"))
-
-
 __all__ = [
     "keyword_list",
     "chain_posts",
@@ -281,6 +276,5 @@ __all__ = [
     "first_seen",
     "vocabulary_history",
     "exactly_once_posts",
-    "non_empty_since",
     "chains_with_batches",
 ]

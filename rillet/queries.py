@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.text import has_word
 from rillet.operators import numbers as num
 from rillet.operators import runs as run_ops
 from rillet.operators import sketches
@@ -287,7 +288,9 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 def _state_flags(i: Inputs) -> DataFrame:
     """Every batch of both jobs with is_empty: whether its chain's state is still empty."""
     since_numbers = i.numbers.groupBy("checkpoint_dir").agg(F.min(F.struct("batch_time", "batch_id")).alias("_since"))
-    since_words = wd.non_empty_since(i.counts, i.word_chain_batches)
+    since_words = i.posts.where(has_word(F.col("text"))).groupBy("checkpoint_dir").agg(
+        F.min(F.struct("batch_time", "batch_id")).alias("_since")
+    )
     since = since_numbers.withColumn("job", F.lit(DISTINCT_NUMBERS)).unionByName(
         since_words.withColumn("job", F.lit(TOP_WORDS))
     )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions.text import parse_long, tokens, words
+from rillet.functions.text import has_word, parse_long, tokens
 from rillet.operators import numbers as num
 from rillet.operators import words as wd
 from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, batch_order, block_of
@@ -436,7 +436,7 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
              F.lit(0).alias("logged"))
     from_posts = wd.chain_posts(posts.select("batch_id", "text"), kw_batches).select(
         *dims, F.lit(1).alias("records"),
-        F.when(F.col("matches"), F.coalesce(F.size(words(F.col("text"))), F.lit(0))).otherwise(0).alias("items"),
+        F.when(F.col("matches") & has_word(F.col("text")), 1).otherwise(0).alias("items"),
         F.lit(0).alias("logged"),
     )
     logged = batch_log.select("batch_id").join(batches.select(*dims), "batch_id").select(
