@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import lines, parse_long, tokens
 from rillet.plans.chains import batch_order, chains_with_batches
 from rillet.plans.scan import running_sum
+from rillet.session import checkpoint_root
 
 CHAIN = ["checkpoint_dir"]
 
@@ -214,12 +215,15 @@ def state_at_stop(first: DataFrame, batches: DataFrame) -> DataFrame:
 def sorted_positions(first: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each chain's distinct numbers with their 1-based ascending position.
 
-    The numbers are range-partitioned by (chain, number) and sorted within partitions, so a
-    row's position is its offset inside the partition plus the count of the chain's numbers in
-    earlier partitions. Only that count table (one row per partition and chain) is aggregated;
-    no task holds a whole chain.
+    The numbers are range-partitioned by (chain, number), sorted within partitions and tagged
+    with increasing ids, then checkpointed so that every later read sees the same rows and ids.
+    A row's position is its offset inside its partition plus the count of the chain's numbers in
+    earlier partitions. Only that count table is aggregated; no task holds a whole chain. The
+    table has at most one row per (partition, chain) pair, and since partitions cover
+    consecutive ranges of chains that is at most partitions + chains rows, so it is broadcast.
     """
     spark = first.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         first.select(*CHAIN, "number")
@@ -227,13 +231,14 @@ def sorted_positions(first: DataFrame, partitions: int | None = None) -> DataFra
         .sortWithinPartitions(*CHAIN, "number")
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", 33))
+        .checkpoint()
     )
     counts = ranged.groupBy("_part", *CHAIN).agg(F.count("*").alias("_n"), F.min("_id").alias("_first_id"))
     before = Window.partitionBy(*CHAIN).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part", *CHAIN, "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return ranged.join(offsets, ["_part", *CHAIN]).select(
+    return ranged.join(F.broadcast(offsets), ["_part", *CHAIN]).select(
         *CHAIN,
         (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("long").alias("position"),
         "number",

@@ -57,15 +57,21 @@ def keyword_batches(job_runs: DataFrame, micro_batches: DataFrame) -> DataFrame:
     Columns: those of `chain_batches`, and n_keywords, simple_keywords, keyword_regex.
     """
     kw = runs(job_runs, TOP_WORDS).select(
-        "run_id", effective_keywords(F.get(F.col("argv"), 2)).alias("keywords")
+        "run_id", "job", "checkpoint_dir", effective_keywords(F.get(F.col("argv"), 2)).alias("keywords")
     )
     kw = kw.select(
         "run_id",
+        "job",
+        "checkpoint_dir",
         F.size("keywords").alias("n_keywords"),
         simple_keywords(F.col("keywords")).alias("simple_keywords"),
         keyword_regex(F.col("keywords")).alias("keyword_regex"),
     )
-    return chain_batches(job_runs, micro_batches, TOP_WORDS).join(kw, "run_id")
+    return (
+        micro_batches.select("batch_id", "run_id", "batch_time")
+        .join(kw, "run_id")
+        .withColumn("block", block_of(F.col("batch_time")))
+    )
 
 
 def chains_with_batches(batches: DataFrame, keys: list[str]) -> DataFrame:
