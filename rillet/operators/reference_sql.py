@@ -53,7 +53,7 @@ kw AS (
 ),
 wb AS (SELECT cb.*, kw.kws FROM cb JOIN kw USING (run_id)),
 posts AS (
-  SELECT wb.checkpoint_dir, wb.run_id, wb.batch_id, wb.batch_time, t.status_id, t.received_at, t.text
+  SELECT wb.checkpoint_dir, wb.run_id, wb.batch_id, wb.batch_time, t.status_id, t.user_id, t.received_at, t.text
   FROM tweets t JOIN wb USING (batch_id)
   WHERE len(wb.kws) = 0
      OR (t.text IS NOT NULL AND len(list_filter(wb.kws, lambda k: regexp_matches(lower(t.text),
@@ -332,6 +332,15 @@ SELECT checkpoint_dir, rank, word, n FROM (
   FROM c)
 WHERE rank <= 5"""
 
+TOP_AUTHORS_SQL = "WITH" + _WORDS + r""",
+pa AS (SELECT checkpoint_dir, user_id, count(*) AS n FROM posts GROUP BY ALL)
+SELECT checkpoint_dir, rank, user_id, screen_name, n::BIGINT AS n_posts, n / total AS share FROM (
+  SELECT pa.*, sum(n) OVER (PARTITION BY checkpoint_dir) AS total,
+         row_number() OVER (PARTITION BY checkpoint_dir ORDER BY n DESC, user_id)::BIGINT AS rank
+  FROM pa)
+LEFT JOIN accounts a USING (user_id)
+WHERE rank <= 5"""
+
 POST_STREAM_SQL = "SELECT status_id, batch_id, text FROM tweets"
 
 MATCHING_POSTS_STREAM_SQL = "WITH" + _WORDS + " SELECT run_id, batch_id, status_id, text FROM posts"

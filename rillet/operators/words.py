@@ -249,6 +249,50 @@ def vocabulary_history(counts: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def top_authors(posts: DataFrame, accounts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k accounts that delivered the most matching posts per chain, with their handle.
+
+    Posts are counted per (chain, author) with a partial aggregation first, so an automated
+    account that writes a large share of all posts is summed within each task before the
+    shuffle; only the k rows per chain are then joined with the accounts table.
+    Columns: checkpoint_dir, rank, user_id, screen_name, n_posts, share.
+    """
+    per_author = posts.groupBy(*CHAIN, "user_id").agg(F.count("*").alias("n"))
+    totals = per_author.groupBy(*CHAIN).agg(F.sum("n").alias("_total"))
+    w = Window.partitionBy(*CHAIN).orderBy(F.desc("n"), F.asc("user_id"))
+    top = per_author.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
+    return (
+        top.join(totals, CHAIN)
+        .join(accounts.select("user_id", "screen_name"), "user_id", "left")
+        .select(
+            *CHAIN, "rank", "user_id", "screen_name", F.col("n").cast("long").alias("n_posts"),
+            (F.col("n") / F.col("_total")).alias("share"),
+        )
+    )
+
+
+def delivery_lag(tweets: DataFrame, batches: DataFrame, late_after_s: int = 60) -> DataFrame:
+    """Per batch of a top-words run: posts delivered, posts that arrived more than
+    `late_after_s` seconds after they were written, and the median, 95th percentile and
+    maximum delivery lag in seconds (percentiles from Spark's mergeable approximate sketch).
+    """
+    lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1e6
+    per_batch = tweets.select("batch_id", lag.alias("lag")).groupBy("batch_id").agg(
+        F.count("*").alias("n_posts"),
+        F.count_if(F.col("lag") > late_after_s).alias("n_late"),
+        F.percentile_approx("lag", [0.5, 0.95], 10000).alias("_p"),
+        F.max("lag").alias("max_lag_s"),
+    )
+    return batches.select("batch_id").join(per_batch, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"),
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        F.col("_p")[0].alias("p50_lag_s"),
+        F.col("_p")[1].alias("p95_lag_s"),
+        "max_lag_s",
+    )
+
+
 def exactly_once_posts(posts: DataFrame) -> DataFrame:
     """One kept delivery per (chain, post): the earliest received, then smallest batch, then text."""
     return posts.groupBy(*CHAIN, "status_id").agg(
@@ -276,5 +320,7 @@ __all__ = [
     "first_seen",
     "vocabulary_history",
     "exactly_once_posts",
+    "top_authors",
+    "delivery_lag",
     "chains_with_batches",
 ]

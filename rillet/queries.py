@@ -267,6 +267,17 @@ def exactly_once_top_words(spark: SparkSession, root: str) -> DataFrame:
     return wd.top_k(exactly_once_word_counts(spark, root), ["checkpoint_dir"], wd.TOP_K)
 
 
+def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    posts = wd.matching_posts(i.tweets("status_id", "batch_id", "user_id", "text"), i.word_batches)
+    return wd.top_authors(posts, i.tables("accounts", "user_id", "screen_name"), wd.TOP_K)
+
+
+def post_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return wd.delivery_lag(i.tweets("batch_id", "created_at", "received_at"), i.word_chain_batches)
+
+
 # ---------------------------------------------------------------- runs and batches
 
 

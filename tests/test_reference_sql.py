@@ -68,6 +68,7 @@ CASES = {
     "checkpoint_chains": (q.checkpoint_chains, sql.CHECKPOINT_CHAINS_SQL),
     "run_summary": (q.run_summary, sql.RUN_SUMMARY_SQL),
     "empty_state": (q.empty_state, sql.EMPTY_STATE_SQL),
+    "top_authors": (q.top_authors, sql.TOP_AUTHORS_SQL),
 }
 
 
