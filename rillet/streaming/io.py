@@ -90,6 +90,66 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType, before: in
     return df.where(F.col("epoch") < before) if before is not None else df
 
 
+# Epochs between two compacted snapshots of a table that later epochs read back.
+COMPACT_EVERY = 50
+
+
+def _snapshots(base: str) -> str:
+    return f"{base.rstrip('/')}_snapshots"
+
+
+def _snapshot_before(spark: SparkSession, base: str, before: int) -> int | None:
+    """The newest snapshot epoch below `before`, if any."""
+    fs, p = _fs_path(spark, _snapshots(base))
+    if not fs.exists(p):
+        return None
+    epochs = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and status.isDirectory():
+            epochs.append(int(name.split("=", 1)[1]))
+    below = [e for e in epochs if e < before]
+    return max(below) if below else None
+
+
+def read_keyed(
+    spark: SparkSession, base: str, schema: T.StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The newest row per key among the epochs written under `base` (before `before`).
+
+    Inside a job (`before` given) it reads the newest compacted snapshot below `before` and the
+    folders of the epochs after it by path, so neither reading nor listing grows with the age
+    of the job. Without `before` it reads every epoch, for final results.
+    """
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    if before is None:
+        rows = read_epochs(spark, base, schema)
+    else:
+        snap = _snapshot_before(spark, base, before)
+        first = 0 if snap is None else snap + 1
+        paths = [epoch_path(base, e) for e in range(first, before) if exists(spark, epoch_path(base, e))]
+        rows = (
+            spark.read.option("basePath", base).schema(full).parquet(*paths)
+            if paths else spark.createDataFrame([], full)
+        )
+        if snap is not None:
+            rows = rows.unionByName(
+                spark.read.schema(schema).parquet(epoch_path(_snapshots(base), snap))
+                .withColumn("epoch", F.lit(snap).cast("long"))
+            )
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, base: str, schema: T.StructType, keys: list[str], epoch: int) -> None:
+    """Every COMPACT_EVERY epochs, write the newest row per key over epochs up to `epoch` as a
+    snapshot. A retried epoch rewrites the same snapshot."""
+    if (epoch + 1) % COMPACT_EVERY == 0:
+        snapshot = read_keyed(spark, base, schema, keys, epoch + 1)
+        snapshot.write.mode("overwrite").parquet(epoch_path(_snapshots(base), epoch))
+
+
 def latest_epoch(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest epoch written under `base` (a published snapshot)."""
     df = read_epochs(spark, base, schema)

@@ -36,7 +36,9 @@ from rillet.operators import words as wd
 from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, batch_order, block_of
 from rillet.plans.scan import running_top_k
 from rillet.streaming.io import (
+    compact,
     latest_epoch,
+    read_keyed,
     read_epoch,
     read_epochs,
     stream_sink,
@@ -289,11 +291,12 @@ def start_distinct_numbers_merge(lines: DataFrame, batches: DataFrame, out: str,
 
     def merge(df: DataFrame, epoch: int) -> None:
         candidates = df.groupBy(*CHAIN, "number").agg(F.min(batch_order()).alias("_first"))
-        stored = read_epochs(spark, f"{out}/numbers", NUMBER_SCHEMA, before=epoch).select(*CHAIN, "number")
+        stored = read_keyed(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"], epoch).select(*CHAIN, "number")
         new = candidates.join(stored, [*CHAIN, "number"], "left_anti").select(
             *CHAIN, "number", F.col("_first.batch_id").alias("first_batch_id")
         )
         write_epoch(new, f"{out}/numbers", epoch)
+        compact(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"], epoch)
 
     return _foreach(number_rows(lines, batches), out, "merge", trigger, "append", merge)
 
@@ -317,10 +320,7 @@ def start_word_totals(posts: DataFrame, kw_batches: DataFrame, out: str, trigger
 
 def latest_totals(spark: SparkSession, out: str, table: str = "changes", before: int | None = None) -> DataFrame:
     """Each (chain, word)'s newest total among the epochs written to `table`."""
-    rows = read_epochs(spark, f"{out}/{table}", TOTAL_SCHEMA, before)
-    return rows.groupBy(*CHAIN, "word").agg(
-        F.max_by(F.struct("n", "last_batch_id"), "epoch").alias("_t")
-    ).select(*CHAIN, "word", F.col("_t.n").alias("n"), F.col("_t.last_batch_id").alias("last_batch_id"))
+    return read_keyed(spark, f"{out}/{table}", TOTAL_SCHEMA, [*CHAIN, "word"], before)
 
 
 def start_top_k_words(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict, k: int = wd.TOP_K
@@ -384,6 +384,7 @@ def start_top_words_job(posts: DataFrame, batch_log: DataFrame, kw_batches: Data
             *CHAIN, "word", "n", F.col("batch_id").alias("last_batch_id")
         )
         write_epoch(changed, f"{out}/totals", epoch)
+        compact(spark, f"{out}/totals", TOTAL_SCHEMA, [*CHAIN, "word"], epoch)
         prev_top = read_epoch(spark, f"{out}/top", epoch - 1, TOP_SCHEMA)
         report = running_top_k(running, logged, CHAIN, k, initial=prev_top.select(*CHAIN, "word", "n")).persist()
         write_epoch(report.select(*WORD_REPORT_SCHEMA.fieldNames()), f"{out}/report", epoch)

@@ -168,3 +168,35 @@ def test_new_numbers_are_appended_once_with_their_first_batch(spark, tmp_path, s
         jobs.start_distinct_numbers_merge(lines, batches, out, REPLAY).awaitTermination()
     got = sorted(tuple(r) for r in jobs.new_numbers(spark, out).collect())
     assert got == sorted([("cp/a", 0, 1), ("cp/a", 1, 1), ("cp/a", 2, 2), ("cp/a", 3, 2), ("cp/a", -4, 4)])
+
+
+def test_stored_tables_read_back_through_compacted_snapshots(spark, tmp_path, monkeypatch):
+    from rillet.streaming import io
+
+    monkeypatch.setattr(io, "COMPACT_EVERY", 2)
+    rec = _word_folder(tmp_path)
+    # Posts made up for the test; one delivery per batch, so every batch is its own epoch.
+    texts = ["a b c", "b c", "c c d", "", "a a a a", "d e", "b"]
+    for b, text in enumerate(texts):
+        rec.deliver(tweets=[post(100 + b, b, b, text)], micro_batches=[batch(b, 1, b)])
+    out = str(tmp_path / "out")
+    _start_words(spark, rec, out).await_all()
+    assert (tmp_path / "out" / "totals_snapshots" / "epoch=3").exists()
+    report = {(r.batch_id, r.rank, r.word, r.n) for r in jobs.word_report(spark, out).collect() if not r.is_empty}
+    table = {(r.batch_id, r.rank, r.word, r.n) for r in q.top_words_history(spark, str(rec.root)).collect()
+             if not r.is_empty}
+    assert report == table
+    totals = {(r.word, r.n) for r in jobs.latest_totals(spark, out, "totals").collect()}
+    assert totals == {(r.word, r.n) for r in q.word_totals(spark, str(rec.root)).collect()}
+
+    merged = str(tmp_path / "merged")
+    n_rec = _number_folder(tmp_path / "numbers")
+    for b, v in FEED:
+        n_rec.deliver(feed_lines=[line(10 + b, b, b, v)], micro_batches=[batch(b, 1, b)])
+    t = Tables(spark, str(n_rec.root))
+    jobs.start_distinct_numbers_merge(
+        stream_table(spark, str(n_rec.root), "feed_lines", 1),
+        chain_batches(t.job_runs, t.micro_batches, DISTINCT_NUMBERS), merged, REPLAY,
+    ).awaitTermination()
+    got = sorted((r.number, r.first_batch_id) for r in jobs.new_numbers(spark, merged).collect())
+    assert got == sorted([(0, 1), (1, 1), (2, 2), (3, 2), (-4, 4)])
