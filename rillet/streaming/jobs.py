@@ -95,7 +95,7 @@ class Job:
         return f"{self.out.rstrip('/')}/{table}"
 
 
-def _checkpoint(out: str, query: str) -> str:
+def checkpoint_path(out: str, query: str) -> str:
     return f"{out.rstrip('/')}/_checkpoints/{query}"
 
 
@@ -104,7 +104,7 @@ def _foreach(df: DataFrame, out: str, query: str, trigger: dict, mode: str,
     return (
         df.writeStream.outputMode(mode)
         .foreachBatch(fn)
-        .option("checkpointLocation", _checkpoint(out, query))
+        .option("checkpointLocation", checkpoint_path(out, query))
         .trigger(**trigger)
         .start()
     )
@@ -149,24 +149,24 @@ def _new_keys(df: DataFrame) -> DataFrame:
 def start_rejected_tokens(lines: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Append every token that is not a valid number, with its line and batch, to `rejected`."""
     rejects = num.rejected_tokens(num.parse_tokens(num.tokenize(lines)))
-    return stream_sink(rejects, f"{out}/rejected", _checkpoint(out, "rejected"), trigger)
+    return stream_sink(rejects, f"{out}/rejected", checkpoint_path(out, "rejected"), trigger)
 
 
 def start_lines(lines: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Append every line of the feed (values cut at CR LF, CR or LF) to `lines`."""
-    return stream_sink(num.split_lines(lines), f"{out}/lines", _checkpoint(out, "lines"), trigger)
+    return stream_sink(num.split_lines(lines), f"{out}/lines", checkpoint_path(out, "lines"), trigger)
 
 
 def start_posts(posts: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Append the fields the word jobs read of every delivered post to `posts`."""
     return stream_sink(posts.select("status_id", "batch_id", "text"), f"{out}/posts",
-                       _checkpoint(out, "posts"), trigger)
+                       checkpoint_path(out, "posts"), trigger)
 
 
 def start_matching_posts(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Append the posts each run's keyword filter keeps to `matching`."""
     kept = post_rows(posts, kw_batches).select("run_id", "batch_id", "status_id", "text")
-    return stream_sink(kept, f"{out}/matching", _checkpoint(out, "matching"), trigger)
+    return stream_sink(kept, f"{out}/matching", checkpoint_path(out, "matching"), trigger)
 
 
 # ---------------------------------------------------------------- distinct numbers
