@@ -430,25 +430,27 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
     spark = lines.sparkSession
     dims = ["batch_id", "run_id", "job", "checkpoint_dir", "batch_time"]
     toks = F.transform(tokens(F.col("value")), parse_long)
-    from_lines = lines.select("batch_id", "value").join(
-        batches.where(F.col("job") == DISTINCT_NUMBERS).select(*dims), "batch_id"
-    ).select(*dims, F.lit(1).alias("records"),
-             F.coalesce(F.size(F.filter(toks, lambda n: n.isNotNull())), F.lit(0)).alias("items"),
-             F.lit(0).alias("logged"))
+    number_batch_ids = batches.where(F.col("job") == DISTINCT_NUMBERS).select("batch_id")
+    from_lines = lines.select("batch_id", "value").join(number_batch_ids, "batch_id").select(
+        "batch_id", F.lit(1).alias("records"),
+        F.coalesce(F.size(F.filter(toks, lambda n: n.isNotNull())), F.lit(0)).alias("items"),
+        F.lit(0).alias("logged"),
+    )
     from_posts = wd.chain_posts(posts.select("batch_id", "text"), kw_batches).select(
-        *dims, F.lit(1).alias("records"),
+        "batch_id", F.lit(1).alias("records"),
         F.when(F.col("matches") & has_word(F.col("text")), 1).otherwise(0).alias("items"),
         F.lit(0).alias("logged"),
     )
-    logged = batch_log.select("batch_id").join(batches.select(*dims), "batch_id").select(
-        *dims, F.lit(0).alias("records"), F.lit(0).alias("items"), F.lit(1).alias("logged")
-    )
-    per_batch = from_lines.unionByName(from_posts).unionByName(logged).groupBy(*dims).agg(
+    logged = batch_log.select("batch_id", F.lit(0).alias("records"), F.lit(0).alias("items"), F.lit(1).alias("logged"))
+    # State is one small row per batch, keyed by batch id alone; run, job and chain are
+    # attached from the static batch table when the batch is published.
+    per_batch = from_lines.unionByName(from_posts).unionByName(logged).groupBy("batch_id").agg(
         F.sum("records").alias("n_records"), F.sum("items").alias("n_items"), F.max("logged").alias("logged")
     )
+    dim = batches.select(*dims)
 
     def publish(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
+        df = df.join(dim, "batch_id").persist()
         prev = read_epoch(spark, f"{out}/since", epoch - 1, SINCE_SCHEMA)
         here = df.where(F.col("n_items") > 0).groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
         since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since"))

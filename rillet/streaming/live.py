@@ -8,7 +8,7 @@ overwrites its own report. Only counts and at most k words per batch reach the d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,20 @@ def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict) -> Jo
     seen = lines.select(F.explode(valid).alias("number")).withColumn("_seen", F.current_timestamp())
     state = seen.groupBy("number").agg(F.min("_seen").alias("_since"), F.max("_seen").alias("_latest"))
 
+    # The last published total, kept between micro-batches; after a restart it is read back.
+    last: dict[int, int] = {}
+
     def report(df: DataFrame, epoch: int) -> None:
         new = df.where(F.col("_since") == F.col("_latest")).select("number", F.lit(epoch).cast("long").alias("first_batch_id"))
-        write_epoch(new, f"{out}/numbers", epoch)
-        added = spark.read.parquet(f"{out}/numbers/epoch={epoch}").count()
-        prev = read_epoch(spark, f"{out}/report", epoch - 1, LIVE_REPORT_SCHEMA).collect()
-        total = (prev[0]["n_distinct"] if prev else 0) + added
+        seen = Observation()
+        write_epoch(new.observe(seen, F.count(F.lit(1)).alias("n")), f"{out}/numbers", epoch)
+        if epoch - 1 not in last:
+            prev = read_epoch(spark, f"{out}/report", epoch - 1, LIVE_REPORT_SCHEMA).collect()
+            last[epoch - 1] = prev[0]["n_distinct"] if prev else 0
+        total = last[epoch - 1] + seen.get["n"]
         write_epoch(spark.createDataFrame([(epoch, total, total == 0)], LIVE_REPORT_SCHEMA), f"{out}/report", epoch)
+        last.clear()
+        last[epoch] = total
 
     def rejects(df: DataFrame, epoch: int) -> None:
         rows = df.select(F.posexplode(tokens(F.col("value"))).alias("pos", "token")).where(parse_long(F.col("token")).isNull())
@@ -76,14 +83,20 @@ def start_live_top_words(posts: DataFrame, keywords: str | None, out: str, trigg
     kept = posts.where(keyword_match(F.col("text"), F.size(kws), simple_keywords(kws), keyword_regex(kws)))
     totals = kept.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
+    # The last published list (k rows), kept between micro-batches; after a restart it is read back.
+    last: dict[int, list[tuple[str, int]]] = {}
+
     def publish(df: DataFrame, epoch: int) -> None:
-        prev = read_epoch(spark, f"{out}/report", epoch - 1, LIVE_TOP_SCHEMA).where(~F.col("is_empty"))
-        merged = df.select("word", "n").unionByName(prev.select("word", "n")).groupBy("word").agg(F.max("n").alias("n"))
-        top = wd.top_k(merged.withColumn("_all", F.lit(1)), ["_all"], k).drop("_all")
-        rows = top.select(F.lit(epoch).cast("long").alias("batch_id"), F.lit(False).alias("is_empty"), "rank", "word", "n")
-        empty = spark.createDataFrame([(epoch, True, None, None, None)], LIVE_TOP_SCHEMA)
-        write_epoch(rows.unionByName(empty.join(rows.select("batch_id").limit(1), "batch_id", "left_anti")),
-                    f"{out}/report", epoch)
+        if epoch - 1 not in last:
+            prev = read_epoch(spark, f"{out}/report", epoch - 1, LIVE_TOP_SCHEMA).where(~F.col("is_empty")).collect()
+            last[epoch - 1] = [(r["word"], r["n"]) for r in prev]
+        prev_df = spark.createDataFrame(last[epoch - 1], "word string, n long")
+        merged = df.select("word", "n").unionByName(prev_df).groupBy("word").agg(F.max("n").alias("n"))
+        top = [(r["word"], r["n"]) for r in wd.top_k(merged.withColumn("_all", F.lit(1)), ["_all"], k).collect()]
+        rows = [(epoch, False, rank, w, n) for rank, (w, n) in enumerate(top, start=1)] or [(epoch, True, None, None, None)]
+        write_epoch(spark.createDataFrame(rows, LIVE_TOP_SCHEMA), f"{out}/report", epoch)
+        last.clear()
+        last[epoch] = top
 
     q = (
         totals.writeStream.outputMode("update").foreachBatch(publish)
