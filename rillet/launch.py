@@ -1,7 +1,7 @@
 """Command-line launcher for the two live jobs, taking the same arguments as the original ones.
 
-    spark-submit -m rillet.launch distinct_numbers <host> <port> <batch_ms> <sleep_ms> --out DIR
-    spark-submit -m rillet.launch top_words <batch_ms> <sleep_ms> [keywords] --out DIR --landing DIR
+    python -m rillet.launch distinct_numbers <host> <port> <batch_ms> <sleep_ms> --out DIR
+    python -m rillet.launch top_words <batch_ms> <sleep_ms> [keywords] --out DIR --landing DIR
 
 distinct_numbers reads lines from a producer's TCP socket, or, with --landing, text files
 arriving in a folder (replayable, and therefore preferred). top_words reads posts (Parquet
