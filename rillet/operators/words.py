@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.keywords import effective_keywords, keyword_match, occurs
 from rillet.functions.text import is_word, tokens, word_runs_lower, words
-from rillet.plans.chains import batch_order, block_of, chains_with_batches, runs
+from rillet.plans.chains import batch_order, block_of, runs
 from rillet.plans.scan import running_sum, running_top_k
 
 CHAIN = ["checkpoint_dir"]
@@ -322,5 +322,4 @@ __all__ = [
     "exactly_once_posts",
     "top_authors",
     "delivery_lag",
-    "chains_with_batches",
 ]

@@ -91,9 +91,6 @@ class Job:
         for q in self.queries:
             q.stop()
 
-    def path(self, table: str) -> str:
-        return f"{self.out.rstrip('/')}/{table}"
-
 
 def checkpoint_path(out: str, query: str) -> str:
     return f"{out.rstrip('/')}/_checkpoints/{query}"
