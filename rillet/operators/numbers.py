@@ -61,10 +61,10 @@ def line_quarantine(feed_lines: DataFrame, batches: DataFrame) -> DataFrame:
     Reasons in order: unknown_batch (no such batch), wrong_job (batch of another job),
     null_value. `batches` is `chain_batches` of all jobs.
     """
-    b = batches.select("batch_id", F.col("job").alias("_job"))
+    b = batches.select("batch_id", F.col("job").alias("_job"), F.lit(True).alias("_known"))
     reason = (
-        F.when(F.col("_job").isNull(), "unknown_batch")
-        .when(F.col("_job") != "distinct_numbers", "wrong_job")
+        F.when(F.col("_known").isNull(), "unknown_batch")
+        .when(~F.col("_job").eqNullSafe("distinct_numbers"), "wrong_job")
         .when(F.col("value").isNull(), "null_value")
     )
     return (

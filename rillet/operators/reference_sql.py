@@ -12,7 +12,7 @@ from __future__ import annotations
 _BATCHES = r"""
 cb AS (
   SELECT m.batch_id, m.run_id, m.batch_time, r.job, r.checkpoint_dir
-  FROM micro_batches m JOIN job_runs r USING (run_id)
+  FROM micro_batches m LEFT JOIN job_runs r USING (run_id)
 )"""
 
 # Tokens of every feed line with their position and parsed value.
@@ -91,10 +91,10 @@ FROM (
 LINE_QUARANTINE_SQL = "WITH" + _BATCHES + r"""
 SELECT f.line_id, f.batch_id,
        CASE WHEN cb.batch_id IS NULL THEN 'unknown_batch'
-            WHEN cb.job <> 'distinct_numbers' THEN 'wrong_job'
+            WHEN cb.job IS DISTINCT FROM 'distinct_numbers' THEN 'wrong_job'
             WHEN f.value IS NULL THEN 'null_value' END AS reason
 FROM feed_lines f LEFT JOIN cb USING (batch_id)
-WHERE cb.batch_id IS NULL OR cb.job <> 'distinct_numbers' OR f.value IS NULL"""
+WHERE cb.batch_id IS NULL OR cb.job IS DISTINCT FROM 'distinct_numbers' OR f.value IS NULL"""
 
 REDELIVERED_LINES_SQL = r"""
 SELECT line_id, count(*) AS n_deliveries, count(DISTINCT batch_id) AS n_batches,
@@ -204,11 +204,11 @@ WHERE regexp_matches(word, '[^\t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x
 POST_QUARANTINE_SQL = "WITH" + _BATCHES + r"""
 SELECT t.status_id, t.batch_id,
        CASE WHEN cb.batch_id IS NULL THEN 'unknown_batch'
-            WHEN cb.job <> 'top_words' THEN 'wrong_job'
+            WHEN cb.job IS DISTINCT FROM 'top_words' THEN 'wrong_job'
             WHEN t.text IS NULL THEN 'null_text'
             ELSE 'blank_text' END AS reason
 FROM tweets t LEFT JOIN cb USING (batch_id)
-WHERE cb.batch_id IS NULL OR cb.job <> 'top_words' OR t.text IS NULL
+WHERE cb.batch_id IS NULL OR cb.job IS DISTINCT FROM 'top_words' OR t.text IS NULL
    OR NOT regexp_matches(t.text, '[^\n \t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')"""
 
 REDELIVERED_TWEETS_SQL = r"""

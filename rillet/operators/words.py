@@ -90,10 +90,10 @@ def post_quarantine(tweets: DataFrame, batches: DataFrame) -> DataFrame:
 
     Reasons in order: unknown_batch, wrong_job, null_text, blank_text (no word at all).
     """
-    b = batches.select("batch_id", F.col("job").alias("_job"))
+    b = batches.select("batch_id", F.col("job").alias("_job"), F.lit(True).alias("_known"))
     reason = (
-        F.when(F.col("_job").isNull(), "unknown_batch")
-        .when(F.col("_job") != "top_words", "wrong_job")
+        F.when(F.col("_known").isNull(), "unknown_batch")
+        .when(~F.col("_job").eqNullSafe("top_words"), "wrong_job")
         .when(F.col("text").isNull(), "null_text")
         .when(F.size(words(F.col("text"))) == 0, "blank_text")
     )

@@ -42,11 +42,12 @@ def runs(job_runs: DataFrame, job: str | None = None) -> DataFrame:
 def chain_batches(job_runs: DataFrame, micro_batches: DataFrame, job: str | None = None) -> DataFrame:
     """Every batch of every run (of `job`), with its run's chain and the batch's time block.
 
-    Columns: batch_id, run_id, job, checkpoint_dir, batch_time, block.
+    Columns: batch_id, run_id, job, checkpoint_dir, batch_time, block. Without `job`, a batch
+    whose run is not in `job_runs` is kept with a null job and chain.
     """
     return (
         micro_batches.select("batch_id", "run_id", "batch_time")
-        .join(runs(job_runs, job).select("run_id", "job", "checkpoint_dir"), "run_id")
+        .join(runs(job_runs, job).select("run_id", "job", "checkpoint_dir"), "run_id", "inner" if job else "left")
         .withColumn("block", block_of(F.col("batch_time")))
     )
 
