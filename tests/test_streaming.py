@@ -200,3 +200,37 @@ def test_stored_tables_read_back_through_compacted_snapshots(spark, tmp_path, mo
     ).awaitTermination()
     got = sorted((r.number, r.first_batch_id) for r in jobs.new_numbers(spark, merged).collect())
     assert got == sorted([(0, 1), (1, 1), (2, 2), (3, 2), (-4, 4)])
+
+
+@pytest.mark.parametrize("split", [[6], [1, 1, 1, 1, 1, 1], [2, 3, 1]], ids=str)
+def test_reports_do_not_depend_on_how_deliveries_are_cut(spark, tmp_path, split):
+    # Feed and posts made up for the test, delivered in differently sized files.
+    feed = [*FEED, (5, "2 9 x\n")]
+    texts = ["a b", "b c c", "", "c d", "a a", "e"]
+    rec = RecordedFolder(tmp_path / "recorded")
+    rec.write_runs([
+        run(1, DISTINCT_NUMBERS, ["h", "1", "1000", "0"], "cp/a", 0),
+        run(2, "top_words", ["1000", "0"], "cp/w", 0),
+    ])
+    start = 0
+    for size in split:
+        part = range(start, start + size)
+        rec.deliver(
+            feed_lines=[line(10 + b, b, b, feed[b][1]) for b in part],
+            tweets=[post(100 + b, 100 + b, b, texts[b]) for b in part],
+            micro_batches=[batch(b, 1, b) for b in part] + [batch(100 + b, 2, b) for b in part],
+        )
+        start += size
+    t = Tables(spark, str(rec.root))
+    out_n, out_w = str(tmp_path / "n"), str(tmp_path / "w")
+    jobs.start_distinct_numbers_job(
+        stream_table(spark, str(rec.root), "feed_lines", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
+        chain_batches(t.job_runs, t.micro_batches, DISTINCT_NUMBERS), t.job_runs, out_n, REPLAY,
+    ).await_all()
+    _start_words(spark, rec, out_w).await_all()
+    got_n = {r.batch_id: (r.n_distinct, r.is_empty) for r in jobs.distinct_report(spark, out_n).collect()}
+    want_n = {r.batch_id: (r.n_distinct, r.is_empty) for r in q.distinct_history(spark, str(rec.root)).collect()}
+    assert got_n == want_n
+    got_w = {(r.batch_id, r.rank, r.word, r.n) for r in jobs.word_report(spark, out_w).collect()}
+    want_w = {(r.batch_id, r.rank, r.word, r.n) for r in q.top_words_history(spark, str(rec.root)).collect()}
+    assert got_w == want_w
