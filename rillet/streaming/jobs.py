@@ -450,13 +450,15 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
         df = df.join(dim, "batch_id").persist()
         prev = read_epoch(spark, f"{out}/since", epoch - 1, SINCE_SCHEMA)
         here = df.where(F.col("n_items") > 0).groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
-        since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since"))
+        # One row per chain, so at most one per run: small enough to broadcast.
+        since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since")).persist()
         write_epoch(since, f"{out}/since", epoch)
-        rows = df.where(F.col("logged") == 1).join(since, ["job", *CHAIN], "left").select(
+        rows = df.where(F.col("logged") == 1).join(F.broadcast(since), ["job", *CHAIN], "left").select(
             "batch_id", "run_id", "job", F.col("n_records").cast("long"),
             F.coalesce(batch_order() < F.col("_since"), F.lit(True)).alias("is_empty"),
         )
         write_epoch(rows, f"{out}/status", epoch)
+        since.unpersist()
         df.unpersist()
 
     return _foreach(per_batch, out, "status", trigger, "update", publish)
