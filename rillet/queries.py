@@ -87,35 +87,43 @@ class Inputs:
 
 
 def line_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every delivered feed value (cut at CR LF, CR or LF), with its position."""
     return num.split_lines(Inputs(spark, root).feed_lines)
 
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """Every token of every delivered feed value, cut at runs of spaces and line feeds only."""
     return num.tokenize(Inputs(spark, root).feed_lines)
 
 
 def parse_long(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed token with its signed 64-bit value, or null when it is not a plain base-10 literal."""
     return num.parse_tokens(num.tokenize(Inputs(spark, root).feed_lines))
 
 
 def valid_long_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The feed tokens that are valid 64-bit numbers, with their value."""
     return num.valid_numbers(parse_long(spark, root))
 
 
 def rejected_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The feed tokens that are not valid numbers: the job's side table of rejects."""
     return num.rejected_tokens(parse_long(spark, root))
 
 
 def line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines the distinct-numbers job cannot use (unknown batch, other job, null value)."""
     i = Inputs(spark, root)
     return num.line_quarantine(i.feed_lines, i.all_batches)
 
 
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records delivered more than once, e.g. the tail a resumed run replays."""
     return num.redelivered_lines(Inputs(spark, root).feed_lines)
 
 
 def token_outcomes_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of the number feed: lines, tokens, valid numbers and rejects, idle batches included."""
     i = Inputs(spark, root)
     return num.token_outcomes(i.feed_lines, i.number_batches)
 
@@ -124,15 +132,18 @@ def token_outcomes_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's distinct numbers with the batch that first held them."""
     return Inputs(spark, root).first.select("checkpoint_dir", "number", "first_batch_id")
 
 
 def distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct numbers per checkpoint chain over its whole input."""
     i = Inputs(spark, root)
     return num.distinct_count(i.first, i.number_batches)
 
 
 def distinct_number_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain: count, smallest and largest distinct number."""
     i = Inputs(spark, root)
     return num.distinct_bounds(i.first, i.number_batches)
 
@@ -144,6 +155,7 @@ def distinct_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_numbers_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct-number report per run, each run starting from empty state as the original jobs did."""
     i = Inputs(spark, root)
     first = num.first_sightings(i.numbers, ["run_id"])
     hist = num.distinct_history(first, i.number_batches, ["run_id"])
@@ -151,20 +163,24 @@ def distinct_numbers_per_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_numbers_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: distinct numbers new to the chain and those already seen, exposing overlaps and gaps."""
     i = Inputs(spark, root)
     return num.new_and_seen(i.numbers, i.first, i.number_batches)
 
 
 def sorted_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's distinct numbers in ascending order with their 1-based position."""
     return num.sorted_positions(Inputs(spark, root).first)
 
 
 def distinct_state_at_stop(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct count each run leaves in its checkpoint at its last batch."""
     i = Inputs(spark, root)
     return num.state_at_stop(i.first, i.number_batches)
 
 
 def rejected_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and distinct rejected token: occurrences and the first batch holding it."""
     return num.rejected_totals(Inputs(spark, root).chain_lines)
 
 
@@ -172,32 +188,39 @@ def rejected_token_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_list_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each top-words run's effective keywords: trimmed, lower-cased, empty items dropped."""
     return wd.keyword_list(Inputs(spark, root).job_runs)
 
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The posts each top-words run receives: those holding one of its keywords as a whole word."""
     return Inputs(spark, root).posts.select("run_id", "batch_id", "status_id")
 
 
 def keyword_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and keyword: delivered posts holding that keyword as a whole word, 0 when none."""
     i = Inputs(spark, root)
     return wd.keyword_hits(i.tweets("batch_id", "text"), i.word_batches, i.job_runs)
 
 
 def drop_blank(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-blank word of every post, with its token position."""
     return wd.drop_blank(Inputs(spark, root).tweets("status_id", "batch_id", "text"))
 
 
 def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that cannot contribute words (unknown batch, other job, null or blank text)."""
     i = Inputs(spark, root)
     return wd.post_quarantine(i.tweets("status_id", "batch_id", "text"), i.all_batches)
 
 
 def redelivered_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Posts delivered more than once, as exact copies or in a later batch."""
     return wd.redelivered_posts(Inputs(spark, root).tweets("status_id", "batch_id", "received_at"))
 
 
 def matching_posts_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of a top-words run: posts delivered, posts kept and words in kept posts."""
     i = Inputs(spark, root)
     return wd.matching_per_batch(i.tweets("batch_id", "text"), i.word_batches)
 
@@ -206,27 +229,33 @@ def matching_posts_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each word within each batch, over the posts that match the run's keywords."""
     return Inputs(spark, root).counts.select("batch_id", "word", F.col("n").cast("long").alias("n"))
 
 
 def running_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each word's total over its chain's batches so far, in every batch where it changed."""
     return wd.running_counts(Inputs(spark, root).counts).select("checkpoint_dir", "batch_id", "word", "n")
 
 
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total and latest batch of every word per chain."""
     return wd.totals(Inputs(spark, root).word_rows)
 
 
 def top_k_words(spark: SparkSession, root: str, k: int = wd.TOP_K) -> DataFrame:
+    """The k most frequent words of each chain's matching posts over its whole input."""
     i = Inputs(spark, root)
     return wd.top_k(wd.totals(i.word_rows), ["checkpoint_dir"], k)
 
 
 def top_ten_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent words per chain."""
     return top_k_words(spark, root, 10)
 
 
 def top_words_all_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent words over every delivered post, with no keyword filter."""
     posts = Inputs(spark, root).tweets("text")
     return wd.top_k_overall(wd.post_words(posts), wd.TOP_K)
 
@@ -238,42 +267,50 @@ def top_words_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """The top five after every batch per run, each run starting from zero as the original jobs did."""
     i = Inputs(spark, root)
     counts = wd.batch_counts(i.word_rows, ["run_id"])
     return wd.top_k_history(counts, i.word_chain_batches, ["run_id"], wd.TOP_K)
 
 
 def top_words_state_at_stop(spark: SparkSession, root: str) -> DataFrame:
+    """The top five of each run's chain state at its last batch, which the next run resumes."""
     i = Inputs(spark, root)
     return wd.top_k_at_stop(i.counts, i.word_chain_batches, wd.TOP_K)
 
 
 def word_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """The batch in which each word first appeared in a chain's matching posts."""
     return wd.first_seen(Inputs(spark, root).word_rows).select("checkpoint_dir", "word", "first_batch_id")
 
 
 def vocabulary_size_history(spark: SparkSession, root: str) -> DataFrame:
+    """After every batch: words counted and distinct words so far in the chain."""
     i = Inputs(spark, root)
     return wd.vocabulary_history(i.counts, i.word_chain_batches)
 
 
 def exactly_once_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word totals per chain counting each post once, however often it was delivered."""
     i = Inputs(spark, root)
     once = wd.post_words(wd.exactly_once_posts(i.posts).select("checkpoint_dir", "text"))
     return once.groupBy("checkpoint_dir", "word").agg(F.count("*").cast("long").alias("n"))
 
 
 def exactly_once_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The top five per chain from the exactly-once word totals."""
     return wd.top_k(exactly_once_word_counts(spark, root), ["checkpoint_dir"], wd.TOP_K)
 
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The five accounts delivering the most matching posts per chain, with handle and share."""
     i = Inputs(spark, root)
     posts = wd.matching_posts(i.tweets("status_id", "batch_id", "user_id", "text"), i.word_batches)
     return wd.top_authors(posts, i.tables("accounts", "user_id", "screen_name"), wd.TOP_K)
 
 
 def post_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of a top-words run: posts, late posts and delivery-lag percentiles in seconds."""
     i = Inputs(spark, root)
     return wd.delivery_lag(i.tweets("batch_id", "created_at", "received_at"), i.word_chain_batches)
 
@@ -282,15 +319,18 @@ def post_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_arguments(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's launcher arguments parsed and validated: host, port, interval, delay, keywords."""
     return run_ops.run_arguments(Inputs(spark, root).job_runs)
 
 
 def checkpoint_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's position in its checkpoint chain and whether it resumed saved state."""
     i = Inputs(spark, root)
     return run_ops.checkpoint_chains(i.job_runs, i.micro_batches)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: batches, idle batches, records received and the span of its batches."""
     i = Inputs(spark, root)
     records = run_ops.records_per_batch(i.feed_lines.select("batch_id"), i.tweets("batch_id"), i.all_batches)
     return run_ops.run_summary(i.job_runs, records)
@@ -309,10 +349,12 @@ def _state_flags(i: Inputs) -> DataFrame:
 
 
 def empty_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: whether its chain's state is still empty after it."""
     return _state_flags(Inputs(spark, root)).select("batch_id", "job", "is_empty")
 
 
 def batch_report_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: its run, job, records delivered and whether the chain's state is still empty."""
     i = Inputs(spark, root)
     flags = _state_flags(i)
     records = run_ops.records_per_batch(i.feed_lines.select("batch_id"), i.tweets("batch_id"), flags)
@@ -323,23 +365,28 @@ def batch_report_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct numbers per chain from HyperLogLog sketches (within 5 percent)."""
     i = Inputs(spark, root)
     return sketches.distinct_estimate(i.numbers, i.number_batches)
 
 
 def approx_distinct_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct count after every batch, from sketches unioned along the chain."""
     i = Inputs(spark, root)
     return sketches.distinct_estimate_history(i.numbers, i.number_batches)
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct words per chain from HyperLogLog sketches."""
     i = Inputs(spark, root)
     return sketches.vocabulary_estimate(i.word_rows, i.word_chain_batches)
 
 
 def approx_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word totals per chain from a count-min sketch: never below, at most 0.001 N above."""
     return sketches.word_count_estimates(Inputs(spark, root).word_rows)
 
 
 def approx_top_k_words(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top five words per chain from merged Misra-Gries summaries."""
     return sketches.heavy_hitters(Inputs(spark, root).word_rows, wd.TOP_K)

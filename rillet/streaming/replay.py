@@ -48,24 +48,28 @@ class Recorded:
 
 
 def line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The number feed read as a stream: one row per line of every delivered value."""
     out = new_folder(spark, "line_stream")
     jobs.start_lines(Recorded(spark, root).stream("feed_lines"), out, REPLAY).awaitTermination()
     return spark.read.parquet(f"{out}/lines").select("line_id", "batch_id", "line_no", "line")
 
 
 def post_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered posts read as a stream: status_id, batch_id and text of every delivery."""
     out = new_folder(spark, "post_stream")
     jobs.start_posts(Recorded(spark, root).stream("tweets"), out, REPLAY).awaitTermination()
     return spark.read.parquet(f"{out}/posts").select("status_id", "batch_id", "text")
 
 
 def rejected_tokens_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected token appended by the side stream, exactly once across restarts."""
     out = new_folder(spark, "rejected_tokens_stream")
     jobs.start_rejected_tokens(Recorded(spark, root).stream("feed_lines"), out, REPLAY).awaitTermination()
     return spark.read.parquet(f"{out}/rejected").select("line_id", "batch_id", "pos", "token")
 
 
 def matching_posts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The posts each run's keyword filter keeps, appended as they arrive."""
     out = new_folder(spark, "matching_posts_stream")
     r = Recorded(spark, root)
     jobs.start_matching_posts(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
@@ -73,6 +77,7 @@ def matching_posts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's exact distinct count as republished after the last micro-batch."""
     out = new_folder(spark, "distinct_count_stream")
     r = Recorded(spark, root)
     jobs.start_distinct_count(
@@ -82,6 +87,7 @@ def distinct_count_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_numbers_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's newly seen numbers, appended once with the batch that first held them."""
     out = new_folder(spark, "new_numbers_stream")
     r = Recorded(spark, root)
     jobs.start_new_numbers(r.stream("feed_lines"), r.number_batches, out, REPLAY).awaitTermination()
@@ -89,6 +95,7 @@ def new_numbers_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct-numbers job's report: the chain's distinct count after every batch."""
     out = new_folder(spark, "distinct_numbers_job")
     r = Recorded(spark, root)
     job = jobs.start_distinct_numbers_job(
@@ -99,6 +106,7 @@ def distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_numbers_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of each chain's distinct numbers, inserted only when not yet present."""
     out = new_folder(spark, "distinct_numbers_merge")
     r = Recorded(spark, root)
     jobs.start_distinct_numbers_merge(r.stream("feed_lines"), r.number_batches, out, REPLAY).awaitTermination()
@@ -106,6 +114,7 @@ def distinct_numbers_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_word_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's word totals as last emitted by the streaming aggregation."""
     out = new_folder(spark, "running_word_counts_stream")
     r = Recorded(spark, root)
     jobs.start_word_totals(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
@@ -113,6 +122,7 @@ def running_word_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k_words_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's top five as republished after the last micro-batch."""
     out = new_folder(spark, "top_k_words_stream")
     r = Recorded(spark, root)
     jobs.start_top_k_words(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
@@ -120,6 +130,7 @@ def top_k_words_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """The top-words job's report: the chain's top five after every batch."""
     out = new_folder(spark, "top_words_job")
     r = Recorded(spark, root)
     job = jobs.start_top_words_job(
@@ -130,6 +141,7 @@ def top_words_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored word totals per chain that the top-words job merges each batch into."""
     out = new_folder(spark, "word_totals_merge")
     r = Recorded(spark, root)
     job = jobs.start_top_words_job(
@@ -140,6 +152,7 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per batch of both jobs, written per micro-batch and replaced on retry."""
     out = new_folder(spark, "batch_report")
     r = Recorded(spark, root)
     jobs.start_batch_status(
