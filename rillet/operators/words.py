@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.keywords import effective_keywords, keyword_match, occurs
+from rillet.functions.keywords import SIMPLE_KEYWORD, effective_keywords, keyword_match, occurs
 from rillet.functions.text import is_word, tokens, word_runs_lower, words
 from rillet.plans.chains import batch_order, block_of, runs
 from rillet.plans.scan import running_sum, running_top_k
@@ -54,15 +54,15 @@ def keyword_hits(tweets: DataFrame, kw_batches: DataFrame, job_runs: DataFrame)
     kws = keyword_list(job_runs)
     per_run = kws.groupBy("run_id").agg(F.collect_list("keyword").alias("_kws"))
     posts = tweets.select("batch_id", "text").join(kw_batches.select("batch_id", "run_id"), "batch_id")
-    posts = posts.join(per_run, "run_id")
-    runs_lower = word_runs_lower(F.col("text"))
-    # Every keyword of the run is tested once per post; word-run keywords by set lookup.
+    # The word runs of a post are extracted once; each keyword of the run is then a set lookup,
+    # or a regex for keywords holding characters outside word runs.
+    posts = posts.join(per_run, "run_id").withColumn("_runs", word_runs_lower(F.col("text")))
     hits = posts.select(
         "run_id",
         F.explode(
             F.filter(
                 "_kws",
-                lambda k: F.when(k.rlike("^[\\p{L}\\p{N}_]+\\z"), F.array_contains(runs_lower, k)).otherwise(
+                lambda k: F.when(k.rlike(SIMPLE_KEYWORD), F.array_contains(F.col("_runs"), k)).otherwise(
                     occurs(F.col("text"), k)
                 ),
             )
