@@ -234,3 +234,25 @@ def test_reports_do_not_depend_on_how_deliveries_are_cut(spark, tmp_path, split)
     got_w = {(r.batch_id, r.rank, r.word, r.n) for r in jobs.word_report(spark, out_w).collect()}
     want_w = {(r.batch_id, r.rank, r.word, r.n) for r in q.top_words_history(spark, str(rec.root)).collect()}
     assert got_w == want_w
+
+
+def test_published_top_list_equals_the_table_query_after_every_micro_batch(spark, tmp_path):
+    from rillet.streaming.io import read_epochs
+
+    rec = _word_folder(tmp_path)
+    # Posts made up for the test.
+    texts = [["x y y"], ["z z z", "x"], ["y x"], ["w"], ["z"]]
+    seen = []
+    out = str(tmp_path / "out")
+    for b, group in enumerate(texts):
+        rec.deliver(tweets=[post(100 * b + j, b, b, t) for j, t in enumerate(group)], micro_batches=[batch(b, 1, b)])
+    t = Tables(spark, str(rec.root))
+    jobs.start_top_k_words(stream_table(spark, str(rec.root), "tweets", 1),
+                           keyword_batches(t.job_runs, t.micro_batches), out, REPLAY, k=2).awaitTermination()
+    published = read_epochs(spark, f"{out}/top", jobs.TOP_SCHEMA).collect()
+    for epoch in range(len(texts)):
+        seen.extend(w for text in texts[epoch] for w in text.split())
+        counts = {w: seen.count(w) for w in set(seen)}
+        want = sorted(counts.items(), key=lambda wn: (-wn[1], wn[0]))[:2]
+        got = [(r.word, r.n) for r in sorted((r for r in published if r.epoch == epoch), key=lambda r: r.rank)]
+        assert got == want, epoch
