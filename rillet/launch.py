@@ -8,7 +8,8 @@ arriving in a folder (replayable, and therefore preferred). top_words reads post
 files with a `text` column) arriving in the landing folder. Each job triggers every `batch_ms`
 milliseconds and runs until stopped; `--out` is its checkpoint and result folder, so starting
 again with the same folder resumes the chain. The per-record sleep of the original is a load
-simulator and is accepted but not applied. Invalid arguments are reported, not raised.
+simulator and is accepted but not applied. Invalid arguments are reported, not raised. After
+every batch the job prints its report, as the original jobs did.
 """
 
 from __future__ import annotations
@@ -67,10 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     trigger = {"processingTime": f"{cfg['batch_ms']} milliseconds"}
     if job == "distinct_numbers":
         lines = spark.readStream.text(cfg["landing"]) if cfg["landing"] else socket_lines(spark, cfg["host"], cfg["port"])
-        running = live.start_live_distinct_numbers(lines, cfg["out"], trigger)
+        running = live.start_live_distinct_numbers(lines, cfg["out"], trigger, echo=True)
     else:
         posts = spark.readStream.schema(TWEETS_SCHEMA).parquet(cfg["landing"])
-        running = live.start_live_top_words(posts, cfg["keywords"], cfg["out"], trigger)
+        running = live.start_live_top_words(posts, cfg["keywords"], cfg["out"], trigger, echo=True)
     running.await_all()
     return 0
 

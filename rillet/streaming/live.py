@@ -28,12 +28,13 @@ LIVE_TOP_SCHEMA = T.StructType(
 )
 
 
-def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict) -> Job:
+def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict, echo: bool = False) -> Job:
     """Distinct numbers of a live feed of text lines (column `value`).
 
     The state store keeps each distinct number with the first and last micro-batch holding it;
     after each micro-batch the numbers new in it go to `numbers` (first_batch_id = micro-batch
-    id), the count so far to `report`, and rejected tokens to `rejected`.
+    id), the count so far to `report`, and rejected tokens to `rejected`. With `echo`, the count
+    is also printed after every micro-batch (the sorted set stays in `numbers`).
     """
     spark = lines.sparkSession
     valid = F.filter(F.transform(tokens(F.col("value")), parse_long), lambda n: n.isNotNull())
@@ -54,6 +55,8 @@ def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict) -> Jo
         write_epoch(spark.createDataFrame([(epoch, total, total == 0)], LIVE_REPORT_SCHEMA), f"{out}/report", epoch)
         last.clear()
         last[epoch] = total
+        if echo:
+            print(f"batch {epoch}: " + (f"{total} distinct numbers so far" if total else "no number yet"), flush=True)
 
     def rejects(df: DataFrame, epoch: int) -> None:
         rows = df.select(F.posexplode(tokens(F.col("value"))).alias("pos", "token")).where(parse_long(F.col("token")).isNull())
@@ -70,13 +73,16 @@ def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict) -> Jo
     return Job(spark, out, [q1, q2])
 
 
-def start_live_top_words(posts: DataFrame, keywords: str | None, out: str, trigger: dict, k: int = wd.TOP_K) -> Job:
+def start_live_top_words(
+    posts: DataFrame, keywords: str | None, out: str, trigger: dict, k: int = wd.TOP_K, echo: bool = False
+) -> Job:
     """Top k words of a live stream of posts (column `text`) that match `keywords`, a raw
     comma-separated list (None or empty keeps every post).
 
     Word totals live in the state store; after each micro-batch the totals that changed are
     merged with the previous list (totals only grow, so that is exact) and the list is written
-    to `report`, or one row with is_empty true while no word has been counted.
+    to `report`, or one row with is_empty true while no word has been counted. With `echo`, the
+    list is also printed after every micro-batch.
     """
     spark = posts.sparkSession
     kws = effective_keywords(F.lit(keywords).cast("string"))
@@ -97,6 +103,9 @@ def start_live_top_words(posts: DataFrame, keywords: str | None, out: str, trigg
         write_epoch(spark.createDataFrame(rows, LIVE_TOP_SCHEMA), f"{out}/report", epoch)
         last.clear()
         last[epoch] = top
+        if echo:
+            listing = ", ".join(f"{w} {n}" for w, n in top) if top else "no word yet"
+            print(f"batch {epoch}: top {k}: {listing}", flush=True)
 
     q = (
         totals.writeStream.outputMode("update").foreachBatch(publish)

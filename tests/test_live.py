@@ -44,6 +44,15 @@ def test_overlapping_counter_snapshots_and_restart(spark, tmp_path):
     assert [r[2] for r in report] == [False, False, False, False]
 
 
+def test_echo_prints_each_report(spark, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _drop_text(landing, 0, "1 2 2\n")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(landing))
+    live.start_live_distinct_numbers(lines, str(tmp_path / "out"), REPLAY, echo=True).await_all()
+    assert "batch 0: 2 distinct numbers so far" in capsys.readouterr().out
+
+
 def test_dirty_lines_report_rejects_and_empty_state(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
