@@ -90,6 +90,15 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType, before: in
     return df.where(F.col("epoch") < before) if before is not None else df
 
 
+def _epochs(spark: SparkSession, base: str) -> list[int]:
+    """Epoch ids of the folders written under `base`."""
+    fs, p = _fs_path(spark, base)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("epoch=")]
+
+
 # Epochs between two compacted snapshots of a table that later epochs read back.
 COMPACT_EVERY = 50
 
@@ -100,15 +109,7 @@ def _snapshots(base: str) -> str:
 
 def _snapshot_before(spark: SparkSession, base: str, before: int) -> int | None:
     """The newest snapshot epoch below `before`, if any."""
-    fs, p = _fs_path(spark, _snapshots(base))
-    if not fs.exists(p):
-        return None
-    epochs = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and status.isDirectory():
-            epochs.append(int(name.split("=", 1)[1]))
-    below = [e for e in epochs if e < before]
+    below = [e for e in _epochs(spark, _snapshots(base)) if e < before]
     return max(below) if below else None
 
 
@@ -151,10 +152,12 @@ def compact(spark: SparkSession, base: str, schema: T.StructType, keys: list[str
 
 
 def latest_epoch(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """The rows of the newest epoch written under `base` (a published snapshot)."""
-    df = read_epochs(spark, base, schema)
-    newest = df.agg(F.max("epoch").alias("_newest"))
-    return df.join(newest, F.col("epoch") == F.col("_newest")).select(*schema.fieldNames())
+    """The rows of the newest epoch written under `base` (a published snapshot); only that
+    folder is read, however many epochs a long-running job has written."""
+    epochs = _epochs(spark, base)
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(epoch_path(base, max(epochs)))
 
 
 def stream_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict):
