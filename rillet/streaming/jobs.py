@@ -315,6 +315,27 @@ def start_word_totals(posts: DataFrame, kw_batches: DataFrame, out: str, trigger
     return _foreach(totals, out, "changes", trigger, "update", append_changed)
 
 
+def start_word_totals_merge(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+    """Maintain the stored table `totals` of all-time word totals per chain, merging each
+    micro-batch's counts into it by (chain, word): the new total is the stored one plus the
+    micro-batch's count, with the latest batch holding the word. Epoch e reads the totals
+    stored before e for the words it touches, so a retried micro-batch is applied once."""
+    spark = posts.sparkSession
+    word_rows = wd.post_words(post_rows(posts, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text"))
+
+    def merge(df: DataFrame, epoch: int) -> None:
+        counts = df.groupBy(*CHAIN, "word").agg(F.count("*").alias("n"), F.max(batch_order()).alias("_last"))
+        before = latest_totals(spark, out, "totals", before=epoch).select(*CHAIN, "word", F.col("n").alias("_before"))
+        merged = counts.join(before, [*CHAIN, "word"], "left").select(
+            *CHAIN, "word", (F.col("n") + F.coalesce("_before", F.lit(0))).cast("long").alias("n"),
+            F.col("_last.batch_id").alias("last_batch_id"),
+        )
+        write_epoch(merged, f"{out}/totals", epoch)
+        compact(spark, f"{out}/totals", TOTAL_SCHEMA, [*CHAIN, "word"], epoch)
+
+    return _foreach(word_rows, out, "totals", trigger, "append", merge)
+
+
 def latest_totals(spark: SparkSession, out: str, table: str = "changes", before: int | None = None) -> DataFrame:
     """Each (chain, word)'s newest total among the epochs written to `table`."""
     return read_keyed(spark, f"{out}/{table}", TOTAL_SCHEMA, [*CHAIN, "word"], before)
@@ -488,6 +509,7 @@ __all__ = [
     "distinct_report",
     "start_distinct_numbers_merge",
     "start_word_totals",
+    "start_word_totals_merge",
     "latest_totals",
     "start_top_k_words",
     "published_top",

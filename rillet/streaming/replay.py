@@ -141,13 +141,10 @@ def top_words_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The stored word totals per chain that the top-words job merges each batch into."""
+    """The stored word totals per chain, merged micro-batch by micro-batch from the posts stream."""
     out = new_folder(spark, "word_totals_merge")
     r = Recorded(spark, root)
-    job = jobs.start_top_words_job(
-        r.stream("tweets"), r.stream("micro_batches"), r.kw_batches, r.job_runs, out, REPLAY
-    )
-    job.await_all()
+    jobs.start_word_totals_merge(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
     return jobs.latest_totals(spark, out, "totals")
 
 

@@ -256,3 +256,20 @@ def test_published_top_list_equals_the_table_query_after_every_micro_batch(spark
         want = sorted(counts.items(), key=lambda wn: (-wn[1], wn[0]))[:2]
         got = [(r.word, r.n) for r in sorted((r for r in published if r.epoch == epoch), key=lambda r: r.rank)]
         assert got == want, epoch
+
+
+def test_word_totals_merge_upserts_each_micro_batch(spark, tmp_path):
+    rec = _word_folder(tmp_path)
+    # Posts made up for the test; the same post is delivered twice in batch 2 and again in 3.
+    deliveries = [[(1, "a b a")], [(2, "b c"), (2, "b c")], [(3, "b c"), (3, "d")]]
+    for b, group in enumerate(deliveries):
+        rec.deliver(tweets=[post(200 + b + 10 * j, bb, bb, t) for j, (bb, t) in enumerate(group)],
+                    micro_batches=[batch(bb, 1, bb) for bb in sorted({bb for bb, _ in group})])
+    out = str(tmp_path / "out")
+    t = Tables(spark, str(rec.root))
+    jobs.start_word_totals_merge(stream_table(spark, str(rec.root), "tweets", 1),
+                                 keyword_batches(t.job_runs, t.micro_batches), out, REPLAY).awaitTermination()
+    got = {(r.word, r.n, r.last_batch_id) for r in jobs.latest_totals(spark, out, "totals").collect()}
+    assert got == {("a", 2, 1), ("b", 4, 3), ("c", 3, 3), ("d", 1, 3)}
+    table = {(r.word, r.n, r.last_batch_id) for r in q.word_totals(spark, str(rec.root)).collect()}
+    assert got == table
