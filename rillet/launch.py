@@ -1,4 +1,4 @@
-"""Command-line launcher for the two live jobs, taking the same arguments as the original ones.
+"""Command-line launcher for the two live jobs, with positional arguments as below.
 
     python -m rillet.launch distinct_numbers <host> <port> <batch_ms> <sleep_ms> --out DIR
     python -m rillet.launch top_words <batch_ms> <sleep_ms> [keywords] --out DIR --landing DIR
@@ -7,9 +7,9 @@ distinct_numbers reads lines from a producer's TCP socket, or, with --landing, t
 arriving in a folder (replayable, and therefore preferred). top_words reads posts (Parquet
 files with a `text` column) arriving in the landing folder. Each job triggers every `batch_ms`
 milliseconds and runs until stopped; `--out` is its checkpoint and result folder, so starting
-again with the same folder resumes the chain. The per-record sleep of the original is a load
-simulator and is accepted but not applied. Invalid arguments are reported, not raised. After
-every batch the job prints its report, as the original jobs did.
+again with the same folder resumes the chain. The per-record sleep argument is a load simulator
+setting; it is validated but not applied. Invalid arguments are reported, not raised. After
+every batch the job prints its report.
 """
 
 from __future__ import annotations

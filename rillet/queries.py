@@ -155,7 +155,7 @@ def distinct_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_numbers_per_run(spark: SparkSession, root: str) -> DataFrame:
-    """The distinct-number report per run, each run starting from empty state as the original jobs did."""
+    """The distinct-number report per run, each run starting from empty state and ignoring saved checkpoints."""
     i = Inputs(spark, root)
     first = num.first_sightings(i.numbers, ["run_id"])
     hist = num.distinct_history(first, i.number_batches, ["run_id"])
@@ -267,7 +267,7 @@ def top_words_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words_per_run(spark: SparkSession, root: str) -> DataFrame:
-    """The top five after every batch per run, each run starting from zero as the original jobs did."""
+    """The top five after every batch per run, each run starting from zero totals and ignoring saved checkpoints."""
     i = Inputs(spark, root)
     counts = wd.batch_counts(i.word_rows, ["run_id"])
     return wd.top_k_history(counts, i.word_chain_batches, ["run_id"], wd.TOP_K)

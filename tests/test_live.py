@@ -121,7 +121,7 @@ def test_integer_arguments(text, value):
     assert parse_int(text) == value
 
 
-def test_launcher_validates_like_the_original():
+def test_launcher_validates_arguments():
     assert isinstance(parse(["distinct_numbers", "localhost", "9999", "1000", "--out", "o"]), str)
     assert isinstance(parse(["distinct_numbers", "h", "localhost", "1000", "1", "--out", "o"]), str)
     job, cfg = parse(["distinct_numbers", "feed-01", "9999", "1000", "1", "--out", "o"])
