@@ -12,7 +12,8 @@ Inputs:
   once its records are delivered, so its records never arrive in a later micro-batch than its
   log entry; idle batches appear only here;
 - batches / kw_batches: `chain_batches` / `keyword_batches`, static, mapping a batch to its
-  run, chain and keyword filter;
+  run, chain and keyword filter. Their files are listed when the query starts, so these jobs
+  suit recorded runs; for live triggers use `rillet.streaming.live`;
 - job_runs: static.
 
 State lives either in Spark's state store (deduplication and aggregations, kept in the
