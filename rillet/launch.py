@@ -52,6 +52,7 @@ def parse(argv: list[str]) -> tuple[str, dict] | str:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Start the job named by the arguments and run it until stopped; 2 on invalid arguments."""
     parsed = parse(sys.argv[1:] if argv is None else argv)
     if isinstance(parsed, str):
         print(parsed, file=sys.stderr)

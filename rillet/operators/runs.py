@@ -44,6 +44,7 @@ def run_arguments(job_runs: DataFrame) -> DataFrame:
 
 
 def batches_per_run(micro_batches: DataFrame) -> DataFrame:
+    """Per run: number of batches and the times of its first and last batch."""
     return micro_batches.groupBy("run_id").agg(
         F.count("*").alias("n_batches"),
         F.min("batch_time").alias("first_batch_time"),

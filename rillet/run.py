@@ -28,6 +28,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one named query and write its result; 2 on an unknown query."""
     parser = argparse.ArgumentParser(prog="rillet.run")
     parser.add_argument("query", nargs="?")
     parser.add_argument("root", nargs="?")

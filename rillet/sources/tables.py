@@ -66,6 +66,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one recorded table under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -64,6 +64,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def epoch_path(base: str, epoch: int) -> str:
+    """Folder of one epoch's rows under a table written per micro-batch."""
     return f"{base.rstrip('/')}/epoch={epoch}"
 
 

@@ -94,6 +94,7 @@ class Job:
 
 
 def checkpoint_path(out: str, query: str) -> str:
+    """Checkpoint folder of one query of a job."""
     return f"{out.rstrip('/')}/_checkpoints/{query}"
 
 
@@ -191,6 +192,7 @@ def start_distinct_count(lines: DataFrame, batch_log: DataFrame, batches: DataFr
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Each chain's distinct count as last published."""
     return latest_epoch(spark, f"{out}/counts", COUNT_SCHEMA)
 
 
@@ -216,6 +218,7 @@ def start_new_numbers(lines: DataFrame, batches: DataFrame, out: str, trigger: d
 
 
 def new_numbers(spark: SparkSession, out: str) -> DataFrame:
+    """Every number appended to `numbers`, with the batch that first held it."""
     return read_epochs(spark, f"{out}/numbers", NUMBER_SCHEMA).select(*NUMBER_SCHEMA.fieldNames())
 
 
@@ -278,6 +281,7 @@ def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, batches:
 
 
 def distinct_report(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct-numbers report: one row per logged batch."""
     return read_epochs(spark, f"{out}/report", REPORT_SCHEMA).select(*REPORT_SCHEMA.fieldNames())
 
 
@@ -361,6 +365,7 @@ def start_top_k_words(posts: DataFrame, kw_batches: DataFrame, out: str, trigger
 
 
 def published_top(spark: SparkSession, out: str) -> DataFrame:
+    """Each chain's top list as last published."""
     return latest_epoch(spark, f"{out}/top", TOP_SCHEMA)
 
 
@@ -420,6 +425,7 @@ def start_top_words_job(posts: DataFrame, batch_log: DataFrame, kw_batches: Data
 
 
 def word_report(spark: SparkSession, out: str) -> DataFrame:
+    """The top-words report: the list after every logged batch."""
     return read_epochs(spark, f"{out}/report", WORD_REPORT_SCHEMA).select(*WORD_REPORT_SCHEMA.fieldNames())
 
 
