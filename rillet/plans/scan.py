@@ -56,11 +56,11 @@ def running_top_k(
     one row with is_empty true and null rank, word and n while the chain has no word yet.
 
     Totals only grow, so the list after a batch is the top k of the previous list merged with
-    that batch's top k changed totals; and merging top-k lists is associative. `initial`
-    (keys, word, n), when given, is the list each chain starts from, e.g. a published list that
-    a stream resumes from. The batch
+    that batch's top k changed totals, and merging top-k lists is associative. The batch
     candidates are cut to k in Spark; then each block's merged list (k rows) and an exclusive
     prefix over blocks are computed, and each block is folded batch by batch from its prefix.
+    `initial` (keys, word, n), when given, is the list each chain starts from, e.g. a published
+    list that a stream resumes from.
     """
     by_batch = Window.partitionBy(*keys, "batch_id").orderBy(F.desc("n"), F.asc("word"))
     cand = changed.withColumn("_r", F.row_number().over(by_batch)).where(F.col("_r") <= k).drop("_r")
