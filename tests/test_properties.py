@@ -115,3 +115,30 @@ def test_top_k_after_every_batch_matches_brute_force(spark, rows, k):
                 totals.update(_py_words(_value(p)))
         ranked = sorted(totals.items(), key=lambda wn: (-wn[1], wn[0]))[:k]
         assert sorted(got[b]) == [(i + 1, w, n) for i, (w, n) in enumerate(ranked)]
+
+
+PIECES = ["velmo", "VELMO", "Velmo", "a", "é", "1", "_", "#", ".", ",", "-", "b.c", "B.C", " ", "  ", "\n", "\t"]
+KEYWORDS = ["velmo", "b.c", "é", "a_1", "Velmo,VELMO", " velmo ,", ""]
+
+
+def _py_match(text: str | None, arg: str) -> bool:
+    kws = {k.strip().lower() for k in arg.split(",") if k.strip()}
+    if not kws:
+        return True
+    if not text:
+        return False
+    return any(re.search(r"(?<![^\W])" + re.escape(k) + r"(?![^\W])", text, re.IGNORECASE) for k in kws)
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=1, max_size=30),
+       st.sampled_from(KEYWORDS))
+def test_keyword_match_agrees_with_a_plain_regex(spark, texts, arg):
+    from rillet.functions.keywords import effective_keywords, keyword_match, keyword_regex, simple_keywords
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    kws = effective_keywords(F.lit(arg))
+    got = {r.id: r.m for r in df.select(
+        "id", keyword_match(F.col("text"), F.size(kws), simple_keywords(kws), keyword_regex(kws)).alias("m")
+    ).collect()}
+    assert got == {i: _py_match(t, arg) for i, t in enumerate(texts)}
