@@ -142,3 +142,23 @@ def test_keyword_match_agrees_with_a_plain_regex(spark, texts, arg):
         "id", keyword_match(F.col("text"), F.size(kws), simple_keywords(kws), keyword_regex(kws)).alias("m")
     ).collect()}
     assert got == {i: _py_match(t, arg) for i, t in enumerate(texts)}
+
+
+TOKEN_PIECES = ["", "+", "-", "0", "7", "9", "922337203685477580", "8", "6", "٣", "１", ".", "e", "x", "_", "\t", "\r"]
+
+
+def _py_long(token: str) -> int | None:
+    if not re.fullmatch(r"[+-]?[0-9]+", token, re.ASCII):
+        return None
+    value = int(token)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(TOKEN_PIECES), min_size=1, max_size=4).map("".join), min_size=1, max_size=40))
+def test_parse_long_agrees_with_python_integers(spark, tokens_):
+    from rillet.functions.text import parse_long
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens_)], "id long, token string")
+    got = {r.id: r.n for r in df.select("id", parse_long(F.col("token")).alias("n")).collect()}
+    assert got == {i: _py_long(t) for i, t in enumerate(tokens_)}
