@@ -162,3 +162,19 @@ def test_parse_long_agrees_with_python_integers(spark, tokens_):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens_)], "id long, token string")
     got = {r.id: r.n for r in df.select("id", parse_long(F.col("token")).alias("n")).collect()}
     assert got == {i: _py_long(t) for i, t in enumerate(tokens_)}
+
+
+def _py_lines(value: str) -> list[str]:
+    parts = re.split(r"\r\n|\r|\n", value)
+    return parts[:-1] if value and value[-1] in "\r\n" else parts
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(["a", "1", " ", "\r", "\n", "\r\n", "\t"]), max_size=8).map("".join),
+                min_size=1, max_size=40))
+def test_lines_agree_with_a_plain_split(spark, values):
+    from rillet.functions.text import lines
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v string")
+    got = {r.id: r.l for r in df.select("id", lines(F.col("v")).alias("l")).collect()}
+    assert got == {i: _py_lines(v) for i, v in enumerate(values)}
