@@ -124,30 +124,33 @@ def _prune(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
     return kept[kept > 0], cut
 
 
-def _partition_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One Misra-Gries summary per chain over the rows of one partition."""
-    summaries: dict[str, pd.Series] = {}
-    errors: dict[str, int] = {}
-    for pdf in batches:
-        for chain, grp in pdf.groupby("checkpoint_dir", sort=False):
-            vc = grp["word"].value_counts()
-            merged = summaries.get(chain, pd.Series(dtype="int64")).add(vc, fill_value=0).astype("int64")
-            merged, cut = _prune(merged, MG_CAPACITY)
-            summaries[chain] = merged
-            errors[chain] = errors.get(chain, 0) + cut
-    for chain, s in summaries.items():
-        yield pd.DataFrame({"checkpoint_dir": chain, "word": s.index, "cnt": s.values, "err": errors[chain]})
-        if s.empty:
-            yield pd.DataFrame({"checkpoint_dir": [chain], "word": [None], "cnt": [0], "err": [errors[chain]]})
-
-
-def _merge_summaries(k: int):
+def _partition_summaries(capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One Misra-Gries summary per chain over the rows of one partition."""
+        summaries: dict[str, pd.Series] = {}
+        errors: dict[str, int] = {}
+        for pdf in batches:
+            for chain, grp in pdf.groupby("checkpoint_dir", sort=False):
+                vc = grp["word"].value_counts()
+                merged = summaries.get(chain, pd.Series(dtype="int64")).add(vc, fill_value=0).astype("int64")
+                merged, cut = _prune(merged, capacity)
+                summaries[chain] = merged
+                errors[chain] = errors.get(chain, 0) + cut
+        for chain, s in summaries.items():
+            yield pd.DataFrame({"checkpoint_dir": chain, "word": s.index, "cnt": s.values, "err": errors[chain]})
+            if s.empty:
+                yield pd.DataFrame({"checkpoint_dir": [chain], "word": [None], "cnt": [0], "err": [errors[chain]]})
+
+    return summarise
+
+
+def _merge_summaries(k: int, capacity: int):
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         chain = pdf["checkpoint_dir"].iloc[0]
-        err = int(pdf.groupby("_part")["err"].first().sum()) if "_part" in pdf else 0
+        err = int(pdf.groupby("_part")["err"].first().sum())
         words = pdf[pdf["word"].notna()]
         counts = words.groupby("word")["cnt"].sum().astype("int64")
-        counts, cut = _prune(counts, MG_CAPACITY)
+        counts, cut = _prune(counts, capacity)
         err += cut
         est = (counts + err).rename("n_estimate").reset_index()
         est = est.sort_values(["n_estimate", "word"], ascending=[False, True]).head(k)
@@ -159,13 +162,14 @@ def _merge_summaries(k: int):
     return merge
 
 
-def heavy_hitters(word_rows: DataFrame, k: int) -> DataFrame:
-    """Approximate top k words per chain from merged Misra-Gries summaries.
+def heavy_hitters(word_rows: DataFrame, k: int, capacity: int = MG_CAPACITY) -> DataFrame:
+    """Approximate top k words per chain from merged Misra-Gries summaries of `capacity`
+    counters; estimates never fall below the true count nor exceed it by N / (capacity + 1).
 
     Each task summarises its own rows (no shuffle of words); only the summaries, at most
-    CAPACITY rows per chain and task, are shuffled by chain and merged there.
+    `capacity` rows per chain and task, are shuffled by chain and merged there.
     """
-    summaries = word_rows.select(*CHAIN, "word").mapInPandas(_partition_summaries, _SUMMARY_SCHEMA)
+    summaries = word_rows.select(*CHAIN, "word").mapInPandas(_partition_summaries(capacity), _SUMMARY_SCHEMA)
     tagged = summaries.withColumn("_part", F.spark_partition_id())
     out_schema = "checkpoint_dir string, rank long, word string, n_estimate long"
-    return tagged.groupBy(*CHAIN).applyInPandas(_merge_summaries(k), out_schema)
+    return tagged.groupBy(*CHAIN).applyInPandas(_merge_summaries(k, capacity), out_schema)
