@@ -178,3 +178,15 @@ def test_lines_agree_with_a_plain_split(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v string")
     got = {r.id: r.l for r in df.select("id", lines(F.col("v")).alias("l")).collect()}
     assert got == {i: _py_lines(v) for i, v in enumerate(values)}
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from([*WORDS, *SEPS, "\r", "\u00a0", "\u200b", "\u2003"]), max_size=10).map("".join),
+                min_size=1, max_size=40))
+def test_tokens_and_words_agree_with_a_plain_split(spark, texts):
+    from rillet.functions.text import tokens, words
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, t string")
+    got = {r.id: (r.tk, r.wd) for r in df.select("id", tokens(F.col("t")).alias("tk"), words(F.col("t")).alias("wd")).collect()}
+    want = {i: ([x for x in re.split("[\n ]+", t) if x], _py_words(t)) for i, t in enumerate(texts)}
+    assert got == want
