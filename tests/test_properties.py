@@ -190,3 +190,22 @@ def test_tokens_and_words_agree_with_a_plain_split(spark, texts):
     got = {r.id: (r.tk, r.wd) for r in df.select("id", tokens(F.col("t")).alias("tk"), words(F.col("t")).alias("wd")).collect()}
     want = {i: ([x for x in re.split("[\n ]+", t) if x], _py_words(t)) for i, t in enumerate(texts)}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3"]), st.integers(0, 5000), st.integers(0, 9)),
+                min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])))
+def test_running_sum_over_blocks_equals_a_plain_cumulative_sum(spark, rows):
+    from rillet.plans.scan import running_sum
+
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    data = [(c, m, base + dt.timedelta(minutes=m), v) for c, m, v in rows]
+    df = spark.createDataFrame(data, "chain string, batch_id long, batch_time timestamp, v long").withColumn(
+        "block", block_of(F.col("batch_time"))
+    )
+    got = {(r.chain, r.batch_id): r.running_v for r in running_sum(df, ["chain"], ["v"]).collect()}
+    want, totals = {}, {}
+    for c, m, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        totals[c] = totals.get(c, 0) + v
+        want[(c, m)] = totals[c]
+    assert got == want
