@@ -1,0 +1,24 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from rillet.session import checkpoint_root
+
+
+def new_folder(spark, name: str) -> str:
+    """A path of this run's own under the shared folder; nothing exists there yet."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as a table in the shared folder and read back.
+
+    This computes `df` once, cuts its lineage, and survives the loss of any executor.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
