@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_bpe import decode_bytes_bpe, encode_bytes_bpe
 from .exact_dedup import exact_duplicates
+from .packing import pack_documents
 from .sharding import shard_by_bytes
+from .simhash import simhash_duplicates
+from .word_bpe import count_tokens
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the copy that stays for its text, the number of copies and the text's digest."""
     return exact_duplicates(_table(spark, sf_dir, "documents"))
@@ -23,3 +34,28 @@ def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = shard_by_bytes(_table(spark, sf_dir, "documents").select("doc_id", "text"), shards=16)
     crc = F.crc32(F.coalesce(F.col("row.text"), F.lit("")))
     return placed.select("row.doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the number and digest of its byte-level BPE ids, and the digest of their decoding."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken")
+    decoded = decode_bytes_bpe(encode_bytes_bpe(_table(spark, sf_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it is over a context of 2048 tokens."""
+    counts = count_tokens(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document and its place in training sequences of 4096 tokens."""
+    return pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"), capacity=4096)
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint in hex and the smallest doc_id among its near-duplicates."""
+    found = simhash_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

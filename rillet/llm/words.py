@@ -40,6 +40,15 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(texts)
 
 
+def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a string or binary array, one string after the other, and where each ends."""
+    _, offsets, data = strings.buffers()
+    if not len(strings) or data is None:
+        return np.zeros(0, np.uint8), np.zeros(len(strings), np.int64)
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets[1:] - offsets[0]
+
+
 def gather(values: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate rows `codes` of a ragged array (row i is values[ends[i-1]:ends[i]]).
 
