@@ -2,8 +2,8 @@
 
 Texts are cut into words no token crosses; a word is a run of white space and the run of other
 characters after it. A block of texts keeps its words as positions into a list of distinct words.
-Those words are shuffled over the whole corpus, each is encoded once by the library, its ids go
-back to every block that uses it, and the block puts its texts together by position.
+Those words are shuffled over the whole corpus by hash, each is encoded once by the library, its ids
+go back to every block that uses it, and the block puts its texts together by position.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,28 +58,49 @@ def byte_bpe(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def _blocks(docs: DataFrame, words: bool) -> DataFrame:
-    """Blocks of texts: their distinct words, or their ids and word positions.
+def word_parts(words: pa.Array, parts: int) -> np.ndarray:
+    """A part number for each word that depends on its bytes alone."""
+    data, ends = raw_bytes(words)
+    starts = np.concatenate(([0], ends[:-1]))
+    powers = np.cumprod(np.full(int((ends - starts).max(initial=1)), 0x9E3779B97F4A7C15, np.uint64))
+    place = np.arange(len(data)) - np.repeat(starts, ends - starts)
+    sums = np.add.reduceat((data + np.uint64(1)) * powers[place], starts) if len(ends) else np.zeros(0, np.uint64)
+    return (sums >> np.uint64(32)).astype(np.int64) % parts
 
-    A block's key is a hash of its rows. Both sides read the same blocks as long as `docs` gives
-    its rows in a fixed order, as a stored table does; otherwise assembly reports missing words.
+
+def _blocks(docs: DataFrame, parts: int, words: bool) -> DataFrame:
+    """Blocks of texts: their distinct words in packets by part, or their ids and word positions.
+
+    A block's distinct words are numbered by part, so packets need no numbers. A block's key is a
+    hash of its rows. Both sides read the same blocks as long as `docs` gives its rows in a fixed
+    order, as a stored table does; otherwise assembly reports the difference.
     """
 
     def split(batches):
         for batch in batches:
             texts = whole_texts(batch.column(1))
+            key = xxhash.xxh64(str(batch.column(0).to_pylist()))
+            key.update(raw_bytes(texts)[0])
+            block = key.intdigest() - (1 << 63)
             found = factorize(split_for_bpe(texts))
-            block = xxhash.xxh64_intdigest(str(batch.column(0).to_pylist()).encode() + memoryview(raw_bytes(texts)[0])) - (1 << 63)
+            part = word_parts(found.distinct, parts)
+            order = np.argsort(part, kind="stable")
             if words:
-                count = len(found.distinct)
-                yield pa.RecordBatch.from_arrays([found.distinct, pa.repeat(pa.scalar(block), count), pa.array(np.arange(count, dtype=np.int32))], ["word", "block", "code"])
+                bounds = np.searchsorted(part[order], np.arange(parts + 1))
+                ordered = found.distinct.take(pa.array(order))
+                for n in np.flatnonzero(np.diff(bounds)):
+                    packet = CUT.join(ordered.slice(bounds[n], bounds[n + 1] - bounds[n]).to_pylist())
+                    yield pa.RecordBatch.from_pydict({"part": [int(n)], "block": [block], "words": [zstandard.compress(packet)]}, packets)
             else:
-                codes = pa.compress(found.codes.astype(np.int32).tobytes(), "zstd", asbytes=True)
-                yield pa.RecordBatch.from_pylist([{"block": block, "doc_ids": batch.column(0).to_pylist(), "ends": found.ends.tolist(), "codes": codes}], positions)
+                number = np.empty(len(order), np.int32)
+                number[order] = np.arange(len(order))
+                codes = zstandard.compress(number[found.codes].tobytes())
+                yield pa.RecordBatch.from_pylist([{"block": block, "doc_ids": batch.column(0).to_pylist(), "ends": found.ends.tolist(), "distinct": len(order), "codes": codes}], positions)
 
-    positions = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("codes", pa.binary())])
+    packets = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary())])
+    positions = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("distinct", pa.int64()), ("codes", pa.binary())])
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(split, "word binary, block long, code int" if words else "block long, doc_ids array<long>, ends array<long>, codes binary")
+    return rows.mapInArrow(split, "part int, block long, words binary" if words else "block long, doc_ids array<long>, ends array<long>, distinct long, codes binary")
 
 
 def encode_bytes_bpe(docs: DataFrame, ranks: str) -> DataFrame:
@@ -88,47 +110,40 @@ def encode_bytes_bpe(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     def encode(batches):
+        encoding, known = byte_bpe(ranks), {}
         for batch in batches:
-            encoding = byte_bpe(ranks)
-            ids = [encoding.encode_ordinary(word.decode()) for word in batch.column(0).to_pylist()]
-            flat, ends = np.concatenate([np.array(i, np.int32) for i in ids]), np.cumsum([len(i) for i in ids])
-            uses = batch.column(1)
-            word = np.repeat(np.arange(len(ids)), np.diff(uses.offsets.to_numpy()))
-            block, code = (c.to_numpy() for c in uses.flatten().flatten())
-            order = np.argsort(block, kind="stable")
-            bounds = np.flatnonzero(np.diff(block[order])) + 1
-            out = {"block": [], "codes": [], "sizes": [], "ids": []}
-            for part in np.split(order, bounds):
-                own, own_ends = gather(flat, ends, word[part])
-                out["block"].append(int(block[part[0]]))
-                out["codes"].append(code[part].tobytes())
-                out["sizes"].append(np.diff(own_ends, prepend=0).astype(np.int32).tobytes())
-                out["ids"].append(own.tobytes())
-            yield pa.RecordBatch.from_pydict(out, pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())]))
+            for part, block, packet in zip(*(c.to_pylist() for c in batch.columns)):
+                words = zstandard.decompress(packet).split(CUT)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoding.encode_ordinary(word.decode()), np.int32).tobytes()
+                ids = [known[word] for word in words]
+                sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+                packed = {"block": [block], "part": [part], "sizes": [zstandard.compress(sizes.tobytes())], "ids": [zstandard.compress(b"".join(ids))]}
+                yield pa.RecordBatch.from_pydict(packed, coded)
 
     def assemble(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                parts = row["parts"] or []
-                codes, sizes, ids = (np.frombuffer(b"".join(p[k] for p in parts), np.int32) for k in ("codes", "sizes", "ids"))
-                words = np.frombuffer(pa.decompress(row["codes"], 4 * (row["ends"][-1]), "zstd", asbytes=True), np.int32)
-                if len(np.unique(codes)) != (words.max() + 1 if len(words) else 0):
+                packets = sorted(row["packets"] or [], key=lambda p: p["part"])
+                sizes, ids = (np.frombuffer(b"".join(zstandard.decompress(p[k]) for p in packets), np.int32) for k in ("sizes", "ids"))
+                if len(sizes) != row["distinct"]:
                     raise ValueError("a block of texts changed between two reads; store the documents first")
-                order = np.argsort(codes)
-                ids, ends = gather(ids, np.cumsum(sizes), order)
-                start = 0
+                codes, ends, start = np.frombuffer(zstandard.decompress(row["codes"]), np.int32), np.cumsum(sizes), 0
                 for first in range(0, len(row["doc_ids"]), BATCH_DOCS):
                     text_ends = np.array(row["ends"][first : first + BATCH_DOCS])
-                    text_ids, word_ends = gather(ids, ends, words[start : text_ends[-1]])
+                    text_ids, word_ends = gather(ids, ends, codes[start : text_ends[-1]])
                     offsets = np.concatenate(([0], word_ends))[np.concatenate(([0], text_ends - start))]
                     lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(text_ids))
                     yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"][first : first + BATCH_DOCS], pa.int64()), lists], ["doc_id", "ids"])
                     start = text_ends[-1]
 
-    uses = _blocks(docs, words=True).groupBy("word").agg(F.collect_list(F.struct("block", "code")).alias("uses"))
-    encoded = uses.mapInArrow(encode, "block long, codes binary, sizes binary, ids binary")
-    by_block = encoded.groupBy("block").agg(F.collect_list(F.struct("codes", "sizes", "ids")).alias("parts"))
-    return _blocks(docs, words=False).join(by_block, "block", "left").select("doc_ids", "ends", "codes", "parts").mapInArrow(assemble, "doc_id long, ids array<int>")
+    coded = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("sizes", pa.binary()), ("ids", pa.binary())])
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # All packets of a part meet in one task, so a word is encoded once.
+    encoded = _blocks(docs, parts, words=True).repartition("part").mapInArrow(encode, "block long, part int, sizes binary, ids binary")
+    by_block = encoded.groupBy("block").agg(F.collect_set(F.struct("part", "sizes", "ids")).alias("packets"))
+    return _blocks(docs, parts, words=False).join(by_block, "block", "left").drop("block").mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode_bytes_bpe(encoded: DataFrame, ranks: str) -> DataFrame:

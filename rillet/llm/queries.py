@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .byte_bpe import decode_bytes_bpe, encode_bytes_bpe
 from .exact_dedup import exact_duplicates
+from .language_id import fit_centroids, identify_languages
 from .packing import pack_documents
 from .sharding import shard_by_bytes
 from .simhash import simhash_duplicates
@@ -59,3 +60,11 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hex and the smallest doc_id among its near-duplicates."""
     found = simhash_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the language predicted from its text, learned from three quarters of the documents."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = identify_languages(docs, fit_centroids(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
