@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import decode_bytes_bpe, encode_bytes_bpe
 from .exact_dedup import exact_duplicates
 from .language_id import fit_centroids, identify_languages
+from .nearest import nearest_vectors
 from .packing import pack_documents
 from .sharding import shard_by_bytes
 from .simhash import simhash_duplicates
+from .warc import archive_pages
 from .word_bpe import count_tokens
 
 
@@ -68,3 +70,23 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = identify_languages(docs, fit_centroids(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: the size and SHA-1 of its payload and its record's type, as read back from archives."""
+
+    def page(urn: str) -> Column:
+        return F.when(F.col(urn).startswith("urn:page:"), F.substring(urn, 10, 20).cast("long"))
+
+    records = archive_pages(_table(spark, sf_dir, "pages"))
+    digest = F.coalesce(F.sha1("payload"), F.col("payload_digest"))
+    return records.select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth embedding."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
