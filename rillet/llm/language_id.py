@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .words import whole_texts
@@ -101,31 +101,27 @@ def fit_centroids(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> Centroids |
     return Centroids(weights, np.concatenate([*found.values()]).astype(np.float32), [lang for lang, c in found.items() for _ in c])
 
 
-def identify_languages(docs: DataFrame, centroids: Centroids | None, least_cosine: float = 0.05) -> DataFrame:
-    """(doc_id, lang_pred, score, accepted) for every whole text.
+def language_of(text: Column, centroids: Centroids | None, least_cosine: float = 0.05) -> Column:
+    """A struct of lang_pred, score and accepted for a whole text.
 
     score is the cosine with the nearest centroid, from 0 to 1; a text below `least_cosine` is not
     accepted. Null texts, texts without a letter, and all texts where nothing could be learned are
     `und` with score 0, and not accepted.
     """
 
-    def predict(batches):
-        for batch in batches:
-            texts = whole_texts(batch.column(1))
-            languages, scores = [], []
-            for first in range(0, len(texts), BATCH_DOCS):
-                counts, own = ngram_counts(pc.utf8_lower(texts.slice(first, BATCH_DOCS)).to_pylist())
-                if centroids is None:
-                    own[:] = 0
-                    cosines = np.zeros((len(own), 1))
-                else:
-                    cosines = unit(counts * centroids.weights) @ centroids.vectors.T
-                best = cosines.argmax(axis=1)
-                languages += [centroids.languages[b] if n else "und" for b, n in zip(best, own)]
-                scores.append(np.where(own > 0, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64))
-            score = np.concatenate([np.zeros(0), *scores])
-            columns = [batch.column(0), pa.array(languages, pa.string()), pa.array(score), pa.array((score >= least_cosine) & (score > 0))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "accepted"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def predict(column: pa.Array) -> pa.Array:
+        texts, languages, scores = pc.utf8_lower(whole_texts(column)), [], [np.zeros(0)]
+        for first in range(0, len(texts), BATCH_DOCS):
+            counts, own = ngram_counts(texts.slice(first, BATCH_DOCS).to_pylist())
+            if centroids is None:
+                cosines, own = np.zeros((len(own), 1)), np.zeros_like(own)
+            else:
+                cosines = unit(counts * centroids.weights) @ centroids.vectors.T
+            languages += [centroids.languages[b] if n else "und" for b, n in zip(cosines.argmax(axis=1), own)]
+            scores.append(np.where(own > 0, np.clip(cosines.max(axis=1), 0, 1), 0))
+        score = np.concatenate(scores).astype(np.float64)
+        fields = [pa.array(languages, pa.string()), pa.array(score), pa.array((score >= least_cosine) & (score > 0))]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "accepted"])
+
+    return predict(text.cast("string"))

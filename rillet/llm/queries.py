@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from .byte_bpe import decode_bytes_bpe, encode_bytes_bpe
 from .exact_dedup import exact_duplicates
-from .language_id import fit_centroids, identify_languages
+from .language_id import fit_centroids, language_of
 from .nearest import nearest_vectors
 from .packing import pack_documents
+from .repeats import repeated_passages
 from .sharding import shard_by_bytes
 from .simhash import simhash_duplicates
 from .warc import archive_pages
@@ -68,8 +69,8 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the language predicted from its text, learned from three quarters of the documents."""
     docs = _table(spark, sf_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    found = identify_languages(docs, fit_centroids(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+    found = language_of(F.col("text"), fit_centroids(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +91,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every twentieth embedding."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document also has, exactly or nearly."""
+    return repeated_passages(_table(spark, sf_dir, "documents"), least_words=50, similarity=0.8)
