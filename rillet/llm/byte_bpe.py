@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import factorize, gather, raw_bytes, whole_texts
+from .words import factorize, gather, raw_bytes, text_slices, whole_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that the split pattern counts as white space.
@@ -30,7 +30,8 @@ WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 # A space that follows other white space does not always start a word.
 SPACE_RUN = r"[\s\v\x{85}\pZ] "
 CUT = b"\xff"
-BATCH_DOCS = 1000
+BLOCK_BYTES = 16 << 20
+BATCH_DOCS = 500
 
 
 def split_for_bpe(texts: pa.Array) -> pa.ListArray:
@@ -77,7 +78,7 @@ def _blocks(docs: DataFrame, parts: int, words: bool) -> DataFrame:
     """
 
     def split(batches):
-        for batch in batches:
+        for batch in text_slices(batches, BLOCK_BYTES):
             texts = whole_texts(batch.column(1))
             key = xxhash.xxh64(str(batch.column(0).to_pylist()))
             key.update(raw_bytes(texts)[0])
@@ -163,5 +164,6 @@ def decode_bytes_bpe(encoded: DataFrame, ranks: str) -> DataFrame:
                 offsets = np.concatenate(([0], ends))[at].astype(np.int32)
                 texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")

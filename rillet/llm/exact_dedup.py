@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
-from .words import whole_texts
+from .words import text_slices, whole_texts
 
 BUCKET_DIGESTS = 20_000
 DIGEST_BYTES = 32
@@ -29,7 +29,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, digest): SHA-256 of each whole text after lower-casing A-Z only; null counts as empty."""
 
     def digest(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             texts = pc.ascii_lower(whole_texts(batch.column(1)))
             digests = [hashlib.sha256(t.as_buffer()).digest() for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], ["doc_id", "digest"])

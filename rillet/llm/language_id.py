@@ -23,6 +23,7 @@ FEATURES = 8192
 CENTROIDS = 4
 FIT_DOCS = 400
 BATCH_DOCS = 200
+CHUNK = 500_000
 
 
 class Centroids(NamedTuple):
@@ -43,16 +44,21 @@ def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of hashed letter pairs and triples per text, and the number of letters of each."""
     joined = np.frombuffer("\n".join(["", *texts, "\n"]).encode("utf-32-le"), np.uint32)
     text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
-    own = letters()[joined]
-    code = np.where(own, joined, 0).astype(np.uint64)
-    first, second, third = (code[i : len(text) + i] for i in range(3))
-    pair = (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (second << np.uint64(17))
-    triple = (pair + (third + np.uint64(1)) * np.uint64(0x165667B19E3779F9)) * np.uint64(0x9FB21C651E98DF25)
-    counts = np.zeros(len(texts) * FEATURES)
-    for grams, there in ((pair, (first > 0) | (second > 0)), (triple, second > 0)):
-        place = text[there] * FEATURES + ((grams[there] * np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(51)).astype(np.int64)
-        counts += np.bincount(place, minlength=len(counts))
-    return counts.reshape(-1, FEATURES).astype(np.float32), np.bincount(text, own[1 : len(text) + 1], len(texts)).astype(np.int64)
+    counts, own = np.zeros(len(texts) * FEATURES), np.zeros(len(texts), np.int64)
+    for start in range(0, len(text), CHUNK):
+        part = text[start : start + CHUNK]
+        around = joined[start : start + len(part) + 2]
+        code = np.where(letters()[around], around, 0).astype(np.uint64)
+        first, second, third = (code[i : len(part) + i] for i in range(3))
+        pair = (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (second << np.uint64(17))
+        triple = (pair + (third + np.uint64(1)) * np.uint64(0x165667B19E3779F9)) * np.uint64(0x9FB21C651E98DF25)
+        for grams, there in ((pair, (first > 0) | (second > 0)), (triple, second > 0)):
+            place = part[there] * FEATURES + ((grams[there] * np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(51)).astype(np.int64)
+            base = part[0] * FEATURES
+            found = np.bincount(place - base)
+            counts[base : base + len(found)] += found
+        own += np.bincount(part, second > 0, len(texts)).astype(np.int64)
+    return counts.reshape(-1, FEATURES).astype(np.float32), own
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -111,9 +117,9 @@ def language_of(text: Column, centroids: Centroids | None, least_cosine: float =
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
     def predict(column: pa.Array) -> pa.Array:
-        texts, languages, scores = pc.utf8_lower(whole_texts(column)), [], [np.zeros(0)]
+        texts, languages, scores = whole_texts(column), [], [np.zeros(0)]
         for first in range(0, len(texts), BATCH_DOCS):
-            counts, own = ngram_counts(texts.slice(first, BATCH_DOCS).to_pylist())
+            counts, own = ngram_counts(pc.utf8_lower(texts.slice(first, BATCH_DOCS)).to_pylist())
             if centroids is None:
                 cosines, own = np.zeros((len(own), 1)), np.zeros_like(own)
             else:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .tables import stored
 from .word_bpe import word_bpe
-from .words import whole_texts
+from .words import text_slices, whole_texts
 
 CLASSES = 128
 STEPS = 200
@@ -139,7 +139,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int)
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             doc_ids, rows = batch.column(0).to_pylist(), []
             for ids, ends in word_bpe(vocabulary).encode(whole_texts(batch.column(1))):
                 data, begin = memoryview(ids.astype(np.uint32).tobytes()), 0

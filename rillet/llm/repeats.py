@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
-from .words import factorize, split_words, whole_texts
+from .words import factorize, split_words, text_slices, whole_texts
 
 SEED_WORDS = 5
 WINDOW = 16
@@ -55,7 +55,7 @@ def text_seeds(docs: DataFrame, least_words: int) -> DataFrame:
     """(doc_id, place, seed) of texts that are long enough to hold a passage."""
 
     def find(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
             starts = np.concatenate(([0], ends[:-1]))
             found = [pick_seeds(hashes[a:z]) if z - a >= least_words else (hashes[:0], ends[:0]) for a, z in zip(starts, ends)]
@@ -150,7 +150,7 @@ def _slices(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """(id, low, high, words): word hashes of the asked ranges of each text."""
 
     def cut(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
             out = {"id": [], "low": [], "high": [], "words": []}
             for doc_id, asked, start, end in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), np.concatenate(([0], ends[:-1])), ends):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .tables import stored
-from .words import shingle_spans, whole_texts
+from .words import shingle_spans, text_slices, whole_texts
 
 BITS = 64
 SEED = 42
@@ -27,6 +27,7 @@ GROUP_COUNTS = (2, 3, 4)
 SHIFTS = 16
 BUCKET_ROWS = 2048
 SMALL_BUCKET = 32
+SLICE_BYTES = 2 << 20
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -38,7 +39,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def hashed(batches):
         digest = xxhash.xxh64_intdigest
-        for batch in batches:
+        for batch in text_slices(batches, SLICE_BYTES):
             data, starts, ends, text_ends = shingle_spans(pa.compute.ascii_lower(whole_texts(batch.column(1))), shingle_words)
             hashes = np.fromiter((digest(data[a:z], SEED) for a, z in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
             out, begin = [], 0

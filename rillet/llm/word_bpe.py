@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .words import factorize, gather, raw_bytes, split_words, whole_texts
+from .words import factorize, gather, raw_bytes, split_words, text_slices, whole_texts
 
 NO_PAIR = np.iinfo(np.int32).max
 TABLE_BITS = 18
@@ -200,7 +200,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def count(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             texts = whole_texts(batch.column(1))
             columns = [batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(word_bpe(vocabulary).count(texts))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+SLICE_BYTES = 8 << 20
+
+
 class Words(NamedTuple):
     """The words of a batch of texts: text i has the codes from ends[i - 1] to ends[i]."""
 
@@ -17,6 +22,20 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches whose texts (the second column) hold about `most_bytes` at most, or one longer text.
+
+    Memory that earlier slices used goes back to the system, since idle workers keep it otherwise.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        groups = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        bounds = [*np.flatnonzero(np.diff(groups, prepend=-1)).tolist(), len(batch)]
+        for start, end in pairwise(bounds):
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+
+
 def factorize(pieces: pa.ListArray) -> Words:
     """Number the distinct words of each text's list of words; empty words are dropped."""
     flat = pieces.flatten()
