@@ -25,6 +25,7 @@ WINDOW = 16
 GAP_COST = 0.1
 FLANK = 48
 RANGE_WORDS = 64
+ALIGN_ROWS = 200
 WORD = re.compile(r"[^ \t-\r]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -179,19 +180,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
 
     def chain(batches):
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                pairs = np.array([(m["place"], m["first_place"]) for m in row["matches"]], np.int64)
-                for steps in chain_matches(pairs[:, 0], pairs[:, 1]):
+            rows, lists = [], batch.column(2)
+            places, firsts = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            for doc_id, source_id, start, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends, ends[1:]):
+                for steps in chain_matches(places[start:end], firsts[start:end]):
                     (a, b), (c, d) = steps[0], steps[-1]
                     low, source_low = (max(x - FLANK, 0) // RANGE_WORDS * RANGE_WORDS for x in (a, b))
                     high, source_high = (-(-(x + SEED_WORDS + FLANK) // RANGE_WORDS) * RANGE_WORDS for x in (c, d))
-                    rows.append((row["doc_id"], row["source_id"], low, high, source_low, source_high, [x for s in steps for x in s]))
+                    rows.append((doc_id, source_id, low, high, source_low, source_high, [x for s in steps for x in s]))
             columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, chain_types)], chain_names)
 
     def align(batches):
-        for batch in batches:
+        for batch in (b.slice(i, ALIGN_ROWS) for b in batches for i in range(0, len(b), ALIGN_ROWS)):
             out = {"doc_id": [], "first_word": [], "end_word": [], "equal_words": [], "source_id": []}
             for row in batch.to_pylist():
                 words, others = (np.frombuffer(row[k], np.uint32) for k in ("words", "source_words"))

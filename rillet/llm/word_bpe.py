@@ -44,9 +44,11 @@ class WordBpe:
     """A vocabulary file of a lower-casing BPE tokenizer with word ends, ready for batches."""
 
     def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        # Only the library's normal form and splitting are used, so it needs no vocabulary.
+        rules = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
+        self.library = Tokenizer.from_str(json.dumps(rules))
         vocabulary, merges, end = spec["model"]["vocab"], spec["model"]["merges"], spec["model"]["end_of_word_suffix"]
         self.size = len(vocabulary) + len(spec["added_tokens"])
         self.bytes_of = {c: b for b, c in enumerate(byte_characters())}
