@@ -64,7 +64,7 @@ def keyword_match(text: Column, n_keywords: Column, simple: Column, regex: Colum
     text never matches.
     """
     by_runs = F.coalesce(F.arrays_overlap(word_runs_lower(text), simple), F.lit(False))
-    by_regex = F.coalesce(regex.isNotNull() & F.regexp_like(text, regex), F.lit(False))
+    by_regex = F.coalesce(regex.isNotNull() & F.regexp_like(F.lower(text), regex), F.lit(False))
     return F.when(n_keywords == 0, F.lit(True)).otherwise(by_runs | by_regex)
 
 
@@ -75,4 +75,4 @@ def occurs(text: Column, keyword: Column) -> Column:
     regex = F.concat(
         F.lit(BOUNDARY_BEFORE), F.regexp_replace(keyword, NON_WORD_CHAR, "\\\\$1"), F.lit(BOUNDARY_AFTER)
     )
-    return F.coalesce(F.when(simple, by_runs).otherwise(F.regexp_like(text, regex)), F.lit(False))
+    return F.coalesce(F.when(simple, by_runs).otherwise(F.regexp_like(F.lower(text), regex)), F.lit(False))

@@ -21,6 +21,9 @@ import sys
 INT_LITERAL = re.compile(r"[+-]?[0-9]+")
 
 
+USAGE = "usage: distinct_numbers <host> <port> <batch_ms> <sleep_ms> | top_words <batch_ms> <sleep_ms> [keywords]"
+
+
 def parse_int(text: str) -> int | None:
     """A 32-bit integer argument: an optional sign and ASCII digits, within range."""
     if not INT_LITERAL.fullmatch(text):
@@ -36,15 +39,15 @@ def parse(argv: list[str]) -> tuple[str, dict] | str:
     opts.add_argument("--landing")
     known, rest = opts.parse_known_args(argv)
     if not rest or rest[0] not in ("distinct_numbers", "top_words"):
-        return "usage: distinct_numbers <host> <port> <batch_ms> <sleep_ms> | top_words <batch_ms> <sleep_ms> [keywords]"
+        return USAGE
     job, args = rest[0], rest[1:]
     if job == "distinct_numbers":
         if len(args) < 4 or any(parse_int(a) is None for a in args[1:4]):
-            return "usage: distinct_numbers <hostname> <port> <batch_time_ms> <per_number_sleep_time_ms>"
+            return USAGE
         return job, {"host": args[0], "port": parse_int(args[1]), "batch_ms": parse_int(args[2]),
                      "out": known.out, "landing": known.landing}
     if len(args) < 2 or any(parse_int(a) is None for a in args[:2]):
-        return "usage: top_words <batch_time_ms> <per_word_sleep_time_ms> [comma separated keywords]"
+        return USAGE
     if not known.landing:
         return "top_words needs --landing, the folder that receives posts"
     return job, {"batch_ms": parse_int(args[0]), "keywords": args[2] if len(args) > 2 else None,

@@ -19,8 +19,8 @@ TOP_WORDS = "top_words"
 # The order of batches within a chain.
 BATCH_ORDER = ("batch_time", "batch_id")
 
-# Unit of the time blocks that split long chains for running sums and running top-k lists.
-DEFAULT_BLOCK = "hour"
+# Length of the time blocks that split long chains for running sums and running top-k lists.
+BLOCK_MICROS = 3_600_000_000
 
 
 def batch_order() -> Column:
@@ -28,9 +28,9 @@ def batch_order() -> Column:
     return F.struct(*BATCH_ORDER)
 
 
-def block_of(batch_time: Column, block: str = DEFAULT_BLOCK) -> Column:
-    """Time block of a batch: consecutive batches of a chain share one."""
-    return F.date_trunc(block, batch_time)
+def block_of(batch_time: Column) -> Column:
+    """Number of the hour since 1970 that holds a batch, whatever the session's time zone."""
+    return F.floor(F.unix_micros(batch_time) / BLOCK_MICROS)
 
 
 def runs(job_runs: DataFrame, job: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ def running_top_k(
     )
     if initial is not None:
         # The starting list comes before every block; a null block marks it.
-        start = F.lit(None).cast("timestamp")
+        start = F.lit(None).cast("long")
         summary = summary.unionByName(initial.select(*keys, start.alias("block"), "word", F.col("n").cast("long")))
     blocks = batches.select(*keys, "block").distinct()
     prefix_in = summary.select(*keys, "block", "word", "n").unionByName(
@@ -83,7 +83,7 @@ def running_top_k(
     )
     key_fields = [f for f in batches.schema.fields if f.name in keys]
     prefix_schema = T.StructType(
-        [*key_fields, T.StructField("block", T.TimestampType()),
+        [*key_fields, T.StructField("block", T.LongType()),
          T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]
     )
 
@@ -95,7 +95,7 @@ def running_top_k(
         state = {w: int(n) for w, n in zip(start["word"], start["n"])}
         for blk, rows in pdf[pdf["block"].notna()].sort_values("block").groupby("block", sort=True):
             for w, n in _top(state, k):
-                out.append((*key_values, blk, w, n))
+                out.append((*key_values, int(blk), w, n))
             for w, n in zip(rows["word"], rows["n"]):
                 if w is not None and not pd.isna(n):
                     state[w] = max(state.get(w, 0), int(n))
@@ -104,14 +104,14 @@ def running_top_k(
 
     prefix = prefix_in.groupBy(*keys).applyInPandas(prefix_fold, prefix_schema)
 
-    none_ts = F.lit(None).cast("timestamp")
+    no_time = F.lit(None).cast("long")
     none_id = F.lit(None).cast("long")
     rows = (
-        batches.select(*keys, "block", F.lit(0).alias("kind"), "batch_time", "batch_id",
+        batches.select(*keys, "block", F.lit(0).alias("kind"), F.unix_micros("batch_time").alias("batch_time"), "batch_id",
                        F.lit(None).cast("string").alias("word"), none_id.alias("n"))
-        .unionByName(cand.select(*keys, "block", F.lit(1).alias("kind"), "batch_time", "batch_id", "word",
+        .unionByName(cand.select(*keys, "block", F.lit(1).alias("kind"), F.unix_micros("batch_time").alias("batch_time"), "batch_id", "word",
                                  F.col("n").cast("long").alias("n")))
-        .unionByName(prefix.select(*keys, "block", F.lit(2).alias("kind"), none_ts.alias("batch_time"),
+        .unionByName(prefix.select(*keys, "block", F.lit(2).alias("kind"), no_time.alias("batch_time"),
                                    none_id.alias("batch_id"), "word", "n"))
     )
     out_schema = T.StructType(

@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,8 +85,14 @@ class Job:
     queries: list[StreamingQuery]
 
     def await_all(self) -> Job:
-        for q in self.queries:
-            q.awaitTermination()
+        """Wait until every query has ended; if one fails, stop the others and raise its error."""
+        waiting = self.queries
+        try:
+            while waiting:
+                waiting = [q for q in waiting if not q.awaitTermination(1)]
+        except StreamingQueryException:
+            self.stop()
+            raise
         return self
 
     def stop(self) -> None:
@@ -478,10 +485,9 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
         df = df.join(dim, "batch_id").persist()
         prev = read_epoch(spark, f"{out}/since", epoch - 1, SINCE_SCHEMA)
         here = df.where(F.col("n_items") > 0).groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
-        # One row per chain, so at most one per run: small enough to broadcast.
         since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since")).persist()
         write_epoch(since, f"{out}/since", epoch)
-        rows = df.where(F.col("logged") == 1).join(F.broadcast(since), ["job", *CHAIN], "left").select(
+        rows = df.where(F.col("logged") == 1).join(since, ["job", *CHAIN], "left").select(
             "batch_id", "run_id", "job", F.col("n_records").cast("long"),
             F.coalesce(batch_order() < F.col("_since"), F.lit(True)).alias("is_empty"),
         )

@@ -1,7 +1,7 @@
 """The streaming jobs run over recorded tables, returning what their sinks hold at the end.
 
-Each function reads the recorded inputs under `root` as streams (in file order; one
-micro-batch per file), runs the job with `trigger(availableNow=True)` into a new folder under
+Each function reads the recorded inputs under `root` as streams (all files
+of a table in one micro-batch), runs the job with `trigger(availableNow=True)` into a new folder under
 the session's checkpoint root, waits for it, and returns the job's result table. Running a job
 again on the same folder would resume from its checkpoint instead of starting over.
 """
