@@ -85,10 +85,11 @@ def nearest_lists(points: np.ndarray, lists: Lists) -> tuple[np.ndarray, np.ndar
         pool, far = np.take_along_axis(pool, by_id, 1), np.take_along_axis(far, by_id, 1)
         far[:, 1:][pool[:, 1:] == pool[:, :-1]] = np.inf
         best = np.argsort(far, axis=1)[:, :width]
-        found, away = np.take_along_axis(pool, best, 1), np.take_along_axis(far, best, 1)
-        if (found == beam).all():
-            return found, away
-        beam = found
+        beam, nearer = np.take_along_axis(pool, best, 1), np.take_along_axis(far, best, 1)
+        # Centroids at one distance may change places for ever, so only a smaller distance counts.
+        if not (nearer < away).any():
+            return beam, nearer
+        away = nearer
 
 
 def usable(vectors: DataFrame) -> DataFrame:
