@@ -52,8 +52,12 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def fit_lists(sample: np.ndarray, lists: int, longest: float) -> Lists:
-    """Centroids of equal parts of the sample, cut again and again at the median between two ends."""
-    points, parts = lifted(sample, longest), [np.arange(len(sample))]
+    """Centroids of equal parts of the sample, cut again and again at the median between two ends.
+
+    Repeats count once: equal centroids would fill the walk over the graph and hide others.
+    """
+    points = lifted(np.unique(sample, axis=0), longest)
+    parts = [np.arange(len(points))]
     while len(parts) < lists and max(map(len, parts)) > 1:
         parts.sort(key=len)
         part = parts.pop()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rillet.llm.components import connected_components
 from rillet.llm.exact_dedup import exact_duplicates, hash_slots, perfect_hash
-from rillet.llm.nearest import fit_lists, nearest_lists, nearest_vectors
+from rillet.llm.nearest import Lists, fit_lists, nearest_lists, nearest_vectors
 from rillet.llm.repeats import remove_passages, repeated_passages
 from rillet.llm.simhash import allot_thresholds, simhash_duplicates
 from rillet.llm.tables import stored
@@ -128,15 +128,17 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(few, few).count() == 20 and nearest_vectors(few.limit(0), few).count() == 0
 
 
-def test_walk_ends_among_equal_centroids():
-    vectors = np.random.default_rng(6).normal(size=(40, 8)).astype(np.float32)
-    sample = np.concatenate([vectors, np.repeat(vectors[:2], 3000, axis=0)])
-    longest = float(np.sqrt((sample**2).sum(axis=1).max()))
-    lists = fit_lists(sample, 300, longest)
+def test_lists_of_a_very_common_vector():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(40, 8)).astype(np.float32)
     points = np.column_stack([vectors, np.zeros(40, np.float32)])
+    sample = np.concatenate([vectors, np.repeat(vectors[:2], 3000, axis=0)])
+    lists = fit_lists(sample, 300, float(np.sqrt((sample**2).sum(axis=1).max())))
     _, away = nearest_lists(points, lists)
-    exact = np.sqrt(((points[:, None] - lists.centroids[None]) ** 2).sum(axis=2)).min(axis=1)
-    assert np.isclose(away[:, 0], exact).mean() >= 0.9
+    assert np.allclose(away[:, 0], np.sqrt(((points[:, None] - lists.centroids[None]) ** 2).sum(axis=2)).min(axis=1))
+    # The walk ends even where most centroids are equal.
+    equal = Lists(np.repeat(points[:3], 100, axis=0), rng.integers(0, 300, (300, 16)), 1.0)
+    assert np.allclose(nearest_lists(points[:3], equal)[1][:, 0], 0)
 
 
 def test_pipeline_keeps_one_of_each(spark, tmp_path):
