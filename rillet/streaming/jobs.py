@@ -8,12 +8,12 @@ up where it left off and a new folder starts from empty state.
 Inputs:
 - lines: the number feed (line_id, batch_id, received_at, value), a stream;
 - posts: delivered posts (status_id, batch_id, received_at, text, ...), a stream;
-- batch_log: completed batches (batch_id, run_id, batch_time), a stream. A batch is logged
-  once its records are delivered, so its records never arrive in a later micro-batch than its
-  log entry; idle batches appear only here;
+- batch_log: completed batches (batch_id, run_id, batch_time), a stream; idle batches appear only
+  here. The distinct-numbers job takes records and log entries in any order; the other jobs need
+  a batch's records no later than its log entry;
 - batches / kw_batches: `chain_batches` / `keyword_batches`, static, mapping a batch to its
-  run, chain and keyword filter. Their files are listed when the query starts, so these jobs
-  suit recorded runs; for live triggers use `rillet.streaming.live`;
+  run, chain and keyword filter. Their files are listed when the query starts, so the jobs that
+  take them suit recorded runs; for live triggers use `rillet.streaming.live`;
 - job_runs: static.
 
 State lives either in Spark's state store (deduplication and aggregations, kept in the
@@ -36,7 +36,7 @@ from rillet.functions.text import has_word, parse_long, tokens
 from rillet.operators import numbers as num
 from rillet.operators import words as wd
 from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, batch_order, block_of
-from rillet.plans.scan import running_top_k
+from rillet.plans.scan import running_sum, running_top_k
 from rillet.streaming.io import (
     compact,
     latest_epoch,
@@ -56,10 +56,13 @@ NUMBER_SCHEMA = T.StructType(
 COUNT_SCHEMA = T.StructType(
     [T.StructField("checkpoint_dir", T.StringType()), T.StructField("n_distinct", T.LongType())]
 )
-REPORT_SCHEMA = T.StructType(
+FIRST_SCHEMA = T.StructType([*NUMBER_SCHEMA.fields, T.StructField("first_batch_time", T.TimestampType())])
+WAITING_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("number", T.LongType())])
+# One row per logged batch: the numbers first seen in it, and those seen up to it.
+STEP_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("checkpoint_dir", T.StringType()),
-     T.StructField("batch_time", T.TimestampType()), T.StructField("n_distinct", T.LongType()),
-     T.StructField("is_empty", T.BooleanType())]
+     T.StructField("batch_time", T.TimestampType()), T.StructField("n_new", T.LongType()),
+     T.StructField("n_distinct", T.LongType())]
 )
 TOTAL_SCHEMA = T.StructType(
     [T.StructField("checkpoint_dir", T.StringType()), T.StructField("word", T.StringType()),
@@ -203,9 +206,8 @@ def published_counts(spark: SparkSession, out: str) -> DataFrame:
     return latest_epoch(spark, f"{out}/counts", COUNT_SCHEMA)
 
 
-def _first_sightings(nums: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    keys = [*CHAIN, "number", *(extra or [])]
-    return _with_seen(nums).groupBy(*keys).agg(
+def _first_sightings(nums: DataFrame) -> DataFrame:
+    return _with_seen(nums).groupBy(*CHAIN, "number").agg(
         F.min(batch_order()).alias("_first"), F.min("_seen").alias("_since"), F.max("_seen").alias("_latest")
     )
 
@@ -225,71 +227,76 @@ def start_new_numbers(lines: DataFrame, batches: DataFrame, out: str, trigger: d
 
 
 def new_numbers(spark: SparkSession, out: str) -> DataFrame:
-    """Every number appended to `numbers`, with the batch that first held it."""
-    return read_epochs(spark, f"{out}/numbers", NUMBER_SCHEMA).select(*NUMBER_SCHEMA.fieldNames())
+    """Every number stored in `numbers`, with the batch that first held it."""
+    return read_keyed(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"]).select(*NUMBER_SCHEMA.fieldNames())
 
 
-def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, batches: DataFrame, job_runs: DataFrame,
-                               out: str, trigger: dict) -> Job:
+def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> Job:
     """The end-to-end distinct-numbers job.
 
-    One query keeps the distinct set in the state store and, after each micro-batch, appends
-    the new numbers to `numbers` and writes one report row per logged batch to `report`
-    (batch_id, checkpoint_dir, batch_time, n_distinct, is_empty); per-chain totals go to
-    `totals` so the next micro-batch continues from them. A second query appends rejected
-    tokens to `rejected`.
+    After each micro-batch it stores the newly seen numbers with their first batch in `numbers`
+    and one row per logged batch in `report`. Lines and log entries may arrive in any order:
+    numbers of a batch that is not logged yet are kept in `waiting`, and when records follow their
+    batch's log entry, the reports that they change are written again. A second query appends
+    rejected tokens to `rejected`.
+
+    Each micro-batch reads the stored numbers and one report row per batch, never earlier lines.
     """
-    nums = number_rows(lines, batches).withColumn("marker", F.lit(False))
-    marks = batch_marks(batch_log, job_runs, DISTINCT_NUMBERS).select(
-        *CHAIN, "batch_id", "batch_time", F.lit(None).cast("long").alias("number"), F.lit(True).alias("marker")
-    )
-    # A logged batch is a key of its own, so it is reported exactly once.
-    keyed = nums.unionByName(marks).withColumn("mark_id", F.when(F.col("marker"), F.col("batch_id")))
-    first = _first_sightings(keyed, ["mark_id"])
+    nums = num.line_numbers(lines.select("batch_id", "value"))
+    marks = batch_marks(batch_log, job_runs, DISTINCT_NUMBERS)
+    rows = nums.unionByName(marks, allowMissingColumns=True)
     spark = lines.sparkSession
+    number_keys, batch_keys = [*CHAIN, "number"], [*CHAIN, "batch_id"]
 
     def report(df: DataFrame, epoch: int) -> None:
-        new = _new_keys(df).select(
-            *CHAIN, "number", "mark_id", F.col("_first.batch_id").alias("batch_id"),
-            F.col("_first.batch_time").alias("batch_time"),
-        ).persist()
-        numbers = new.where(F.col("number").isNotNull())
-        write_epoch(numbers.select(*CHAIN, "number", F.col("batch_id").alias("first_batch_id")),
-                    f"{out}/numbers", epoch)
-        prev = read_epoch(spark, f"{out}/totals", epoch - 1, COUNT_SCHEMA)
-        steps = (
-            numbers.groupBy(*CHAIN, "batch_id", "batch_time").agg(F.count("*").alias("n_new"))
-            .join(new.where(F.col("mark_id").isNotNull()).select(*CHAIN, "batch_id", "batch_time",
-                                                                    F.lit(True).alias("logged")),
-                  [*CHAIN, "batch_id", "batch_time"], "full")
-            .join(prev.withColumnRenamed("n_distinct", "_prev"), CHAIN, "left")
-        )
-        upto = Window.partitionBy(*CHAIN).orderBy("batch_time", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        running = steps.select(
-            "*", (F.coalesce("_prev", F.lit(0)) + F.sum(F.coalesce("n_new", F.lit(0))).over(upto)).alias("n_distinct")
+        df = df.persist()
+        before = read_keyed(spark, f"{out}/report", STEP_SCHEMA, batch_keys, epoch).persist()
+        logged = df.where("number is null").select(*CHAIN, "batch_id", "batch_time")
+        known = before.select(*logged.columns).union(logged).distinct()
+        arrived = df.where("number is not null").select("batch_id", "number")
+        pending = arrived.union(read_epoch(spark, f"{out}/waiting", epoch - 1, WAITING_SCHEMA)).distinct()
+        write_epoch(pending.join(known, "batch_id", "left_anti"), f"{out}/waiting", epoch)
+
+        first = pending.join(known, "batch_id").groupBy(*number_keys).agg(F.min(batch_order()).alias("_first"))
+        stored = read_keyed(spark, f"{out}/numbers", FIRST_SCHEMA, number_keys, epoch).select(
+            *number_keys, F.struct(F.col("first_batch_time").alias("batch_time"), F.col("first_batch_id").alias("batch_id")).alias("_stored")
         )
+        new = first.join(stored, number_keys, "left").where("_stored is null or _first < _stored").persist()
         write_epoch(
-            running.where(F.col("logged")).select(
-                "batch_id", *CHAIN, "batch_time", F.col("n_distinct").cast("long"),
-                (F.col("n_distinct") == 0).alias("is_empty"),
-            ),
-            f"{out}/report", epoch,
+            new.select(*number_keys, F.col("_first.batch_id").alias("first_batch_id"), F.col("_first.batch_time").alias("first_batch_time")),
+            f"{out}/numbers", epoch,
+        )
+        compact(spark, f"{out}/numbers", FIRST_SCHEMA, number_keys, epoch)
+
+        # A number that turns out to be older counts for its new first batch and no more for the other.
+        moves = new.select(*CHAIN, "_first.*", F.lit(1).alias("n_new")).unionByName(
+            new.where("_stored is not null").select(*CHAIN, "_stored.*", F.lit(-1).alias("n_new"))
         )
-        added = numbers.groupBy(*CHAIN).agg(F.count("*").alias("_added"))
-        totals = prev.join(added, CHAIN, "full").select(
-            *CHAIN, (F.coalesce("n_distinct", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long").alias("n_distinct")
+        steps = (
+            before.select(*CHAIN, "batch_id", "batch_time", "n_new")
+            .unionByName(logged.withColumn("n_new", F.lit(0)))
+            .unionByName(moves)
+            .groupBy(*CHAIN, "batch_id", "batch_time")
+            .agg(F.sum("n_new").alias("n_new"))
+            .withColumn("block", block_of(F.col("batch_time")))
         )
-        write_epoch(totals, f"{out}/totals", epoch)
-        new.unpersist()
+        running = running_sum(steps, CHAIN, ["n_new"]).withColumnRenamed("running_n_new", "n_distinct")
+        same = before.select(*batch_keys, "n_new", "n_distinct")
+        write_epoch(running.join(same, same.columns, "left_anti").select(*STEP_SCHEMA.fieldNames()), f"{out}/report", epoch)
+        compact(spark, f"{out}/report", STEP_SCHEMA, batch_keys, epoch)
+        for d in (new, before, df):
+            d.unpersist()
 
-    q1 = _foreach(first, out, "report", trigger, "update", report)
+    q1 = _foreach(rows, out, "report", trigger, "append", report)
     q2 = start_rejected_tokens(lines, out, trigger)
     return Job(spark, out, [q1, q2])
 
 
 def distinct_report(spark: SparkSession, out: str) -> DataFrame:
-    """The distinct-numbers report: one row per logged batch."""
-    return read_epochs(spark, f"{out}/report", REPORT_SCHEMA).select(*REPORT_SCHEMA.fieldNames())
+    """The distinct-numbers report: the newest row of every logged batch."""
+    return read_keyed(spark, f"{out}/report", STEP_SCHEMA, [*CHAIN, "batch_id"]).select(
+        "batch_id", *CHAIN, "batch_time", "n_distinct", (F.col("n_distinct") == 0).alias("is_empty")
+    )
 
 
 def start_distinct_numbers_merge(lines: DataFrame, batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:

@@ -99,7 +99,7 @@ def distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "distinct_numbers_job")
     r = Recorded(spark, root)
     job = jobs.start_distinct_numbers_job(
-        r.stream("feed_lines"), r.stream("micro_batches"), r.number_batches, r.job_runs, out, REPLAY
+        r.stream("feed_lines"), r.stream("micro_batches"), r.job_runs, out, REPLAY
     )
     job.await_all()
     return jobs.distinct_report(spark, out)

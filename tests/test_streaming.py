@@ -39,11 +39,9 @@ def _number_folder(tmp_path, idle_last: bool = False) -> RecordedFolder:
 
 
 def _start_numbers(spark, rec: RecordedFolder, out: str) -> jobs.Job:
-    t = Tables(spark, str(rec.root))
-    batches = chain_batches(t.job_runs, t.micro_batches, DISTINCT_NUMBERS)
     return jobs.start_distinct_numbers_job(
         stream_table(spark, str(rec.root), "feed_lines", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
-        batches, t.job_runs, out, REPLAY,
+        Tables(spark, str(rec.root)).job_runs, out, REPLAY,
     )
 
 
@@ -74,6 +72,40 @@ def test_distinct_numbers_job_reports_every_batch_and_resumes_after_restart(spar
     assert table == {r.batch_id: r.n_distinct for r in report}
 
 
+def test_distinct_numbers_job_counts_batches_that_arrive_while_it_runs(spark, tmp_path):
+    rec = _number_folder(tmp_path)
+    rec.deliver(feed_lines=[line(1, 0, 0, "1 2")], micro_batches=[batch(0, 1, 0)])
+    out = str(tmp_path / "out")
+    job = jobs.start_distinct_numbers_job(
+        stream_table(spark, str(rec.root), "feed_lines", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
+        Tables(spark, str(rec.root)).job_runs, out, {"processingTime": "1 second"},
+    )
+    try:
+        for query in job.queries:
+            query.processAllAvailable()
+        rec.deliver(feed_lines=[line(2, 1, 1, "3 4")], micro_batches=[batch(1, 1, 1)])
+        for query in job.queries:
+            query.processAllAvailable()
+    finally:
+        job.stop()
+    assert {(r.batch_id, r.n_distinct) for r in jobs.distinct_report(spark, out).collect()} == {(0, 2), (1, 4)}
+
+
+def test_distinct_numbers_job_corrects_reports_when_records_and_log_arrive_apart(spark, tmp_path):
+    rec = _number_folder(tmp_path)
+    # All batches are logged at once; then the records of the last come first. Batch 3 has no log entry.
+    rec.deliver(feed_lines=[line(3, 2, 2, "7 8")], micro_batches=[batch(b, 1, b) for b in range(3)])
+    rec.deliver(feed_lines=[line(4, 3, 3, "9")])
+    rec.deliver(feed_lines=[line(2, 1, 1, "7 5 x")])
+    out = str(tmp_path / "out")
+    _start_numbers(spark, rec, out).await_all()
+    assert {(r.batch_id, r.n_distinct, r.is_empty) for r in jobs.distinct_report(spark, out).collect()} == {(0, 0, True), (1, 2, False), (2, 3, False)}
+    assert {(r.number, r.first_batch_id) for r in jobs.new_numbers(spark, out).collect()} == {(5, 1), (7, 1), (8, 2)}
+    rec.deliver(micro_batches=[batch(3, 1, 3)])
+    _start_numbers(spark, rec, out).await_all()
+    assert {(r.batch_id, r.n_distinct) for r in jobs.distinct_report(spark, out).collect()} == {(0, 0), (1, 2), (2, 3), (3, 4)}
+
+
 def test_distinct_count_stream_survives_restart_and_redelivery(spark, tmp_path):
     rec = _number_folder(tmp_path)
     rec.deliver(feed_lines=[line(10 + b, b, b, v) for b, v in FEED], micro_batches=[batch(b, 1, b) for b, _ in FEED])
@@ -223,10 +255,7 @@ def test_reports_do_not_depend_on_how_deliveries_are_cut(spark, tmp_path, split)
         start += size
     t = Tables(spark, str(rec.root))
     out_n, out_w = str(tmp_path / "n"), str(tmp_path / "w")
-    jobs.start_distinct_numbers_job(
-        stream_table(spark, str(rec.root), "feed_lines", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
-        chain_batches(t.job_runs, t.micro_batches, DISTINCT_NUMBERS), t.job_runs, out_n, REPLAY,
-    ).await_all()
+    _start_numbers(spark, rec, out_n).await_all()
     _start_words(spark, rec, out_w).await_all()
     got_n = {r.batch_id: (r.n_distinct, r.is_empty) for r in jobs.distinct_report(spark, out_n).collect()}
     want_n = {r.batch_id: (r.n_distinct, r.is_empty) for r in q.distinct_history(spark, str(rec.root)).collect()}
