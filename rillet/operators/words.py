@@ -150,13 +150,10 @@ def batch_counts(word_rows: DataFrame, keys: list[str] = CHAIN) -> DataFrame:
 def running_counts(counts: DataFrame, keys: list[str] = CHAIN) -> DataFrame:
     """Each word's total over the chain's batches up to and including each batch where it occurs.
 
-    One window partition per (chain, word) holds one row per batch holding the word, so even the
-    most frequent word costs one row per batch after the per-batch aggregation.
+    Summed over blocks of time, so that a word found in every batch is not one task's work.
     """
-    upto = Window.partitionBy(*keys, "word").orderBy(*("batch_time", "batch_id")).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return counts.withColumn("n", F.sum("n").over(upto).cast("long"))
+    running = running_sum(counts, [*keys, "word"], ["n"])
+    return running.withColumn("n", F.col("running_n")).select(*counts.columns)
 
 
 def totals(word_rows: DataFrame, keys: list[str] = CHAIN) -> DataFrame:

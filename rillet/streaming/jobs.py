@@ -27,7 +27,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -409,17 +409,12 @@ def start_top_words_job(posts: DataFrame, batch_log: DataFrame, kw_batches: Data
         counts = wd.batch_counts(wd.post_words(df.where(~F.col("marker")).drop("marker"))).persist()
         touched = counts.select(*CHAIN, "word").distinct()
         before = latest_totals(spark, out, "totals", before=epoch).join(touched, [*CHAIN, "word"], "left_semi")
-        upto = Window.partitionBy(*CHAIN, "word").orderBy("batch_time", "batch_id").rowsBetween(
-            Window.unboundedPreceding, 0
+        running = wd.running_counts(counts).join(
+            before.select(*CHAIN, "word", F.col("n").alias("_before")), [*CHAIN, "word"], "left"
         )
-        running = counts.join(before.select(*CHAIN, "word", F.col("n").alias("_before")), [*CHAIN, "word"], "left")
-        running = running.select(
-            *CHAIN, "batch_id", "batch_time", "block", "word",
-            (F.coalesce("_before", F.lit(0)) + F.sum("n").over(upto)).cast("long").alias("n"),
-        ).persist()
-        last = Window.partitionBy(*CHAIN, "word").orderBy(F.desc("batch_time"), F.desc("batch_id"))
-        changed = running.withColumn("_r", F.row_number().over(last)).where("_r = 1").select(
-            *CHAIN, "word", "n", F.col("batch_id").alias("last_batch_id")
+        running = running.withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))).drop("_before").persist()
+        changed = running.groupBy(*CHAIN, "word").agg(F.max("n").alias("n"), F.max(batch_order()).alias("_last")).select(
+            *CHAIN, "word", "n", F.col("_last.batch_id").alias("last_batch_id")
         )
         write_epoch(changed, f"{out}/totals", epoch)
         compact(spark, f"{out}/totals", TOTAL_SCHEMA, [*CHAIN, "word"], epoch)
