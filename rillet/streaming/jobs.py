@@ -9,11 +9,12 @@ Inputs:
 - lines: the number feed (line_id, batch_id, received_at, value), a stream;
 - posts: delivered posts (status_id, batch_id, received_at, text, ...), a stream;
 - batch_log: completed batches (batch_id, run_id, batch_time), a stream; idle batches appear only
-  here. The distinct-numbers job takes records and log entries in any order; the other jobs need
-  a batch's records no later than its log entry;
+  here. Jobs that take it accept records and log entries in any order: records of a batch that is
+  not logged yet wait in a table;
 - batches / kw_batches: `chain_batches` / `keyword_batches`, static, mapping a batch to its
   run, chain and keyword filter. Their files are listed when the query starts, so the jobs that
-  take them suit recorded runs; for live triggers use `rillet.streaming.live`;
+  take them (those that keep their state in the state store) suit recorded runs; for live triggers
+  use `rillet.streaming.live`;
 - job_runs: static.
 
 State lives either in Spark's state store (deduplication and aggregations, kept in the
@@ -27,7 +28,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions.text import has_word, parse_long, tokens
 from rillet.operators import numbers as num
 from rillet.operators import words as wd
-from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, batch_order, block_of
+from rillet.plans.chains import DISTINCT_NUMBERS, batch_order, block_of, chain_batches, keyword_batches
 from rillet.plans.scan import running_sum, running_top_k
 from rillet.streaming.io import (
     compact,
@@ -66,7 +67,21 @@ STEP_SCHEMA = T.StructType(
 )
 TOTAL_SCHEMA = T.StructType(
     [T.StructField("checkpoint_dir", T.StringType()), T.StructField("word", T.StringType()),
-     T.StructField("n", T.LongType()), T.StructField("last_batch_id", T.LongType())]
+     T.StructField("n", T.LongType()), T.StructField("last_batch_id", T.LongType()),
+     T.StructField("last_batch_time", T.TimestampType())]
+)
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("checkpoint_dir", T.StringType()), T.StructField("batch_id", T.LongType()),
+     T.StructField("batch_time", T.TimestampType()), T.StructField("word", T.StringType()),
+     T.StructField("n", T.LongType()), T.StructField("block", T.LongType())]
+)
+LOG_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.LongType()),
+     T.StructField("batch_time", T.TimestampType())]
+)
+MATCHING_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+     T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType())]
 )
 TOP_SCHEMA = T.StructType(
     [T.StructField("checkpoint_dir", T.StringType()), T.StructField("rank", T.LongType()),
@@ -75,7 +90,8 @@ TOP_SCHEMA = T.StructType(
 WORD_REPORT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("checkpoint_dir", T.StringType()),
      T.StructField("is_empty", T.BooleanType()), T.StructField("rank", T.LongType()),
-     T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]
+     T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
+     T.StructField("batch_time", T.TimestampType())]
 )
 
 
@@ -142,6 +158,33 @@ def post_rows(posts: DataFrame, kw_batches: DataFrame) -> DataFrame:
     return wd.matching_posts(posts.select("status_id", "batch_id", "text"), kw_batches)
 
 
+def with_log(records: DataFrame, batch_log: DataFrame) -> DataFrame:
+    """One stream of records and log entries, told apart by `logged`, for `arrivals`."""
+    entries = batch_log.select(*LOG_SCHEMA.fieldNames(), F.lit(True).alias("logged"))
+    return records.withColumn("logged", F.lit(False)).unionByName(entries, allowMissingColumns=True)
+
+
+def arrivals(df: DataFrame, out: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """All batches logged up to this micro-batch, and the records that can be placed in one of them.
+
+    `df` is a micro-batch of `with_log`. Log entries are stored in `batches`; records whose batch is
+    not logged yet are stored in `waiting`, from where the next micro-batch takes them up.
+    """
+    spark = df.sparkSession
+    write_epoch(df.where("logged").select(*LOG_SCHEMA.fieldNames()), f"{out}/batches", epoch)
+    log = read_epochs(spark, f"{out}/batches", LOG_SCHEMA, epoch + 1).drop("epoch").distinct()
+    records = df.where("not logged").drop("logged", "run_id", "batch_time")
+    pending = records.unionByName(read_epoch(spark, f"{out}/waiting", epoch - 1, records.schema))
+    write_epoch(pending.join(log, "batch_id", "left_anti"), f"{out}/waiting", epoch)
+    return log, pending.join(log, "batch_id", "left_semi")
+
+
+def newest_per_batch(rows: DataFrame) -> DataFrame:
+    """Of rows written by several epochs, each batch's rows from the newest epoch that has it."""
+    newest = rows.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(newest, ["batch_id", "epoch"]).drop("epoch")
+
+
 def _with_seen(df: DataFrame) -> DataFrame:
     # The micro-batch's timestamp; the newest micro-batch of a key is the one with the largest.
     return df.withColumn("_seen", F.current_timestamp())
@@ -172,10 +215,21 @@ def start_posts(posts: DataFrame, out: str, trigger: dict) -> StreamingQuery:
                        checkpoint_path(out, "posts"), trigger)
 
 
-def start_matching_posts(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
-    """Append the posts each run's keyword filter keeps to `matching`."""
-    kept = post_rows(posts, kw_batches).select("run_id", "batch_id", "status_id", "text")
-    return stream_sink(kept, f"{out}/matching", checkpoint_path(out, "matching"), trigger)
+def start_matching_posts(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+    """Append the posts each run's keyword filter keeps to `matching`, once their batch is logged."""
+
+    def append(df: DataFrame, epoch: int) -> None:
+        log, ready = arrivals(df, out, epoch)
+        kept = post_rows(ready, keyword_batches(job_runs, log))
+        write_epoch(kept.select(*MATCHING_SCHEMA.fieldNames()), f"{out}/matching", epoch)
+
+    rows = with_log(posts.select("status_id", "batch_id", "text"), batch_log)
+    return _foreach(rows, out, "matching", trigger, "append", append)
+
+
+def kept_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts stored in `matching`."""
+    return read_epochs(spark, f"{out}/matching", MATCHING_SCHEMA).drop("epoch")
 
 
 # ---------------------------------------------------------------- distinct numbers
@@ -231,6 +285,26 @@ def new_numbers(spark: SparkSession, out: str) -> DataFrame:
     return read_keyed(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"]).select(*NUMBER_SCHEMA.fieldNames())
 
 
+def store_first(first: DataFrame, out: str, epoch: int) -> DataFrame:
+    """Merge first sightings (checkpoint_dir, number, _first) into the stored table `numbers`.
+
+    Returns the numbers that are new, and those now known from an earlier batch than the stored
+    one, which is `_stored`. Epoch e compares with epochs before e, so a retried micro-batch
+    replaces its own attempt and adds nothing twice.
+    """
+    spark, keys = first.sparkSession, [*CHAIN, "number"]
+    stored = read_keyed(spark, f"{out}/numbers", FIRST_SCHEMA, keys, epoch).select(
+        *keys, F.struct(F.col("first_batch_time").alias("batch_time"), F.col("first_batch_id").alias("batch_id")).alias("_stored")
+    )
+    new = first.join(stored, keys, "left").where("_stored is null or _first < _stored").persist()
+    write_epoch(
+        new.select(*keys, F.col("_first.batch_id").alias("first_batch_id"), F.col("_first.batch_time").alias("first_batch_time")),
+        f"{out}/numbers", epoch,
+    )
+    compact(spark, f"{out}/numbers", FIRST_SCHEMA, keys, epoch)
+    return new
+
+
 def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> Job:
     """The end-to-end distinct-numbers job.
 
@@ -258,15 +332,7 @@ def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs:
         write_epoch(pending.join(known, "batch_id", "left_anti"), f"{out}/waiting", epoch)
 
         first = pending.join(known, "batch_id").groupBy(*number_keys).agg(F.min(batch_order()).alias("_first"))
-        stored = read_keyed(spark, f"{out}/numbers", FIRST_SCHEMA, number_keys, epoch).select(
-            *number_keys, F.struct(F.col("first_batch_time").alias("batch_time"), F.col("first_batch_id").alias("batch_id")).alias("_stored")
-        )
-        new = first.join(stored, number_keys, "left").where("_stored is null or _first < _stored").persist()
-        write_epoch(
-            new.select(*number_keys, F.col("_first.batch_id").alias("first_batch_id"), F.col("_first.batch_time").alias("first_batch_time")),
-            f"{out}/numbers", epoch,
-        )
-        compact(spark, f"{out}/numbers", FIRST_SCHEMA, number_keys, epoch)
+        new = store_first(first, out, epoch)
 
         # A number that turns out to be older counts for its new first batch and no more for the other.
         moves = new.select(*CHAIN, "_first.*", F.lit(1).alias("n_new")).unionByName(
@@ -299,34 +365,33 @@ def distinct_report(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_distinct_numbers_merge(lines: DataFrame, batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_distinct_numbers_merge(lines: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Maintain the stored table `numbers` of each chain's distinct numbers, inserting only
-    numbers not stored yet. Epoch e compares with epochs before e, so a retried micro-batch
-    replaces its own attempt and adds nothing twice."""
-    spark = lines.sparkSession
+    numbers not stored yet."""
 
     def merge(df: DataFrame, epoch: int) -> None:
-        candidates = df.groupBy(*CHAIN, "number").agg(F.min(batch_order()).alias("_first"))
-        stored = read_keyed(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"], epoch).select(*CHAIN, "number")
-        new = candidates.join(stored, [*CHAIN, "number"], "left_anti").select(
-            *CHAIN, "number", F.col("_first.batch_id").alias("first_batch_id")
-        )
-        write_epoch(new, f"{out}/numbers", epoch)
-        compact(spark, f"{out}/numbers", NUMBER_SCHEMA, [*CHAIN, "number"], epoch)
+        log, ready = arrivals(df, out, epoch)
+        nums = number_rows(ready, chain_batches(job_runs, log, DISTINCT_NUMBERS))
+        store_first(nums.groupBy(*CHAIN, "number").agg(F.min(batch_order()).alias("_first")), out, epoch).unpersist()
 
-    return _foreach(number_rows(lines, batches), out, "merge", trigger, "append", merge)
+    return _foreach(with_log(lines.select("batch_id", "value"), batch_log), out, "merge", trigger, "append", merge)
 
 
 # ---------------------------------------------------------------- top words
 
 
+def _last_batch() -> list[Column]:
+    """The columns of a word's latest batch, from `_last`."""
+    return [F.col("_last.batch_id").alias("last_batch_id"), F.col("_last.batch_time").alias("last_batch_time")]
+
+
 def start_word_totals(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Keep per-chain word totals in the state store and append the totals that changed in
     each micro-batch to `changes/epoch=<id>`."""
     word_rows = wd.post_words(post_rows(posts, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text"))
     totals = word_rows.groupBy(*CHAIN, "word").agg(
         F.count("*").alias("n"), F.max(batch_order()).alias("_last")
-    ).select(*CHAIN, "word", "n", F.col("_last.batch_id").alias("last_batch_id"))
+    ).select(*CHAIN, "word", "n", *_last_batch())
 
     def append_changed(df: DataFrame, epoch: int) -> None:
         write_epoch(df, f"{out}/changes", epoch)
@@ -334,25 +399,29 @@ def start_word_totals(posts: DataFrame, kw_batches: DataFrame, out: str, trigger
     return _foreach(totals, out, "changes", trigger, "update", append_changed)
 
 
-def start_word_totals_merge(posts: DataFrame, kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_word_totals_merge(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     """Maintain the stored table `totals` of all-time word totals per chain, merging each
     micro-batch's counts into it by (chain, word): the new total is the stored one plus the
     micro-batch's count, with the latest batch holding the word. Epoch e reads the totals
     stored before e for the words it touches, so a retried micro-batch is applied once."""
     spark = posts.sparkSession
-    word_rows = wd.post_words(post_rows(posts, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text"))
 
     def merge(df: DataFrame, epoch: int) -> None:
-        counts = df.groupBy(*CHAIN, "word").agg(F.count("*").alias("n"), F.max(batch_order()).alias("_last"))
-        before = latest_totals(spark, out, "totals", before=epoch).select(*CHAIN, "word", F.col("n").alias("_before"))
+        log, ready = arrivals(df, out, epoch)
+        kept = post_rows(ready, keyword_batches(job_runs, log)).select(*CHAIN, "batch_id", "batch_time", "text")
+        counts = wd.post_words(kept).groupBy(*CHAIN, "word").agg(F.count("*").alias("n"), F.max(batch_order()).alias("_last"))
+        before = latest_totals(spark, out, "totals", before=epoch).select(
+            *CHAIN, "word", F.col("n").alias("_before"),
+            F.struct(F.col("last_batch_time").alias("batch_time"), F.col("last_batch_id").alias("batch_id")).alias("_stored"),
+        )
         merged = counts.join(before, [*CHAIN, "word"], "left").select(
-            *CHAIN, "word", (F.col("n") + F.coalesce("_before", F.lit(0))).cast("long").alias("n"),
-            F.col("_last.batch_id").alias("last_batch_id"),
+            *CHAIN, "word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n"), F.greatest("_last", "_stored").alias("_last")
         )
-        write_epoch(merged, f"{out}/totals", epoch)
+        write_epoch(merged.select(*CHAIN, "word", "n", *_last_batch()), f"{out}/totals", epoch)
         compact(spark, f"{out}/totals", TOTAL_SCHEMA, [*CHAIN, "word"], epoch)
 
-    return _foreach(word_rows, out, "totals", trigger, "append", merge)
+    rows = with_log(posts.select("status_id", "batch_id", "text"), batch_log)
+    return _foreach(rows, out, "totals", trigger, "append", merge)
 
 
 def latest_totals(spark: SparkSession, out: str, table: str = "changes", before: int | None = None) -> DataFrame:
@@ -383,59 +452,71 @@ def published_top(spark: SparkSession, out: str) -> DataFrame:
     return latest_epoch(spark, f"{out}/top", TOP_SCHEMA)
 
 
-def start_top_words_job(posts: DataFrame, batch_log: DataFrame, kw_batches: DataFrame, job_runs: DataFrame,
-                        out: str, trigger: dict, k: int = wd.TOP_K) -> Job:
+def start_top_words_job(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict,
+                        k: int = wd.TOP_K) -> Job:
     """The end-to-end top-words job.
 
-    After each micro-batch it writes, for every logged batch in it, the chain's top k so far to
-    `report` (batch_id, checkpoint_dir, is_empty, rank, word, n), merges the batch's word counts
-    into the stored totals `totals` (newest epoch per word wins) and republishes each chain's
-    current list to `top`. A micro-batch may hold several recorded batches; each gets its own
-    exact list, computed from the running totals inside the micro-batch and the totals stored by
-    earlier epochs for the words it touches.
+    After each micro-batch it writes the chain's top k after every batch logged in it to `report`,
+    and merges the new word counts into the stored totals `totals` (newest epoch per word wins).
+    Posts and log entries may arrive in any order: when posts of an earlier batch come late, the
+    lists from that batch on are written again.
+
+    The per-batch counts in `counts` tell what a word's total was before the first batch to write;
+    of that table only the time blocks from this batch on are read.
     """
     spark = posts.sparkSession
-    kept = post_rows(posts, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text", F.lit(False).alias("marker"))
-    marks = batch_marks(batch_log, job_runs, TOP_WORDS).select(
-        *CHAIN, "batch_id", "batch_time", F.lit(None).cast("string").alias("text"), F.lit(True).alias("marker")
-    )
-    rows = kept.unionByName(marks)
+    word_keys = [*CHAIN, "word"]
 
     def step(df: DataFrame, epoch: int) -> None:
         df = df.persist()
-        logged = df.where("marker").select(*CHAIN, "batch_id", "batch_time").distinct().withColumn(
-            "block", block_of(F.col("batch_time"))
-        )
-        counts = wd.batch_counts(wd.post_words(df.where(~F.col("marker")).drop("marker"))).persist()
-        touched = counts.select(*CHAIN, "word").distinct()
-        before = latest_totals(spark, out, "totals", before=epoch).join(touched, [*CHAIN, "word"], "left_semi")
-        running = wd.running_counts(counts).join(
-            before.select(*CHAIN, "word", F.col("n").alias("_before")), [*CHAIN, "word"], "left"
-        )
-        running = running.withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))).drop("_before").persist()
-        changed = running.groupBy(*CHAIN, "word").agg(F.max("n").alias("n"), F.max(batch_order()).alias("_last")).select(
-            *CHAIN, "word", "n", F.col("_last.batch_id").alias("last_batch_id")
-        )
-        write_epoch(changed, f"{out}/totals", epoch)
-        compact(spark, f"{out}/totals", TOTAL_SCHEMA, [*CHAIN, "word"], epoch)
-        prev_top = read_epoch(spark, f"{out}/top", epoch - 1, TOP_SCHEMA)
-        report = running_top_k(running, logged, CHAIN, k, initial=prev_top.select(*CHAIN, "word", "n")).persist()
-        write_epoch(report.select(*WORD_REPORT_SCHEMA.fieldNames()), f"{out}/report", epoch)
-        last_logged = logged.groupBy(*CHAIN).agg(F.max(batch_order()).alias("_last")).select(
-            *CHAIN, F.col("_last.batch_id").alias("batch_id")
-        )
-        now = report.join(last_logged, [*CHAIN, "batch_id"]).where(~F.col("is_empty")).select(*TOP_SCHEMA.fieldNames())
-        carried = prev_top.join(last_logged.select(*CHAIN), CHAIN, "left_anti")
-        write_epoch(now.unionByName(carried), f"{out}/top", epoch)
-        for d in (report, running, counts, df):
+        log, ready = arrivals(df, out, epoch)
+        kw_batches = keyword_batches(job_runs, log)
+        kept = post_rows(ready, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text")
+        write_epoch(wd.batch_counts(wd.post_words(kept)).select(*COUNTS_SCHEMA.fieldNames()), f"{out}/counts", epoch)
+        new = read_epoch(spark, f"{out}/counts", epoch, COUNTS_SCHEMA)
+
+        batches = kw_batches.select(*CHAIN, "batch_id", "batch_time", "block").persist()
+        logged = batches.join(df.where("logged").select("batch_id"), "batch_id", "left_semi")
+        order = [*CHAIN, "batch_time", "batch_id"]
+        since = new.select(order).union(logged.select(order)).groupBy(*CHAIN).agg(F.min(batch_order()).alias("_since")).persist()
+        first_block = since.agg(F.min(block_of(F.col("_since.batch_time")))).first()[0]
+        if first_block is None:
+            first_block = 0
+
+        def from_since(rows: DataFrame) -> DataFrame:
+            return rows.join(since, CHAIN).where(batch_order() >= F.col("_since")).drop("_since")
+
+        later = from_since(read_epochs(spark, f"{out}/counts", COUNTS_SCHEMA, epoch).drop("epoch").where(F.col("block") >= first_block))
+        counts = later.withColumn("old", F.col("n")).unionByName(new.withColumn("old", F.lit(0))).groupBy(
+            *CHAIN, "batch_id", "batch_time", "word", "block"
+        ).agg(F.sum("n").alias("n"), F.sum("old").alias("old")).persist()
+        again = counts.groupBy(*word_keys).agg(F.sum("old").alias("_again"))
+        stored = latest_totals(spark, out, "totals", before=epoch).select(*word_keys, F.col("n").alias("_stored"))
+        before = again.join(stored, word_keys, "left").select(*word_keys, (F.coalesce("_stored", F.lit(0)) - F.col("_again")).alias("_before"))
+        running = wd.running_counts(counts.drop("old")).join(before, word_keys).withColumn("n", F.col("n") + F.col("_before")).persist()
+        changed = running.groupBy(*word_keys).agg(F.max("n").alias("n"), F.max(batch_order()).alias("_last"))
+        write_epoch(changed.select(*word_keys, "n", *_last_batch()), f"{out}/totals", epoch)
+        compact(spark, f"{out}/totals", TOTAL_SCHEMA, word_keys, epoch)
+
+        earlier = _word_lists(spark, out, epoch).join(since, CHAIN).where(batch_order() < F.col("_since"))
+        last = earlier.groupBy(*CHAIN).agg(F.max(batch_order()).alias("_last")).select(*CHAIN, F.col("_last.batch_id").alias("batch_id"))
+        start = earlier.join(last, [*CHAIN, "batch_id"]).where("not is_empty").select(*word_keys, "n")
+        lists = running_top_k(running.drop("_before"), from_since(batches), CHAIN, k, initial=start)
+        write_epoch(lists.join(batches.select("batch_id", "batch_time"), "batch_id").select(*WORD_REPORT_SCHEMA.fieldNames()), f"{out}/report", epoch)
+        for d in (running, counts, since, batches, df):
             d.unpersist()
 
+    rows = with_log(posts.select("status_id", "batch_id", "text"), batch_log)
     return Job(spark, out, [_foreach(rows, out, "report", trigger, "append", step)])
 
 
+def _word_lists(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    return newest_per_batch(read_epochs(spark, f"{out}/report", WORD_REPORT_SCHEMA, before))
+
+
 def word_report(spark: SparkSession, out: str) -> DataFrame:
     """The top-words report: the list after every logged batch."""
-    return read_epochs(spark, f"{out}/report", WORD_REPORT_SCHEMA).select(*WORD_REPORT_SCHEMA.fieldNames())
+    return _word_lists(spark, out).select("batch_id", *CHAIN, "is_empty", "rank", "word", "n")
 
 
 # ---------------------------------------------------------------- batch status
@@ -445,66 +526,59 @@ STATUS_SCHEMA = T.StructType(
      T.StructField("job", T.StringType()), T.StructField("n_records", T.LongType()),
      T.StructField("is_empty", T.BooleanType())]
 )
-SINCE_SCHEMA = T.StructType(
-    [T.StructField("job", T.StringType()), T.StructField("checkpoint_dir", T.StringType()),
-     T.StructField("_since", T.StructType([T.StructField("batch_time", T.TimestampType()),
-                                           T.StructField("batch_id", T.LongType())]))]
+RECORDS_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("n_records", T.LongType()),
+     T.StructField("has_item", T.BooleanType())]
 )
 
 
-def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame, batches: DataFrame,
-                       kw_batches: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str,
+                       trigger: dict) -> StreamingQuery:
     """Publish one status row per logged batch of both jobs to `status`: batch_id, run_id, job,
     n_records (records delivered in it) and is_empty (its chain's state still empty after it).
 
-    Record counts per batch are kept in the state store until the batch is logged; each
-    chain's first batch that held a valid number or word is kept in `since`, so later epochs
-    know whether a chain's state is still empty. A retried epoch overwrites its own rows.
+    `records` holds what each micro-batch found per batch: the number of records, and whether one
+    has a valid number or a counted word. Rows that later records change are written again, and a
+    retried epoch overwrites its own. Each micro-batch reads one row per batch, never earlier records.
     """
     spark = lines.sparkSession
-    dims = ["batch_id", "run_id", "job", "checkpoint_dir", "batch_time"]
-    toks = F.transform(tokens(F.col("value")), parse_long)
-    number_batch_ids = batches.where(F.col("job") == DISTINCT_NUMBERS).select("batch_id")
-    from_lines = lines.select("batch_id", "value").join(number_batch_ids, "batch_id").select(
-        "batch_id", F.lit(1).alias("records"),
-        F.coalesce(F.size(F.filter(toks, lambda n: n.isNotNull())), F.lit(0)).alias("items"),
-        F.lit(0).alias("logged"),
-    )
-    from_posts = wd.chain_posts(posts.select("batch_id", "text"), kw_batches).select(
-        "batch_id", F.lit(1).alias("records"),
-        F.when(F.col("matches") & has_word(F.col("text")), 1).otherwise(0).alias("items"),
-        F.lit(0).alias("logged"),
-    )
-    logged = batch_log.select("batch_id", F.lit(0).alias("records"), F.lit(0).alias("items"), F.lit(1).alias("logged"))
-    # State is one small row per batch, keyed by batch id alone; run, job and chain are
-    # attached from the static batch table when the batch is published.
-    per_batch = from_lines.unionByName(from_posts).unionByName(logged).groupBy("batch_id").agg(
-        F.sum("records").alias("n_records"), F.sum("items").alias("n_items"), F.max("logged").alias("logged")
+    delivered = lines.select("batch_id", F.col("value").alias("text"), F.lit(False).alias("post")).unionByName(
+        posts.select("batch_id", "text", F.lit(True).alias("post"))
     )
-    dim = batches.select(*dims)
 
     def publish(df: DataFrame, epoch: int) -> None:
-        df = df.join(dim, "batch_id").persist()
-        prev = read_epoch(spark, f"{out}/since", epoch - 1, SINCE_SCHEMA)
-        here = df.where(F.col("n_items") > 0).groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
-        since = prev.unionByName(here).groupBy("job", *CHAIN).agg(F.min("_since").alias("_since")).persist()
-        write_epoch(since, f"{out}/since", epoch)
-        rows = df.where(F.col("logged") == 1).join(since, ["job", *CHAIN], "left").select(
-            "batch_id", "run_id", "job", F.col("n_records").cast("long"),
+        df = df.persist()
+        log, ready = arrivals(df, out, epoch)
+        batches = chain_batches(job_runs, log).persist()
+        numbers = F.filter(F.transform(tokens(F.col("text")), parse_long), lambda n: n.isNotNull())
+        from_lines = ready.where("not post").join(batches.where(F.col("job") == DISTINCT_NUMBERS), "batch_id", "left_semi")
+        from_posts = wd.chain_posts(ready.where("post").select("batch_id", "text"), keyword_batches(job_runs, log))
+        found = from_lines.select("batch_id", (F.size(numbers) > 0).alias("item")).unionByName(
+            from_posts.select("batch_id", (F.col("matches") & has_word(F.col("text"))).alias("item"))
+        )
+        per_batch = found.groupBy("batch_id").agg(F.count("*").alias("n_records"), F.coalesce(F.bool_or("item"), F.lit(False)).alias("has_item"))
+        write_epoch(per_batch, f"{out}/records", epoch)
+
+        so_far = read_epochs(spark, f"{out}/records", RECORDS_SCHEMA, epoch + 1).groupBy("batch_id").agg(
+            F.sum("n_records").alias("n_records"), F.bool_or("has_item").alias("has_item")
+        )
+        placed = batches.join(so_far, "batch_id", "left")
+        since = placed.where("has_item").groupBy("job", *CHAIN).agg(F.min(batch_order()).alias("_since"))
+        status = placed.join(since, ["job", *CHAIN], "left").select(
+            "batch_id", "run_id", "job", F.coalesce("n_records", F.lit(0)).alias("n_records"),
             F.coalesce(batch_order() < F.col("_since"), F.lit(True)).alias("is_empty"),
         )
-        write_epoch(rows, f"{out}/status", epoch)
-        since.unpersist()
-        df.unpersist()
+        same = newest_per_batch(read_epochs(spark, f"{out}/status", STATUS_SCHEMA, epoch)).select("batch_id", "n_records", "is_empty")
+        write_epoch(status.join(same, same.columns, "left_anti"), f"{out}/status", epoch)
+        for d in (batches, df):
+            d.unpersist()
 
-    return _foreach(per_batch, out, "status", trigger, "update", publish)
+    return _foreach(with_log(delivered, batch_log), out, "status", trigger, "append", publish)
 
 
 def batch_status(spark: SparkSession, out: str) -> DataFrame:
     """The newest status row of every logged batch."""
-    rows = read_epochs(spark, f"{out}/status", STATUS_SCHEMA)
-    newest = rows.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-    return rows.join(newest, ["batch_id", "epoch"]).select(*STATUS_SCHEMA.fieldNames())
+    return newest_per_batch(read_epochs(spark, f"{out}/status", STATUS_SCHEMA)).select(*STATUS_SCHEMA.fieldNames())
 
 
 __all__ = [
@@ -515,7 +589,10 @@ __all__ = [
     "start_rejected_tokens",
     "start_lines",
     "start_posts",
+    "with_log",
+    "arrivals",
     "start_matching_posts",
+    "kept_posts",
     "start_distinct_count",
     "published_counts",
     "start_new_numbers",

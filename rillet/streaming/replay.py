@@ -38,10 +38,6 @@ class Recorded:
     def number_batches(self) -> DataFrame:
         return chain_batches(self.job_runs, self.tables.micro_batches, DISTINCT_NUMBERS)
 
-    @property
-    def all_batches(self) -> DataFrame:
-        return chain_batches(self.job_runs, self.tables.micro_batches)
-
     @property
     def kw_batches(self) -> DataFrame:
         return keyword_batches(self.job_runs, self.tables.micro_batches)
@@ -72,8 +68,8 @@ def matching_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     """The posts each run's keyword filter keeps, appended as they arrive."""
     out = new_folder(spark, "matching_posts_stream")
     r = Recorded(spark, root)
-    jobs.start_matching_posts(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
-    return spark.read.parquet(f"{out}/matching").select("run_id", "batch_id", "status_id", "text")
+    jobs.start_matching_posts(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    return jobs.kept_posts(spark, out)
 
 
 def distinct_count_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +105,7 @@ def distinct_numbers_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored table of each chain's distinct numbers, inserted only when not yet present."""
     out = new_folder(spark, "distinct_numbers_merge")
     r = Recorded(spark, root)
-    jobs.start_distinct_numbers_merge(r.stream("feed_lines"), r.number_batches, out, REPLAY).awaitTermination()
+    jobs.start_distinct_numbers_merge(r.stream("feed_lines"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
     return jobs.new_numbers(spark, out)
 
 
@@ -133,9 +129,7 @@ def top_words_job(spark: SparkSession, root: str) -> DataFrame:
     """The top-words job's report: the chain's top five after every batch."""
     out = new_folder(spark, "top_words_job")
     r = Recorded(spark, root)
-    job = jobs.start_top_words_job(
-        r.stream("tweets"), r.stream("micro_batches"), r.kw_batches, r.job_runs, out, REPLAY
-    )
+    job = jobs.start_top_words_job(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY)
     job.await_all()
     return jobs.word_report(spark, out)
 
@@ -144,8 +138,8 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored word totals per chain, merged micro-batch by micro-batch from the posts stream."""
     out = new_folder(spark, "word_totals_merge")
     r = Recorded(spark, root)
-    jobs.start_word_totals_merge(r.stream("tweets"), r.kw_batches, out, REPLAY).awaitTermination()
-    return jobs.latest_totals(spark, out, "totals")
+    jobs.start_word_totals_merge(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    return jobs.latest_totals(spark, out, "totals").drop("last_batch_time")
 
 
 def batch_report(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +147,6 @@ def batch_report(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "batch_report")
     r = Recorded(spark, root)
     jobs.start_batch_status(
-        r.stream("feed_lines"), r.stream("tweets"), r.stream("micro_batches"), r.all_batches, r.kw_batches,
-        out, REPLAY,
+        r.stream("feed_lines"), r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY
     ).awaitTermination()
     return jobs.batch_status(spark, out)

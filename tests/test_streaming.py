@@ -150,7 +150,7 @@ def _start_words(spark, rec: RecordedFolder, out: str) -> jobs.Job:
     t = Tables(spark, str(rec.root))
     return jobs.start_top_words_job(
         stream_table(spark, str(rec.root), "tweets", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
-        keyword_batches(t.job_runs, t.micro_batches), t.job_runs, out, REPLAY,
+        t.job_runs, out, REPLAY,
     )
 
 
@@ -185,6 +185,65 @@ def test_top_words_job_is_empty_until_the_first_word(spark, tmp_path):
     assert rows == {(0, True, None), (1, True, None), (2, False, "hi")}
 
 
+def test_top_words_job_corrects_lists_when_posts_and_log_arrive_apart(spark, tmp_path):
+    rec = _word_folder(tmp_path)
+    # Posts made up for the test. All batches are logged at once, the last one's posts come first.
+    rec.deliver(tweets=[post(102, 2, 2, "a b b")], micro_batches=[batch(b, 1, b) for b in range(3)])
+    rec.deliver(tweets=[post(103, 3, 3, "d d d d")])
+    rec.deliver(tweets=[post(101, 1, 1, "a a c")])
+    out = str(tmp_path / "out")
+    _start_words(spark, rec, out).await_all()
+    lists = {0: [None], 1: ["a2", "c1"], 2: ["a3", "b2", "c1"]}
+
+    def published():
+        got = {}
+        for r in jobs.word_report(spark, out).orderBy("batch_id", "rank").collect():
+            got.setdefault(r.batch_id, []).append(None if r.is_empty else f"{r.word}{r.n}")
+        return got
+
+    assert published() == lists
+    rec.deliver(micro_batches=[batch(3, 1, 3)])
+    _start_words(spark, rec, out).await_all()
+    assert published() == lists | {3: ["d4", "a3", "b2", "c1"]}
+    assert {(r.word, r.n, r.last_batch_id) for r in jobs.latest_totals(spark, out, "totals").collect()} == {("a", 3, 2), ("b", 2, 2), ("c", 1, 1), ("d", 4, 3)}
+
+
+def test_jobs_take_batches_that_arrive_while_they_run(spark, tmp_path):
+    rec = RecordedFolder(tmp_path / "recorded")
+    rec.write_runs([run(1, DISTINCT_NUMBERS, ["h", "1", "1000", "0"], "cp/a", 0), run(2, "top_words", ["1000", "0"], "cp/w", 0)])
+    rec.deliver(feed_lines=[line(1, 0, 0, "x")], tweets=[post(1, 10, 0, " ")], micro_batches=[batch(0, 1, 0), batch(10, 2, 0)])
+    root, job_runs = str(rec.root), Tables(spark, str(rec.root)).job_runs
+    lines, posts, log = (stream_table(spark, root, name) for name in ("feed_lines", "tweets", "micro_batches"))
+    out, often = {n: str(tmp_path / n) for n in ("words", "status", "matching", "totals", "numbers")}, {"processingTime": "1 second"}
+    queries = [
+        *jobs.start_top_words_job(posts, log, job_runs, out["words"], often).queries,
+        jobs.start_batch_status(lines, posts, log, job_runs, out["status"], often),
+        jobs.start_matching_posts(posts, log, job_runs, out["matching"], often),
+        jobs.start_word_totals_merge(posts, log, job_runs, out["totals"], often),
+        jobs.start_distinct_numbers_merge(lines, log, job_runs, out["numbers"], often),
+    ]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        # The log entries come first, then the records; the third batch of each run stays idle.
+        rec.deliver(micro_batches=[batch(b, 1 + b // 10, b % 10) for b in (1, 2, 11, 12)])
+        for query in queries:
+            query.processAllAvailable()
+        rec.deliver(feed_lines=[line(2, 1, 1, "7 7")], tweets=[post(2, 11, 1, "hi hi")])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    words = {(r.batch_id, r.is_empty, r.word, r.n) for r in jobs.word_report(spark, out["words"]).collect()}
+    assert words == {(10, True, None, None), (11, False, "hi", 2), (12, False, "hi", 2)}
+    status = {(r.batch_id, r.n_records, r.is_empty) for r in jobs.batch_status(spark, out["status"]).collect()}
+    assert status == {(0, 1, True), (1, 1, False), (2, 0, False), (10, 1, True), (11, 1, False), (12, 0, False)}
+    assert {r.status_id for r in jobs.kept_posts(spark, out["matching"]).collect()} == {1, 2}
+    assert [(r.word, r.n) for r in jobs.latest_totals(spark, out["totals"], "totals").collect()] == [("hi", 2)]
+    assert [(r.number, r.first_batch_id) for r in jobs.new_numbers(spark, out["numbers"]).collect()] == [(7, 1)]
+
+
 @pytest.mark.parametrize("start", ["new_numbers", "merge"])
 def test_new_numbers_are_appended_once_with_their_first_batch(spark, tmp_path, start):
     rec = _number_folder(tmp_path)
@@ -197,7 +256,8 @@ def test_new_numbers_are_appended_once_with_their_first_batch(spark, tmp_path, s
     if start == "new_numbers":
         jobs.start_new_numbers(lines, batches, out, REPLAY).awaitTermination()
     else:
-        jobs.start_distinct_numbers_merge(lines, batches, out, REPLAY).awaitTermination()
+        log = stream_table(spark, str(rec.root), "micro_batches", 1)
+        jobs.start_distinct_numbers_merge(lines, log, t.job_runs, out, REPLAY).awaitTermination()
     got = sorted(tuple(r) for r in jobs.new_numbers(spark, out).collect())
     assert got == sorted([("cp/a", 0, 1), ("cp/a", 1, 1), ("cp/a", 2, 2), ("cp/a", 3, 2), ("cp/a", -4, 4)])
 
@@ -227,8 +287,8 @@ def test_stored_tables_read_back_through_compacted_snapshots(spark, tmp_path, mo
         n_rec.deliver(feed_lines=[line(10 + b, b, b, v)], micro_batches=[batch(b, 1, b)])
     t = Tables(spark, str(n_rec.root))
     jobs.start_distinct_numbers_merge(
-        stream_table(spark, str(n_rec.root), "feed_lines", 1),
-        chain_batches(t.job_runs, t.micro_batches, DISTINCT_NUMBERS), merged, REPLAY,
+        stream_table(spark, str(n_rec.root), "feed_lines", 1), stream_table(spark, str(n_rec.root), "micro_batches", 1),
+        t.job_runs, merged, REPLAY,
     ).awaitTermination()
     got = sorted((r.number, r.first_batch_id) for r in jobs.new_numbers(spark, merged).collect())
     assert got == sorted([(0, 1), (1, 1), (2, 2), (3, 2), (-4, 4)])
@@ -296,8 +356,8 @@ def test_word_totals_merge_upserts_each_micro_batch(spark, tmp_path):
                     micro_batches=[batch(bb, 1, bb) for bb in sorted({bb for bb, _ in group})])
     out = str(tmp_path / "out")
     t = Tables(spark, str(rec.root))
-    jobs.start_word_totals_merge(stream_table(spark, str(rec.root), "tweets", 1),
-                                 keyword_batches(t.job_runs, t.micro_batches), out, REPLAY).awaitTermination()
+    jobs.start_word_totals_merge(stream_table(spark, str(rec.root), "tweets", 1), stream_table(spark, str(rec.root), "micro_batches", 1),
+                                 t.job_runs, out, REPLAY).awaitTermination()
     got = {(r.word, r.n, r.last_batch_id) for r in jobs.latest_totals(spark, out, "totals").collect()}
     assert got == {("a", 2, 1), ("b", 4, 3), ("c", 3, 3), ("d", 1, 3)}
     table = {(r.word, r.n, r.last_batch_id) for r in q.word_totals(spark, str(rec.root)).collect()}
