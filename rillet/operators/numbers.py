@@ -245,6 +245,25 @@ def sorted_positions(first: DataFrame, partitions: int | None = None) -> DataFra
     )
 
 
+def number_ranges(positions: DataFrame) -> DataFrame:
+    """Maximal ranges of consecutive integers per chain, from `sorted_positions`.
+
+    Within a range, number minus position is constant, so ranges are found by grouping and each
+    finds the next one by its position; no task walks through a chain. Columns: checkpoint_dir,
+    first_number, last_number, n_missing (integers up to the next range; null for the last one).
+    """
+    wide = F.col("number").cast("decimal(20,0)")
+    ranges = positions.groupBy(*CHAIN, (wide - F.col("position")).alias("_distance")).agg(
+        F.min("number").alias("first_number"), F.max("number").alias("last_number"),
+        F.min("position").alias("_from"), F.max("position").alias("_to"),
+    )
+    following = ranges.select(*CHAIN, (F.col("_from") - 1).alias("_to"), F.col("first_number").cast("decimal(20,0)").alias("_next"))
+    missing = F.col("_next") - F.col("last_number").cast("decimal(20,0)") - 1
+    return ranges.join(following, [*CHAIN, "_to"], "left").select(
+        *CHAIN, "first_number", "last_number", missing.cast("decimal(20,0)").alias("n_missing")
+    )
+
+
 # ---------------------------------------------------------------- monitoring
 
 
@@ -297,6 +316,7 @@ __all__ = [
     "new_and_seen",
     "state_at_stop",
     "sorted_positions",
+    "number_ranges",
     "token_outcomes",
     "rejected_totals",
 ]

@@ -53,7 +53,7 @@ kw AS (
 ),
 wb AS (SELECT cb.*, kw.kws FROM cb JOIN kw USING (run_id)),
 posts AS (
-  SELECT wb.checkpoint_dir, wb.run_id, wb.batch_id, wb.batch_time, t.status_id, t.user_id, t.received_at, t.text
+  SELECT wb.checkpoint_dir, wb.run_id, wb.batch_id, wb.batch_time, t.status_id, t.user_id, t.received_at, t.text, t.hashtags
   FROM tweets t JOIN wb USING (batch_id)
   WHERE len(wb.kws) = 0
      OR (t.text IS NOT NULL AND len(list_filter(wb.kws, lambda k: regexp_matches(lower(t.text),
@@ -121,6 +121,17 @@ SELECT c.checkpoint_dir, count(rd.number)::BIGINT AS n_distinct, min(rd.number)
 FROM (SELECT DISTINCT checkpoint_dir FROM nb) c LEFT JOIN rd USING (checkpoint_dir)
 GROUP BY c.checkpoint_dir"""
 
+NUMBER_RANGES_SQL = "WITH" + _NUMBERS + r""",
+placed AS (
+  SELECT checkpoint_dir, number, number::HUGEINT - row_number() OVER (PARTITION BY checkpoint_dir ORDER BY number) AS distance
+  FROM rd
+),
+ranges AS (
+  SELECT checkpoint_dir, min(number) AS first_number, max(number) AS last_number FROM placed GROUP BY checkpoint_dir, distance
+)
+SELECT *, (lead(first_number) OVER (PARTITION BY checkpoint_dir ORDER BY first_number)::HUGEINT - last_number - 1)::DECIMAL(20, 0) AS n_missing
+FROM ranges"""
+
 DISTINCT_NUMBERS_JOB_SQL = "WITH" + _NUMBERS + r""",
 seen AS (
   SELECT b.batch_id, count(DISTINCT n.number)::BIGINT AS n_distinct
@@ -341,6 +352,43 @@ SELECT checkpoint_dir, rank, user_id, screen_name, n::BIGINT AS n_posts, n / tot
 LEFT JOIN accounts a USING (user_id)
 WHERE rank <= 5"""
 
+DISTINCTIVE_WORDS_SQL = "WITH" + _WORDS + r""",
+delivered AS (
+  SELECT wb.checkpoint_dir, t.text, 0 AS kept FROM tweets t JOIN wb USING (batch_id)
+  UNION ALL SELECT checkpoint_dir, text, 1 FROM posts
+),
+sizes AS (
+  SELECT checkpoint_dir, sum(kept)::DOUBLE AS ka, (count(*) - 2 * sum(kept))::DOUBLE AS kb FROM delivered GROUP BY ALL
+),
+held AS (
+  SELECT checkpoint_dir, kept, unnest(list_distinct(regexp_split_to_array(text, '[\n ]+'))) AS word
+  FROM delivered WHERE text IS NOT NULL
+),
+counts AS (
+  SELECT checkpoint_dir, word, sum(kept)::BIGINT AS n_matching, (count(*) - 2 * sum(kept))::BIGINT AS n_other
+  FROM held
+  WHERE regexp_matches(word, '[^\t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+  GROUP BY ALL
+)
+SELECT checkpoint_dir, word, n_matching, n_other,
+       (ka + kb) * (n_matching * kb - n_other * ka) * (n_matching * kb - n_other * ka)
+         / (ka * kb * (n_matching + n_other) * (ka + kb - n_matching - n_other)) AS score
+FROM counts JOIN sizes USING (checkpoint_dir)
+WHERE ka > 0 AND kb > 0 AND n_matching * kb > n_other * ka"""
+
+TRENDING_HASHTAGS_SQL = "WITH" + _WORDS + r""",
+tags AS (
+  SELECT checkpoint_dir, status_id, received_at, lower(unnest(hashtags)) AS tag FROM posts
+),
+counts AS (
+  SELECT checkpoint_dir, tag, count(DISTINCT status_id) AS n,
+         to_timestamp((epoch_us(received_at) // 10000000 + step) * 10) AS window_end
+  FROM tags, range(1, 7) s(step)
+  WHERE tag <> '' GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY checkpoint_dir, window_end ORDER BY n DESC, tag) AS rank
+FROM counts QUALIFY rank <= 5"""
+
 POST_STREAM_SQL = "SELECT status_id, batch_id, text FROM tweets"
 
 MATCHING_POSTS_STREAM_SQL = "WITH" + _WORDS + " SELECT run_id, batch_id, status_id, text FROM posts"

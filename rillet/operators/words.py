@@ -246,6 +246,24 @@ def vocabulary_history(counts: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def distinctive_words(posts: DataFrame) -> DataFrame:
+    """Words more common in a chain's matching posts than in those its keywords passed over.
+
+    `posts` is `chain_posts`. A post counts once for a word however often it holds it. Columns:
+    checkpoint_dir, word, n_matching, n_other and the chi-square statistic `score`. Chains in which
+    every post or none matches have no rows.
+    """
+    sizes = posts.groupBy(*CHAIN).agg(F.count_if("matches").alias("_a"), F.count_if(~F.col("matches")).alias("_b")).where("_a > 0 and _b > 0")
+    held = posts.select(*CHAIN, "matches", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counts = held.groupBy(*CHAIN, "word").agg(F.count_if("matches").alias("n_matching"), F.count_if(~F.col("matches")).alias("n_other"))
+    a, b, all_a, all_b = (F.col(c).cast("decimal(19,0)") for c in ("n_matching", "n_other", "_a", "_b"))
+    excess = (a * all_b - b * all_a).cast("double")
+    n, with_word = F.col("_a") + F.col("_b"), F.col("n_matching") + F.col("n_other")
+    parts = [c.cast("double") for c in (F.col("_a"), F.col("_b"), with_word, n - with_word)]
+    score = n.cast("double") * excess * excess / (parts[0] * parts[1] * parts[2] * parts[3])
+    return counts.join(sizes, CHAIN).where(a * all_b > b * all_a).select(*CHAIN, "word", "n_matching", "n_other", score.alias("score"))
+
+
 def top_authors(posts: DataFrame, accounts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k accounts that delivered the most matching posts per chain, with their handle.
 
@@ -317,6 +335,7 @@ __all__ = [
     "first_seen",
     "vocabulary_history",
     "exactly_once_posts",
+    "distinctive_words",
     "top_authors",
     "delivery_lag",
 ]

@@ -173,6 +173,11 @@ def sorted_distinct(spark: SparkSession, root: str) -> DataFrame:
     return num.sorted_positions(Inputs(spark, root).first)
 
 
+def number_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's distinct numbers as ranges of consecutive integers, with the gap after each."""
+    return num.number_ranges(num.sorted_positions(Inputs(spark, root).first))
+
+
 def distinct_state_at_stop(spark: SparkSession, root: str) -> DataFrame:
     """The distinct count each run leaves in its checkpoint at its last batch."""
     i = Inputs(spark, root)
@@ -260,6 +265,12 @@ def top_words_all_posts(spark: SparkSession, root: str) -> DataFrame:
     return wd.top_k_overall(wd.post_words(posts), wd.TOP_K)
 
 
+def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set a chain's matching posts apart from the others: candidates for new keywords."""
+    i = Inputs(spark, root)
+    return wd.distinctive_words(wd.chain_posts(i.tweets("batch_id", "text"), i.word_batches))
+
+
 def top_words_history(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of every top-words chain: the five most frequent words so far (the job's report)."""
     i = Inputs(spark, root)

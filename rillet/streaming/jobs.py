@@ -153,9 +153,9 @@ def batch_marks(batch_log: DataFrame, job_runs: DataFrame, job: str) -> DataFram
     return batch_log.join(runs, "run_id").select("checkpoint_dir", "batch_id", "batch_time")
 
 
-def post_rows(posts: DataFrame, kw_batches: DataFrame) -> DataFrame:
-    """Posts kept by their run's keyword filter, with chain and batch columns."""
-    return wd.matching_posts(posts.select("status_id", "batch_id", "text"), kw_batches)
+def post_rows(posts: DataFrame, kw_batches: DataFrame, *more: str) -> DataFrame:
+    """Posts kept by their run's keyword filter, with chain and batch columns and those in `more`."""
+    return wd.matching_posts(posts.select("status_id", "batch_id", "text", *more), kw_batches)
 
 
 def with_log(records: DataFrame, batch_log: DataFrame) -> DataFrame:
@@ -519,6 +519,66 @@ def word_report(spark: SparkSession, out: str) -> DataFrame:
     return _word_lists(spark, out).select("batch_id", *CHAIN, "is_empty", "rank", "word", "n")
 
 
+# ---------------------------------------------------------------- trending hashtags
+
+SLOT_SECONDS = 10
+WINDOW_SLOTS = 6
+TAG_SCHEMA = T.StructType(
+    [T.StructField("checkpoint_dir", T.StringType()), T.StructField("slot", T.LongType()),
+     T.StructField("tag", T.StringType()), T.StructField("status_id", T.LongType())]
+)
+TREND_SCHEMA = T.StructType(
+    [T.StructField("checkpoint_dir", T.StringType()), T.StructField("end_slot", T.LongType()),
+     T.StructField("rank", T.LongType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]
+)
+
+
+def start_trending_hashtags(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict,
+                            k: int = wd.TOP_K) -> StreamingQuery:
+    """Publish each chain's k most used hashtags of the last minute, every ten seconds, to `trending`.
+
+    Time is cut into slots of ten seconds, and a window covers six of them. The tags of each slot are
+    stored in `tags`; a micro-batch counts again only the windows that its posts lie in, so late
+    posts correct the lists they belong to.
+    """
+    spark = posts.sparkSession
+    window_keys = [*CHAIN, "end_slot"]
+
+    def in_windows(tags: DataFrame) -> DataFrame:
+        ends = F.sequence(F.col("slot") + 1, F.col("slot") + WINDOW_SLOTS)
+        return tags.withColumn("end_slot", F.explode(ends))
+
+    def publish(df: DataFrame, epoch: int) -> None:
+        df = df.persist()
+        log, ready = arrivals(df, out, epoch)
+        slot = F.floor(F.unix_micros("received_at") / (SLOT_SECONDS * 1_000_000)).alias("slot")
+        tags = post_rows(ready, keyword_batches(job_runs, log), "received_at", "hashtags").select(
+            *CHAIN, slot, F.explode(F.transform("hashtags", F.lower)).alias("tag"), "status_id"
+        )
+        write_epoch(tags.where("tag <> ''").distinct(), f"{out}/tags", epoch)
+        new = read_epoch(spark, f"{out}/tags", epoch, TAG_SCHEMA)
+        first, last = new.agg(F.min("slot"), F.max("slot")).first()
+        near = read_epochs(spark, f"{out}/tags", TAG_SCHEMA, epoch + 1).where(
+            F.col("slot").between(F.lit(first) - WINDOW_SLOTS, F.lit(last) + WINDOW_SLOTS)
+        )
+        changed = in_windows(new.select(*CHAIN, "slot").distinct()).select(*window_keys).distinct()
+        counts = in_windows(near).join(changed, window_keys, "left_semi").groupBy(*window_keys, F.col("tag").alias("word")).agg(
+            F.countDistinct("status_id").alias("n")
+        )
+        write_epoch(wd.top_k(counts, window_keys, k), f"{out}/trending", epoch)
+        df.unpersist()
+
+    rows = with_log(posts.select("status_id", "batch_id", "text", "received_at", "hashtags"), batch_log)
+    return _foreach(rows, out, "trending", trigger, "append", publish)
+
+
+def trending_hashtags(spark: SparkSession, out: str) -> DataFrame:
+    """The newest list of every window: checkpoint_dir, window_end, rank, tag, n."""
+    lists = read_keyed(spark, f"{out}/trending", TREND_SCHEMA, [*CHAIN, "end_slot", "rank"])
+    end = F.timestamp_seconds(F.col("end_slot") * SLOT_SECONDS)
+    return lists.select(*CHAIN, end.alias("window_end"), "rank", F.col("word").alias("tag"), "n")
+
+
 # ---------------------------------------------------------------- batch status
 
 STATUS_SCHEMA = T.StructType(
@@ -607,6 +667,8 @@ __all__ = [
     "published_top",
     "start_top_words_job",
     "word_report",
+    "start_trending_hashtags",
+    "trending_hashtags",
     "start_batch_status",
     "batch_status",
 ]

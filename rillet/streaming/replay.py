@@ -134,6 +134,14 @@ def top_words_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.word_report(spark, out)
 
 
+def trending_hashtags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's five most used hashtags of the last minute, every ten seconds."""
+    out = new_folder(spark, "trending_hashtags_job")
+    r = Recorded(spark, root)
+    jobs.start_trending_hashtags(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    return jobs.trending_hashtags(spark, out)
+
+
 def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored word totals per chain, merged micro-batch by micro-batch from the posts stream."""
     out = new_folder(spark, "word_totals_merge")

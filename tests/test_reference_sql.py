@@ -68,6 +68,9 @@ CASES = {
     "checkpoint_chains": (q.checkpoint_chains, sql.CHECKPOINT_CHAINS_SQL),
     "run_summary": (q.run_summary, sql.RUN_SUMMARY_SQL),
     "empty_state": (q.empty_state, sql.EMPTY_STATE_SQL),
+    "number_ranges": (q.number_ranges, sql.NUMBER_RANGES_SQL),
+    "distinctive_words": (q.distinctive_words, sql.DISTINCTIVE_WORDS_SQL),
+    "trending_hashtags_job": (replay.trending_hashtags_job, sql.TRENDING_HASHTAGS_SQL),
     "top_authors": (q.top_authors, sql.TOP_AUTHORS_SQL),
 }
 
