@@ -389,6 +389,19 @@ counts AS (
 SELECT *, row_number() OVER (PARTITION BY checkpoint_dir, window_end ORDER BY n DESC, tag) AS rank
 FROM counts QUALIFY rank <= 5"""
 
+# Lists every pair of posts of a thread, so it suits small tables only.
+CONVERSATION_THREADS_SQL = r"""
+WITH RECURSIVE named AS (
+  SELECT status_id AS a, unnest([reply_to_status_id, retweet_of_status_id]) AS b FROM tweets
+),
+links AS (SELECT a, b FROM named WHERE b IS NOT NULL UNION SELECT b, a FROM named WHERE b IS NOT NULL),
+reached AS (
+  SELECT DISTINCT status_id, status_id AS other FROM tweets
+  UNION SELECT r.status_id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+threads AS (SELECT status_id, min(other) AS thread_id FROM reached GROUP BY status_id)
+SELECT status_id, thread_id, count(*) OVER (PARTITION BY thread_id) AS n_posts FROM threads"""
+
 POST_STREAM_SQL = "SELECT status_id, batch_id, text FROM tweets"
 
 MATCHING_POSTS_STREAM_SQL = "WITH" + _WORDS + " SELECT run_id, batch_id, status_id, text FROM posts"

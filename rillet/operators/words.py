@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rillet.functions.keywords import SIMPLE_KEYWORD, effective_keywords, keyword_match, occurs
 from rillet.functions.text import is_word, tokens, word_runs_lower, words
 from rillet.plans.chains import batch_order, block_of, runs
+from rillet.plans.components import connected_components
 from rillet.plans.scan import running_sum, running_top_k
 
 CHAIN = ["checkpoint_dir"]
@@ -264,6 +265,21 @@ def distinctive_words(posts: DataFrame) -> DataFrame:
     return counts.join(sizes, CHAIN).where(a * all_b > b * all_a).select(*CHAIN, "word", "n_matching", "n_other", score.alias("score"))
 
 
+def conversation_threads(tweets: DataFrame) -> DataFrame:
+    """The conversation of every post: status_id, thread_id, n_posts.
+
+    Replies and reposts link posts in both directions, over any number of steps. A thread is named
+    by its smallest status_id, that of a post absent from `tweets` included; `n_posts` counts only
+    posts that are there. Repeated deliveries add nothing.
+    """
+    named = F.explode(F.array("reply_to_status_id", "retweet_of_status_id"))
+    threads = connected_components(tweets.select(F.col("status_id").alias("a"), named.alias("b")).where("b is not null"))
+    placed = tweets.select("status_id").distinct().join(threads, F.col("status_id") == F.col("node"), "left").select(
+        "status_id", F.coalesce("component", "status_id").alias("thread_id")
+    )
+    return placed.join(placed.groupBy("thread_id").agg(F.count("*").alias("n_posts")), "thread_id").select("status_id", "thread_id", "n_posts")
+
+
 def top_authors(posts: DataFrame, accounts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k accounts that delivered the most matching posts per chain, with their handle.
 
@@ -336,6 +352,7 @@ __all__ = [
     "vocabulary_history",
     "exactly_once_posts",
     "distinctive_words",
+    "conversation_threads",
     "top_authors",
     "delivery_lag",
 ]

@@ -271,6 +271,11 @@ def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
     return wd.distinctive_words(wd.chain_posts(i.tweets("batch_id", "text"), i.word_batches))
 
 
+def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
+    """The conversation every post belongs to, following replies and reposts to any depth."""
+    return wd.conversation_threads(Inputs(spark, root).tweets("status_id", "reply_to_status_id", "retweet_of_status_id"))
+
+
 def top_words_history(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of every top-words chain: the five most frequent words so far (the job's report)."""
     i = Inputs(spark, root)

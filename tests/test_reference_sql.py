@@ -71,6 +71,7 @@ CASES = {
     "number_ranges": (q.number_ranges, sql.NUMBER_RANGES_SQL),
     "distinctive_words": (q.distinctive_words, sql.DISTINCTIVE_WORDS_SQL),
     "trending_hashtags_job": (replay.trending_hashtags_job, sql.TRENDING_HASHTAGS_SQL),
+    "conversation_threads": (q.conversation_threads, sql.CONVERSATION_THREADS_SQL),
     "top_authors": (q.top_authors, sql.TOP_AUTHORS_SQL),
 }
 
