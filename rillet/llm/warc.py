@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import new_folder, stored
+from rillet.plans.stored import new_folder, stored
 from .words import whole_texts
 
 MAGIC = b"\x1f\x8b\x08"
