@@ -7,18 +7,13 @@ operators keep a fixed-size summary per chain instead, built per task and merged
   lgConfigK 14, relative standard error about 0.8 percent), unioned across batches;
 - word counts: a count-min sketch of DEPTH x WIDTH cells per chain, built with plain
   aggregations, which never underestimates;
-- top words: Misra-Gries summaries of CAPACITY counters per chain and task, merged per chain;
-  a word's upper estimate is its counter plus the total amount the merges subtracted.
+- top words: Spark's frequent-items sketch (`approx_top_k`) of TOP_K_TRACKED words per chain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.plans.chains import chains_with_batches
 
@@ -32,8 +27,8 @@ HLL_LG_K = 14
 CMS_DEPTH = 8
 CMS_WIDTH = 1 << 15
 
-# Misra-Gries counters per chain: the total subtracted stays below N / (CAPACITY + 1).
-MG_CAPACITY = 2000
+# Words tracked per chain for the top list: estimates exceed true counts by 3.5 / 2^14 of all words at most.
+TOP_K_TRACKED = 10000
 
 
 def _estimate(sketch: F.Column) -> F.Column:
@@ -105,71 +100,15 @@ def word_count_estimates(word_rows: DataFrame) -> DataFrame:
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("checkpoint_dir", T.StringType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("err", T.LongType()),
-    ]
-)
-
-
-def _prune(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
-    """Misra-Gries step: subtract the (capacity+1)-th largest counter from all, keep positives."""
-    if len(counts) <= capacity:
-        return counts, 0
-    cut = int(counts.nlargest(capacity + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _partition_summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One Misra-Gries summary per chain over the rows of one partition."""
-        summaries: dict[str, pd.Series] = {}
-        errors: dict[str, int] = {}
-        for pdf in batches:
-            for chain, grp in pdf.groupby("checkpoint_dir", sort=False):
-                vc = grp["word"].value_counts()
-                merged = summaries.get(chain, pd.Series(dtype="int64")).add(vc, fill_value=0).astype("int64")
-                merged, cut = _prune(merged, capacity)
-                summaries[chain] = merged
-                errors[chain] = errors.get(chain, 0) + cut
-        for chain, s in summaries.items():
-            yield pd.DataFrame({"checkpoint_dir": chain, "word": s.index, "cnt": s.values, "err": errors[chain]})
-            if s.empty:
-                yield pd.DataFrame({"checkpoint_dir": [chain], "word": [None], "cnt": [0], "err": [errors[chain]]})
-
-    return summarise
-
-
-def _merge_summaries(k: int, capacity: int):
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        chain = pdf["checkpoint_dir"].iloc[0]
-        err = int(pdf.groupby("_part")["err"].first().sum())
-        words = pdf[pdf["word"].notna()]
-        counts = words.groupby("word")["cnt"].sum().astype("int64")
-        counts, cut = _prune(counts, capacity)
-        err += cut
-        est = (counts + err).rename("n_estimate").reset_index()
-        est = est.sort_values(["n_estimate", "word"], ascending=[False, True]).head(k)
-        return pd.DataFrame(
-            {"checkpoint_dir": chain, "rank": range(1, len(est) + 1), "word": est["word"].values,
-             "n_estimate": est["n_estimate"].values}
-        )
-
-    return merge
-
-
-def heavy_hitters(word_rows: DataFrame, k: int, capacity: int = MG_CAPACITY) -> DataFrame:
-    """Approximate top k words per chain from merged Misra-Gries summaries of `capacity`
-    counters; estimates never fall below the true count nor exceed it by N / (capacity + 1).
-
-    Each task summarises its own rows (no shuffle of words); only the summaries, at most
-    `capacity` rows per chain and task, are shuffled by chain and merged there.
+def heavy_hitters(word_rows: DataFrame, k: int, tracked: int = TOP_K_TRACKED) -> DataFrame:
+    """Approximate top k words per chain: checkpoint_dir, rank, word, n_estimate.
+
+    Spark's frequent-items sketch holds at most `tracked` words per chain in each task and after
+    each merge. Estimates are never below the true count, nor above it by more than 3.5 / M of the
+    chain's words, M being the power of two from `tracked` / 0.75 on.
     """
-    summaries = word_rows.select(*CHAIN, "word").mapInPandas(_partition_summaries(capacity), _SUMMARY_SCHEMA)
-    tagged = summaries.withColumn("_part", F.spark_partition_id())
-    out_schema = "checkpoint_dir string, rank long, word string, n_estimate long"
-    return tagged.groupBy(*CHAIN).applyInPandas(_merge_summaries(k, capacity), out_schema)
+    top = word_rows.groupBy(*CHAIN).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("_top"))
+    by_count = F.array_sort(F.transform("_top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("word"))))
+    return top.select(*CHAIN, F.posexplode(by_count).alias("pos", "_w")).select(
+        *CHAIN, (F.col("pos") + 1).cast("long").alias("rank"), "_w.word", (-F.col("_w.less")).alias("n_estimate")
+    )

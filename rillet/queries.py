@@ -404,5 +404,5 @@ def approx_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_k_words(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top five words per chain from merged Misra-Gries summaries."""
+    """Approximate top five words per chain from a frequent-items sketch of fixed size."""
     return sketches.heavy_hitters(Inputs(spark, root).word_rows, wd.TOP_K)

@@ -57,8 +57,8 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Live number feed from a producer's TCP socket: one row per received line (`value`).
 
     Spark's socket source neither replays nor reconnects, so a dropped connection ends the
-    query; run it under a supervisor that restarts it from its checkpoint, and prefer a
-    replayable file or message-queue source for anything that must not lose lines.
+    query, and lines sent meanwhile are lost. Every query on it opens a connection of its own.
+    Use a replayable file or message-queue source for anything that must not lose lines.
     """
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 

@@ -8,20 +8,21 @@ overwrites its own report. Only counts and at most k words per batch reach the d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.keywords import effective_keywords, keyword_match, keyword_regex, simple_keywords
 from rillet.functions.text import parse_long, tokens, words
 from rillet.operators import words as wd
-from rillet.streaming.io import read_epoch, write_epoch
+from rillet.streaming.io import read_epoch, read_epochs, write_epoch
 from rillet.streaming.jobs import Job, checkpoint_path
 
 LIVE_REPORT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("n_distinct", T.LongType()),
      T.StructField("is_empty", T.BooleanType())]
 )
+LIVE_NUMBER_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("first_batch_id", T.LongType())])
 LIVE_TOP_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("is_empty", T.BooleanType()),
      T.StructField("rank", T.LongType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]
@@ -34,7 +35,7 @@ def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict, echo:
     The state store keeps each distinct number with the first and last micro-batch holding it;
     after each micro-batch the numbers new in it go to `numbers` (first_batch_id = micro-batch
     id), the count so far to `report`, and rejected tokens to `rejected`. With `echo`, the count
-    is also printed after every micro-batch (the sorted set stays in `numbers`).
+    is also printed after every micro-batch (`live_numbers` reads the numbers in order).
     """
     spark = lines.sparkSession
     valid = F.filter(F.transform(tokens(F.col("value")), parse_long), lambda n: n.isNotNull())
@@ -73,6 +74,11 @@ def start_live_distinct_numbers(lines: DataFrame, out: str, trigger: dict, echo:
     return Job(spark, out, [q1, q2])
 
 
+def live_numbers(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct numbers stored so far, in ascending order, with the micro-batch that first held each."""
+    return read_epochs(spark, f"{out}/numbers", LIVE_NUMBER_SCHEMA).select("number", "first_batch_id").orderBy("number")
+
+
 def start_live_top_words(
     posts: DataFrame, keywords: str | None, out: str, trigger: dict, k: int = wd.TOP_K, echo: bool = False
 ) -> Job:

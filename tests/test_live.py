@@ -42,6 +42,7 @@ def test_overlapping_counter_snapshots_and_restart(spark, tmp_path):
     report = sorted(tuple(r)[:3] for r in read_epochs(spark, f"{out}/report", LIVE_REPORT_SCHEMA).collect())
     assert [r[1] for r in report] == [1, 3, 5, 8]
     assert [r[2] for r in report] == [False, False, False, False]
+    assert [r.number for r in live.live_numbers(spark, out).collect()] == [0, 1, 2, 3, 4, 7, 8, 9]
 
 
 def test_echo_prints_each_report(spark, tmp_path, capsys):
