@@ -127,7 +127,12 @@ def align_chain(words: np.ndarray, others: np.ndarray, steps: list[tuple[int, in
 
 
 def similar_spans(equal: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
-    """Separate spans of at least `least_words` words of which a share `similarity` is equal."""
+    """Separate spans of at least `least_words` words of which a share `similarity` is equal.
+
+    Each is the longest such stretch without the ends where most words differ, since those are text
+    of its own. As a passage's outermost words may be edited too, a span that is a little short takes
+    in up to SEED_WORDS - 1 words on each side.
+    """
     spans, todo = [], [(0, len(equal))]
     # At the least share, what equal words add and others take away is even.
     worth = np.where(equal > 0, 1 - similarity, -similarity)
@@ -136,14 +141,23 @@ def similar_spans(equal: np.ndarray, least_words: int, similarity: float) -> lis
         if end - start < least_words:
             continue
         sums = np.concatenate(([0], np.cumsum(worth[start:end])))
-        gain = sums - np.minimum.accumulate(sums)
-        last = int(gain.argmax())
-        first = int(sums[: last + 1].argmin())
-        if last == first:
+        # The longest stretch up to each place starts at the first sum that is no larger.
+        firsts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-6)
+        last = int((np.arange(len(sums)) - firsts).argmax())
+        low, high = start + int(firsts[last]), start + last
+        if high - low < least_words:
             continue
-        if last - first >= least_words:
-            spans.append((start + first, start + last))
-        todo += [(start, start + first), (start + last, end)]
+        sums = np.concatenate(([0], np.cumsum(2 * equal[low:high] - 1)))
+        gain = sums - np.minimum.accumulate(sums)
+        last = len(gain) - 1 - int(gain[::-1].argmax())
+        low, high = low + int(sums[: last + 1].argmin()), low + last
+        short, most = max(least_words - (high - low), 0), SEED_WORDS - 1
+        places = [low - i for i in range(max(short - most, 0), min(short, most) + 1) if start <= low - i and high + short - i <= end]
+        first = max(places, key=lambda i: equal[i : i + high - low + short].sum(), default=None)
+        if first is not None and worth[first : first + high - low + short].sum() > -1e-6:
+            low, high = first, first + high - low + short
+            spans.append((low, high))
+        todo += [(start, low), (high, end)]
     return sorted(spans)
 
 

@@ -12,7 +12,7 @@ import corpus_pipeline
 from rillet.plans.components import connected_components
 from rillet.llm.exact_dedup import exact_duplicates, hash_slots, perfect_hash
 from rillet.llm.nearest import Lists, fit_lists, nearest_lists, nearest_vectors
-from rillet.llm.repeats import remove_passages, repeated_passages
+from rillet.llm.repeats import remove_passages, repeated_passages, similar_spans
 from rillet.llm.simhash import allot_thresholds, simhash_duplicates
 from rillet.plans.stored import stored
 
@@ -107,6 +107,20 @@ def test_repeated_passages(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_edits_near_the_ends_of_a_passage():
+    rng = random.Random(8)
+    for length, edits in ((50, 2), (50, 5), (60, 6), (60, 12)):
+        for _ in range(100):
+            equal = np.zeros(length + 80, np.int64)
+            equal[40 : 40 + length] = 1
+            equal[[40 + i for i in rng.sample(range(length), edits)]] = 0
+            [(first, end)] = similar_spans(equal, 50, 0.8)
+            assert end - first >= 50 and equal[first:end].mean() >= 0.8 and first >= 36 and end <= length + 44
+    # Unlike text around a passage is no part of it, however long the passage is.
+    assert similar_spans(np.repeat([0, 1, 0], [300, 900, 300]), 50, 0.8) == [(300, 1200)]
+    assert similar_spans(np.repeat([0, 1, 0], [30, 40, 30]), 50, 0.8) == []
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
