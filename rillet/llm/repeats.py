@@ -1,14 +1,15 @@
 """Passages that repeat across documents, exactly or with small edits, by collinear chaining.
 
-Every run of SEED_WORDS words is a seed; of each WINDOW neighbouring seeds only the one of smallest
-hash is kept. A seed that several documents share links each of them to the first one, so a passage
-in many documents costs one link for each. The matches of two documents are chained in order with
+Every run of SEED_WORDS words is a seed. Seeds are dealt into buckets by hash, packed so that they
+take few bytes on the way. A seed that several documents share links each of them to the first one,
+so a passage in many documents costs one link for each. The matches of two documents are chained in order with
 a Fenwick tree, where longer gaps cost more, and the chains are aligned word by word.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from rillet.plans.stored import stored
 from .words import factorize, split_words, text_slices, whole_texts
 
 SEED_WORDS = 5
-WINDOW = 16
 GAP_COST = 0.1
 FLANK = 48
 RANGE_WORDS = 64
@@ -37,35 +37,77 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.codes] if len(hashes) else np.zeros(0, np.uint64), words.ends
 
 
-def pick_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of a text's seeds; of a seed that repeats, the first."""
-    if len(words) < SEED_WORDS:
-        return words[:0], np.zeros(0, np.int64)
-    count = len(words) - SEED_WORDS + 1
-    seeds = np.zeros(count, np.uint64)
+def hash_seeds(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the SEED_WORDS words from each place on."""
+    seeds = np.zeros(max(len(words) - SEED_WORDS + 1, 0), np.uint64)
     for i in range(SEED_WORDS):
-        seeds = seeds * FACTOR + words[i : i + count]
+        seeds = seeds * FACTOR + words[i : i + len(seeds)]
     seeds = (seeds ^ seeds >> np.uint64(32)) * FACTOR
-    windows = np.lib.stride_tricks.sliding_window_view(seeds, min(WINDOW, count))
-    at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    hashes, first = np.unique(seeds[at], return_index=True)
-    return hashes, at[first]
+    return seeds ^ seeds >> np.uint64(32)
 
 
-def text_seeds(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, place, seed) of texts that are long enough to hold a passage."""
+def pack(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second ones and so on: bytes that hardly vary compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    width = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(v.as_buffer(), np.uint8).reshape(width, -1).T).view(kind)[:, 0] for v in packed]
+
+
+def packed_seeds(docs: DataFrame, least_words: int, buckets: int) -> DataFrame:
+    """(bucket, seeds, doc_ids, places) of texts that are long enough to hold a passage; ids as differences."""
 
     def find(batches):
         for batch in text_slices(batches):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
-            starts = np.concatenate(([0], ends[:-1]))
-            found = [pick_seeds(hashes[a:z]) if z - a >= least_words else (hashes[:0], ends[:0]) for a, z in zip(starts, ends)]
-            doc_ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
-            seeds, places = (np.concatenate(c) for c in zip(*found))
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(places.astype(np.int32)), pa.array(seeds.view(np.int64))], ["doc_id", "place", "seed"])
+            lengths = np.diff(ends, prepend=0)
+            text, seeds = np.repeat(np.arange(len(ends)), lengths), hash_seeds(hashes)
+            inside = np.flatnonzero((text[: len(seeds)] == text[len(text) - len(seeds) :]) & (lengths[text[: len(seeds)]] >= least_words))
+            bucket = (seeds[inside] % np.uint64(1 << 16) % np.uint64(buckets)).astype(np.uint16)
+            order = np.argsort(bucket, kind="stable")
+            at, bucket = inside[order], bucket[order]
+            doc_ids, places = batch.column(0).to_numpy()[text[at]], (at - (ends - lengths)[text[at]]).astype(np.int32)
+            bounds = [*np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1)).tolist(), len(at)]
+            parts = [slice(*b) for b in pairwise(bounds)]
+            columns = [
+                pa.array([int(bucket[p.start]) for p in parts], pa.int32()), pa.array([pack(seeds[at[p]] >> np.uint64(16)) for p in parts], pa.binary()),
+                pa.array([pack(np.diff(doc_ids[p], prepend=0)) for p in parts], pa.binary()), pa.array([pack(places[p]) for p in parts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "seeds", "doc_ids", "places"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    return rows.mapInArrow(find, "doc_id long, place int, seed long")
+    return rows.mapInArrow(find, "bucket int, seeds binary, doc_ids binary, places binary")
+
+
+def link_seeds(seeds: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(doc_id, source_id, place, first_place) of each seed that an earlier document also has."""
+    order = np.argsort(seeds)
+    same = np.diff(seeds[order]) == 0
+    shared = order[np.append(same, False) | np.append(False, same)]
+    shared = shared[np.lexsort((places[shared], doc_ids[shared], seeds[shared]))]
+    seeds, doc_ids, places = seeds[shared], doc_ids[shared], places[shared]
+    new_seed = np.append(True, np.diff(seeds) != 0)[: len(seeds)]
+    kept = new_seed | np.append(True, np.diff(doc_ids) != 0)[: len(seeds)]
+    new_seed, doc_ids, places = new_seed[kept], doc_ids[kept], places[kept]
+    first = np.flatnonzero(new_seed)[np.cumsum(new_seed) - 1]
+    later = doc_ids != doc_ids[first]
+    return doc_ids[later], doc_ids[first][later], places[later], places[first][later]
+
+
+def seed_links(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, source_id, place, first_place): seeds of each document and where the first document with them has them."""
+
+    def link(table: pa.Table) -> pa.Table:
+        ids = [np.cumsum(d) for d in unpack(table["doc_ids"], np.int64)]
+        return pa.table(dict(zip(names, link_seeds(*map(np.concatenate, (unpack(table["seeds"], np.uint64), ids, unpack(table["places"], np.int32)))))))
+
+    names = ["doc_id", "source_id", "place", "first_place"]
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    # Some MB of text for each bucket, and enough buckets for all tasks of a small corpus.
+    buckets = min(max(size >> 24, min(size >> 20, 1000)) + 1, 1 << 16)
+    return packed_seeds(docs, least_words, buckets).groupBy("bucket").applyInArrow(link, "doc_id long, source_id long, place int, first_place int")
 
 
 def chain_matches(places: np.ndarray, firsts: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -221,9 +263,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
 
     chain_names = ["doc_id", "source_id", "low", "high", "source_low", "source_high", "steps"]
     chain_types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.list_(pa.int32())]
-    seeds = text_seeds(docs, least_words)
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("first_place"), F.max("doc_id").alias("last_id")).where("source_id < last_id").drop("last_id")
-    matches = seeds.join(shared, "seed").where("doc_id > source_id").groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("place", "first_place")).alias("matches"))
+    matches = seed_links(docs, least_words).groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
     chains = stored(
         matches.where(F.size("matches") > 1).mapInArrow(chain, "doc_id long, source_id long, low int, high int, source_low int, source_high int, steps array<int>"), "chains"
     )

@@ -121,6 +121,21 @@ def test_edits_near_the_ends_of_a_passage():
     assert similar_spans(np.repeat([0, 1, 0], [30, 40, 30]), 50, 0.8) == []
 
 
+def test_passages_with_many_edits(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n)]
+    texts = {}
+    for i in range(150):
+        passage = words(50)
+        edited = [*passage]
+        for at in rng.sample(range(50), 7):
+            edited[at] = "edited"
+        texts |= {i: [*words(60), *passage, *words(60)], 1000 + i: [*words(30), *edited, *words(90)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    assert found == {(1000 + i, i) for i in range(150)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
