@@ -82,18 +82,30 @@ def packed_seeds(docs: DataFrame, least_words: int, buckets: int) -> DataFrame:
 
 
 def link_seeds(seeds: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(doc_id, source_id, place, first_place) of each seed that an earlier document also has."""
+    """(doc_id, source_id, place, first_place) of each seed that an earlier document also has.
+
+    All places in the later document count, so that each copy of a passage is found. Where one word
+    goes on and on, its equal seeds are matched in turn with those of the source's first such run.
+    """
     order = np.argsort(seeds)
     same = np.diff(seeds[order]) == 0
     shared = order[np.append(same, False) | np.append(False, same)]
+    if not len(shared):
+        return doc_ids[:0], doc_ids[:0], places[:0], places[:0]
     shared = shared[np.lexsort((places[shared], doc_ids[shared], seeds[shared]))]
     seeds, doc_ids, places = seeds[shared], doc_ids[shared], places[shared]
-    new_seed = np.append(True, np.diff(seeds) != 0)[: len(seeds)]
-    kept = new_seed | np.append(True, np.diff(doc_ids) != 0)[: len(seeds)]
-    new_seed, doc_ids, places = new_seed[kept], doc_ids[kept], places[kept]
+    new_seed = np.append(True, np.diff(seeds) != 0)
+    new_doc = new_seed | np.append(True, np.diff(doc_ids) != 0)
+    # Rows that repeat a doc_id have the same places again.
+    kept = new_doc | np.append(True, np.diff(places) != 0)
+    new_seed, new_doc, doc_ids, places = new_seed[kept], new_doc[kept], doc_ids[kept], places[kept]
     first = np.flatnonzero(new_seed)[np.cumsum(new_seed) - 1]
+    heads = np.flatnonzero(new_doc | np.append(True, np.diff(places) != 1))
+    run = np.searchsorted(heads, np.arange(len(places)), "right") - 1
+    lengths = np.diff(heads, append=len(places))
+    turn = (np.arange(len(places)) - heads[run]) % lengths[run[first]]
     later = doc_ids != doc_ids[first]
-    return doc_ids[later], doc_ids[first][later], places[later], places[first][later]
+    return doc_ids[later], doc_ids[first][later], places[later], (places[first] + turn)[later].astype(np.int32)
 
 
 def seed_links(docs: DataFrame, least_words: int) -> DataFrame:

@@ -136,6 +136,16 @@ def test_passages_with_many_edits(spark):
     assert found == {(1000 + i, i) for i in range(150)}
 
 
+def test_every_copy_and_runs_of_one_word(spark):
+    rng = random.Random(10)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n)]
+    passage = words(60)
+    texts = [[*words(20), *passage, *words(20)], [*words(10), *passage, *words(70), *passage, *words(9)], [*words(30), *["same"] * 55, *words(30)], [*words(80), *["same"] * 55, *words(7)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.first_word, r.end_word, r.source_id) for r in repeated_passages(docs).collect()}
+    assert found == {(1, 10, 70, 0), (1, 140, 200, 0), (3, 80, 135, 2)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
