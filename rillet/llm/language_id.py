@@ -3,7 +3,8 @@
 A text is the TF-IDF vector of its letter pairs and triples, word edges included, hashed into
 FEATURES places and scaled to length 1. Each language has several centroids, found by clustering a
 bounded sample of its labelled texts, so that one language may hold several kinds of text. A text
-gets the language of the centroid nearest by cosine, and is rejected if even that one is far away.
+gets the language of the centroid nearest by cosine, and is rejected if even that one is far away,
+measured by how near the language's own labelled texts are.
 """
 
 from __future__ import annotations
@@ -24,14 +25,17 @@ CENTROIDS = 4
 FIT_DOCS = 400
 BATCH_DOCS = 200
 CHUNK = 500_000
+FULL_LETTERS = 100
+MOST_COSINE = 0.2
 
 
 class Centroids(NamedTuple):
-    """Unit vectors with their languages, and the weight of each feature."""
+    """Unit vectors with their languages and least cosines, and the weight of each feature."""
 
     weights: np.ndarray
     vectors: np.ndarray
     languages: list[str]
+    least: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -77,6 +81,20 @@ def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def expected_share(letters_found: np.ndarray) -> np.ndarray:
+    """What part of a longer text's cosine a text of so few letters can reach: it grows with their square root."""
+    return np.sqrt(np.clip(letters_found / FULL_LETTERS, 1 / FULL_LETTERS, 1))
+
+
+def least_cosine(vectors: np.ndarray, letters_found: np.ndarray, centroids: np.ndarray) -> float:
+    """Half of what all but one in a hundred of a language's texts reach, so that unusual ones stay.
+
+    A small sample is nearer to its own centroids than other texts are, hence the upper bound.
+    """
+    own = (vectors @ centroids.T).max(axis=1) / expected_share(letters_found)
+    return min(float(np.quantile(own, 0.01)) / 2, MOST_COSINE)
+
+
 def fit_centroids(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> Centroids | None:
     """Learn from doc_id, text and lang of at most `fit_docs` texts per language; None without any.
 
@@ -87,47 +105,52 @@ def fit_centroids(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> Centroids |
         for batch in batches:
             for first in range(0, len(batch), BATCH_DOCS):
                 part = batch.slice(first, BATCH_DOCS)
-                counts = unit(ngram_counts(pc.utf8_lower(whole_texts(part.column(0))).to_pylist())[0]).astype(np.float16)
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "vector"])
+                counts, own = ngram_counts(pc.utf8_lower(whole_texts(part.column(0))).to_pylist())
+                counts = unit(counts).astype(np.float16)
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(own)], ["lang", "vector", "letters"])
 
     ids = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
     chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ids.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= fit_docs).select("doc_id")
     # At most fit_docs ids for each language.
     sample = labelled.join(F.broadcast(chosen.distinct()), "doc_id").select(F.col("text").cast("string"), "lang")
-    rows = sample.mapInArrow(vectors, "lang string, vector binary").collect()
+    rows = sample.mapInArrow(vectors, "lang string, vector binary, letters long").collect()
     counts = np.array([np.frombuffer(r["vector"], np.float16) for r in rows], np.float32).reshape(-1, FEATURES)
-    languages = np.array([r["lang"] for r in rows], object)
+    languages, own = np.array([r["lang"] for r in rows], object), np.array([r["letters"] for r in rows])
     filled = counts.any(axis=1)
-    counts, languages = counts[filled], languages[filled]
+    counts, languages, own = counts[filled], languages[filled], own[filled]
     if not len(counts):
         return None
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    found = {lang: cluster(unit(counts[languages == lang] * weights), CENTROIDS) for lang in sorted(set(languages))}
-    return Centroids(weights, np.concatenate([*found.values()]).astype(np.float32), [lang for lang, c in found.items() for _ in c])
+    vectors = unit(counts * weights)
+    found = {lang: cluster(vectors[languages == lang], CENTROIDS) for lang in sorted(set(languages))}
+    least = [least_cosine(vectors[languages == lang], own[languages == lang], c) for lang, c in found.items() for _ in c]
+    return Centroids(weights, np.concatenate([*found.values()]).astype(np.float32), [lang for lang, c in found.items() for _ in c], np.array(least))
 
 
-def language_of(text: Column, centroids: Centroids | None, least_cosine: float = 0.05) -> Column:
+def language_of(text: Column, centroids: Centroids | None) -> Column:
     """A struct of lang_pred, score and accepted for a whole text.
 
-    score is the cosine with the nearest centroid, from 0 to 1; a text below `least_cosine` is not
-    accepted. Null texts, texts without a letter, and all texts where nothing could be learned are
+    score is the cosine with the nearest centroid, from 0 to 1; a text below the least cosine of
+    that centroid's language, which is lower for a few words, is not accepted. Null texts, texts without a letter, and all texts where nothing could be learned are
     `und` with score 0, and not accepted.
     """
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
     def predict(column: pa.Array) -> pa.Array:
-        texts, languages, scores = whole_texts(column), [], [np.zeros(0)]
+        texts, languages, scores, least = whole_texts(column), [], [np.zeros(0)], [np.zeros(0)]
         for first in range(0, len(texts), BATCH_DOCS):
             counts, own = ngram_counts(pc.utf8_lower(texts.slice(first, BATCH_DOCS)).to_pylist())
             if centroids is None:
                 cosines, own = np.zeros((len(own), 1)), np.zeros_like(own)
             else:
                 cosines = unit(counts * centroids.weights) @ centroids.vectors.T
-            languages += [centroids.languages[b] if n else "und" for b, n in zip(cosines.argmax(axis=1), own)]
+            best = cosines.argmax(axis=1)
+            languages += [centroids.languages[b] if n else "und" for b, n in zip(best, own)]
+            least.append(centroids.least[best] * expected_share(own) if centroids else np.zeros(len(own)))
             scores.append(np.where(own > 0, np.clip(cosines.max(axis=1), 0, 1), 0))
         score = np.concatenate(scores).astype(np.float64)
-        fields = [pa.array(languages, pa.string()), pa.array(score), pa.array((score >= least_cosine) & (score > 0))]
+        fields = [pa.array(languages, pa.string()), pa.array(score), pa.array((score >= np.concatenate(least)) & (score > 0))]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "accepted"])
 
     return predict(text.cast("string"))

@@ -131,6 +131,25 @@ def test_languages_of_held_out_texts(spark):
     assert docs.select(nothing["lang_pred"]).distinct().collect() == [("und",)]
 
 
+def test_unlearned_languages_in_latin_script_are_rejected(spark):
+    rng = random.Random(4)
+    # Made-up texts of common English and German words.
+    common = {
+        "en": "the of and to in is that it was for on are with as his they be at one have this from or had by hot word but what some we can out other were all there when up use your how said an each she".split(),
+        "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie einem über einen so zum war haben".split(),
+    }
+    rows = [(i, " ".join(rng.choices(common[k], k=rng.randint(3, 80))), k) for i in range(400) for k in [("en", "de")[i % 2]]]
+    other = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)),
+    ]
+    docs = spark.createDataFrame([*rows, *((1000 + i, t, None) for i, t in enumerate(other))], "doc_id long, text string, lang string")
+    found = language_of(F.col("text"), fit_centroids(docs.where("doc_id < 200")))
+    got = {r.doc_id: r.accepted for r in docs.select("doc_id", found["accepted"].alias("accepted")).collect()}
+    assert all(got[i] for i in range(400)) and not any(got[1000 + i] for i in range(len(other)))
+
+
 def test_empty_tables(spark):
     docs = stored(spark.createDataFrame([], "doc_id long, text string, url string"), "empty")
     pages = docs.select(F.col("doc_id").alias("page_id"), "url", F.col("text").alias("html"))
