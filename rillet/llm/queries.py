@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .byte_bpe import decode_bytes_bpe, encode_bytes_bpe
 from .exact_dedup import exact_duplicates
 from .language_id import fit_centroids, language_of
+from .license_scan import scan_licenses
 from .nearest import nearest_vectors
 from .packing import pack_documents
 from .repeats import repeated_passages
@@ -96,3 +97,18 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of at least 50 words that an earlier document also has, exactly or nearly."""
     return repeated_passages(_table(spark, sf_dir, "documents"), least_words=50, similarity=0.8)
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the licences it names or quotes, where the plain phrases stand, and the share of such words."""
+    found = scan_licenses(_table(spark, sf_dir, "documents"))
+    base = F.filter("matches", lambda m: m["base"])
+    places = F.transform(base, lambda m: m["first_word"].cast("long"))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"), F.col("share").alias("score"),
+    )
