@@ -32,16 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in `spark.checkpoint.dir` (or sets it with `setCheckpointDir`); only when
-    neither is set and the session is local is a new temporary folder taken and recorded in the
-    session. On a cluster an unset folder is an error rather than a machine-local fallback.
+    neither is set and the session is local is a new temporary folder taken and set on the
+    session's context. On a cluster an unset folder is an error rather than a machine-local fallback.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="rillet-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rillet-"))
+        return sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

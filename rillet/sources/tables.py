@@ -57,11 +57,43 @@ TWEETS_SCHEMA = T.StructType(
     ]
 )
 
+SOCKET_CONNECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("conn_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("opened_at", T.TimestampType()),
+        T.StructField("closed_at", T.TimestampType()),
+        T.StructField("ended", T.StringType()),
+    ]
+)
+
+SOCKET_READS_SCHEMA = T.StructType(
+    [
+        T.StructField("read_id", T.LongType()),
+        T.StructField("conn_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("data", T.StringType()),
+    ]
+)
+
+POST_DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("status_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "job_runs": JOB_RUNS_SCHEMA,
     "micro_batches": MICRO_BATCHES_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
     "tweets": TWEETS_SCHEMA,
+    "socket_connections": SOCKET_CONNECTIONS_SCHEMA,
+    "socket_reads": SOCKET_READS_SCHEMA,
+    "post_deliveries": POST_DELIVERIES_SCHEMA,
 }
 
 

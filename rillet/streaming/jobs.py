@@ -15,7 +15,8 @@ Inputs:
   run, chain and keyword filter. Their files are listed when the query starts, so the jobs that
   take them (those that keep their state in the state store) suit recorded runs; for live triggers
   use `rillet.streaming.live`;
-- job_runs: static.
+- job_runs: a table, or a function that reads it anew; with the latter a job takes runs that start
+  while it is running. Batches of runs that are not on record yet wait, and so do their records.
 
 State lives either in Spark's state store (deduplication and aggregations, kept in the
 checkpoint) or, where a report must be exact per recorded batch while a micro-batch may hold
@@ -158,25 +159,43 @@ def post_rows(posts: DataFrame, kw_batches: DataFrame, *more: str) -> DataFrame:
     return wd.matching_posts(posts.select("status_id", "batch_id", "text", *more), kw_batches)
 
 
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def current(table: Table) -> DataFrame:
+    """The table as it is now."""
+    return table() if callable(table) else table
+
+
+def placed_entries(entries: DataFrame, job_runs: DataFrame, out: str, epoch: int) -> DataFrame:
+    """New log entries whose run is on record, with those that waited for it in `unplaced`."""
+    entries = entries.select(*LOG_SCHEMA.fieldNames())
+    entries = entries.union(read_epoch(entries.sparkSession, f"{out}/unplaced", epoch - 1, LOG_SCHEMA))
+    write_epoch(entries.join(job_runs, "run_id", "left_anti"), f"{out}/unplaced", epoch)
+    return entries.join(job_runs, "run_id", "left_semi")
+
+
 def with_log(records: DataFrame, batch_log: DataFrame) -> DataFrame:
     """One stream of records and log entries, told apart by `logged`, for `arrivals`."""
     entries = batch_log.select(*LOG_SCHEMA.fieldNames(), F.lit(True).alias("logged"))
     return records.withColumn("logged", F.lit(False)).unionByName(entries, allowMissingColumns=True)
 
 
-def arrivals(df: DataFrame, out: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+def arrivals(df: DataFrame, job_runs: DataFrame, out: str, epoch: int) -> tuple[DataFrame, DataFrame]:
     """All batches logged up to this micro-batch, and the records that can be placed in one of them.
 
     `df` is a micro-batch of `with_log`. Log entries are stored in `batches`; records whose batch is
-    not logged yet are stored in `waiting`, from where the next micro-batch takes them up.
+    not logged yet, or whose run is not in `job_runs`, are stored in `waiting`, from where the next
+    micro-batch takes them up.
     """
     spark = df.sparkSession
     write_epoch(df.where("logged").select(*LOG_SCHEMA.fieldNames()), f"{out}/batches", epoch)
     log = read_epochs(spark, f"{out}/batches", LOG_SCHEMA, epoch + 1).drop("epoch").distinct()
     records = df.where("not logged").drop("logged", "run_id", "batch_time")
     pending = records.unionByName(read_epoch(spark, f"{out}/waiting", epoch - 1, records.schema))
-    write_epoch(pending.join(log, "batch_id", "left_anti"), f"{out}/waiting", epoch)
-    return log, pending.join(log, "batch_id", "left_semi")
+    placed = log.join(job_runs, "run_id", "left_semi")
+    write_epoch(pending.join(placed, "batch_id", "left_anti"), f"{out}/waiting", epoch)
+    return log, pending.join(placed, "batch_id", "left_semi")
 
 
 def newest_per_batch(rows: DataFrame) -> DataFrame:
@@ -215,12 +234,13 @@ def start_posts(posts: DataFrame, out: str, trigger: dict) -> StreamingQuery:
                        checkpoint_path(out, "posts"), trigger)
 
 
-def start_matching_posts(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_matching_posts(posts: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict) -> StreamingQuery:
     """Append the posts each run's keyword filter keeps to `matching`, once their batch is logged."""
 
     def append(df: DataFrame, epoch: int) -> None:
-        log, ready = arrivals(df, out, epoch)
-        kept = post_rows(ready, keyword_batches(job_runs, log))
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
+        kept = post_rows(ready, keyword_batches(runs, log))
         write_epoch(kept.select(*MATCHING_SCHEMA.fieldNames()), f"{out}/matching", epoch)
 
     rows = with_log(posts.select("status_id", "batch_id", "text"), batch_log)
@@ -305,7 +325,7 @@ def store_first(first: DataFrame, out: str, epoch: int) -> DataFrame:
     return new
 
 
-def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> Job:
+def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict) -> Job:
     """The end-to-end distinct-numbers job.
 
     After each micro-batch it stores the newly seen numbers with their first batch in `numbers`
@@ -317,15 +337,16 @@ def start_distinct_numbers_job(lines: DataFrame, batch_log: DataFrame, job_runs:
     Each micro-batch reads the stored numbers and one report row per batch, never earlier lines.
     """
     nums = num.line_numbers(lines.select("batch_id", "value"))
-    marks = batch_marks(batch_log, job_runs, DISTINCT_NUMBERS)
-    rows = nums.unionByName(marks, allowMissingColumns=True)
+    rows = nums.unionByName(batch_log.select(*LOG_SCHEMA.fieldNames()), allowMissingColumns=True)
     spark = lines.sparkSession
     number_keys, batch_keys = [*CHAIN, "number"], [*CHAIN, "batch_id"]
 
     def report(df: DataFrame, epoch: int) -> None:
         df = df.persist()
         before = read_keyed(spark, f"{out}/report", STEP_SCHEMA, batch_keys, epoch).persist()
-        logged = df.where("number is null").select(*CHAIN, "batch_id", "batch_time")
+        runs = current(job_runs)
+        logged = batch_marks(placed_entries(df.where("number is null"), runs, out, epoch), runs, DISTINCT_NUMBERS)
+        logged = logged.select(*CHAIN, "batch_id", "batch_time")
         known = before.select(*logged.columns).union(logged).distinct()
         arrived = df.where("number is not null").select("batch_id", "number")
         pending = arrived.union(read_epoch(spark, f"{out}/waiting", epoch - 1, WAITING_SCHEMA)).distinct()
@@ -365,13 +386,14 @@ def distinct_report(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_distinct_numbers_merge(lines: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_distinct_numbers_merge(lines: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict) -> StreamingQuery:
     """Maintain the stored table `numbers` of each chain's distinct numbers, inserting only
     numbers not stored yet."""
 
     def merge(df: DataFrame, epoch: int) -> None:
-        log, ready = arrivals(df, out, epoch)
-        nums = number_rows(ready, chain_batches(job_runs, log, DISTINCT_NUMBERS))
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
+        nums = number_rows(ready, chain_batches(runs, log, DISTINCT_NUMBERS))
         store_first(nums.groupBy(*CHAIN, "number").agg(F.min(batch_order()).alias("_first")), out, epoch).unpersist()
 
     return _foreach(with_log(lines.select("batch_id", "value"), batch_log), out, "merge", trigger, "append", merge)
@@ -399,7 +421,7 @@ def start_word_totals(posts: DataFrame, kw_batches: DataFrame, out: str, trigger
     return _foreach(totals, out, "changes", trigger, "update", append_changed)
 
 
-def start_word_totals_merge(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict) -> StreamingQuery:
+def start_word_totals_merge(posts: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict) -> StreamingQuery:
     """Maintain the stored table `totals` of all-time word totals per chain, merging each
     micro-batch's counts into it by (chain, word): the new total is the stored one plus the
     micro-batch's count, with the latest batch holding the word. Epoch e reads the totals
@@ -407,8 +429,9 @@ def start_word_totals_merge(posts: DataFrame, batch_log: DataFrame, job_runs: Da
     spark = posts.sparkSession
 
     def merge(df: DataFrame, epoch: int) -> None:
-        log, ready = arrivals(df, out, epoch)
-        kept = post_rows(ready, keyword_batches(job_runs, log)).select(*CHAIN, "batch_id", "batch_time", "text")
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
+        kept = post_rows(ready, keyword_batches(runs, log)).select(*CHAIN, "batch_id", "batch_time", "text")
         counts = wd.post_words(kept).groupBy(*CHAIN, "word").agg(F.count("*").alias("n"), F.max(batch_order()).alias("_last"))
         before = latest_totals(spark, out, "totals", before=epoch).select(
             *CHAIN, "word", F.col("n").alias("_before"),
@@ -452,7 +475,7 @@ def published_top(spark: SparkSession, out: str) -> DataFrame:
     return latest_epoch(spark, f"{out}/top", TOP_SCHEMA)
 
 
-def start_top_words_job(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict,
+def start_top_words_job(posts: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict,
                         k: int = wd.TOP_K) -> Job:
     """The end-to-end top-words job.
 
@@ -469,14 +492,15 @@ def start_top_words_job(posts: DataFrame, batch_log: DataFrame, job_runs: DataFr
 
     def step(df: DataFrame, epoch: int) -> None:
         df = df.persist()
-        log, ready = arrivals(df, out, epoch)
-        kw_batches = keyword_batches(job_runs, log)
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
+        kw_batches = keyword_batches(runs, log)
         kept = post_rows(ready, kw_batches).select(*CHAIN, "batch_id", "batch_time", "text")
         write_epoch(wd.batch_counts(wd.post_words(kept)).select(*COUNTS_SCHEMA.fieldNames()), f"{out}/counts", epoch)
         new = read_epoch(spark, f"{out}/counts", epoch, COUNTS_SCHEMA)
 
         batches = kw_batches.select(*CHAIN, "batch_id", "batch_time", "block").persist()
-        logged = batches.join(df.where("logged").select("batch_id"), "batch_id", "left_semi")
+        logged = batches.join(placed_entries(df.where("logged"), runs, out, epoch), "batch_id", "left_semi")
         order = [*CHAIN, "batch_time", "batch_id"]
         since = new.select(order).union(logged.select(order)).groupBy(*CHAIN).agg(F.min(batch_order()).alias("_since")).persist()
         first_block = since.agg(F.min(block_of(F.col("_since.batch_time")))).first()[0]
@@ -533,7 +557,7 @@ TREND_SCHEMA = T.StructType(
 )
 
 
-def start_trending_hashtags(posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str, trigger: dict,
+def start_trending_hashtags(posts: DataFrame, batch_log: DataFrame, job_runs: Table, out: str, trigger: dict,
                             k: int = wd.TOP_K) -> StreamingQuery:
     """Publish each chain's k most used hashtags of the last minute, every ten seconds, to `trending`.
 
@@ -550,9 +574,10 @@ def start_trending_hashtags(posts: DataFrame, batch_log: DataFrame, job_runs: Da
 
     def publish(df: DataFrame, epoch: int) -> None:
         df = df.persist()
-        log, ready = arrivals(df, out, epoch)
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
         slot = F.floor(F.unix_micros("received_at") / (SLOT_SECONDS * 1_000_000)).alias("slot")
-        tags = post_rows(ready, keyword_batches(job_runs, log), "received_at", "hashtags").select(
+        tags = post_rows(ready, keyword_batches(runs, log), "received_at", "hashtags").select(
             *CHAIN, slot, F.explode(F.transform("hashtags", F.lower)).alias("tag"), "status_id"
         )
         write_epoch(tags.where("tag <> ''").distinct(), f"{out}/tags", epoch)
@@ -592,7 +617,7 @@ RECORDS_SCHEMA = T.StructType(
 )
 
 
-def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame, job_runs: DataFrame, out: str,
+def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame, job_runs: Table, out: str,
                        trigger: dict) -> StreamingQuery:
     """Publish one status row per logged batch of both jobs to `status`: batch_id, run_id, job,
     n_records (records delivered in it) and is_empty (its chain's state still empty after it).
@@ -608,11 +633,12 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
 
     def publish(df: DataFrame, epoch: int) -> None:
         df = df.persist()
-        log, ready = arrivals(df, out, epoch)
-        batches = chain_batches(job_runs, log).persist()
+        runs = current(job_runs)
+        log, ready = arrivals(df, runs, out, epoch)
+        batches = chain_batches(runs, log).persist()
         numbers = F.filter(F.transform(tokens(F.col("text")), parse_long), lambda n: n.isNotNull())
         from_lines = ready.where("not post").join(batches.where(F.col("job") == DISTINCT_NUMBERS), "batch_id", "left_semi")
-        from_posts = wd.chain_posts(ready.where("post").select("batch_id", "text"), keyword_batches(job_runs, log))
+        from_posts = wd.chain_posts(ready.where("post").select("batch_id", "text"), keyword_batches(runs, log))
         found = from_lines.select("batch_id", (F.size(numbers) > 0).alias("item")).unionByName(
             from_posts.select("batch_id", (F.col("matches") & has_word(F.col("text"))).alias("item"))
         )
@@ -628,7 +654,7 @@ def start_batch_status(lines: DataFrame, posts: DataFrame, batch_log: DataFrame,
             "batch_id", "run_id", "job", F.coalesce("n_records", F.lit(0)).alias("n_records"),
             F.coalesce(batch_order() < F.col("_since"), F.lit(True)).alias("is_empty"),
         )
-        same = newest_per_batch(read_epochs(spark, f"{out}/status", STATUS_SCHEMA, epoch)).select("batch_id", "n_records", "is_empty")
+        same = newest_per_batch(read_epochs(spark, f"{out}/status", STATUS_SCHEMA, epoch)).select("batch_id", "job", "n_records", "is_empty")
         write_epoch(status.join(same, same.columns, "left_anti"), f"{out}/status", epoch)
         for d in (batches, df):
             d.unpersist()
@@ -649,6 +675,8 @@ __all__ = [
     "start_rejected_tokens",
     "start_lines",
     "start_posts",
+    "current",
+    "placed_entries",
     "with_log",
     "arrivals",
     "start_matching_posts",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.plans.chains import DISTINCT_NUMBERS, chain_batches, keyword_batches
 from rillet.sources.tables import Tables
-from rillet.streaming import jobs
+from rillet.streaming import deliveries, jobs, sockets
 from rillet.streaming.io import new_folder, stream_table
 
 REPLAY = {"availableNow": True}
@@ -34,6 +34,10 @@ class Recorded:
     def job_runs(self) -> DataFrame:
         return self.tables.job_runs
 
+    def runs_now(self) -> DataFrame:
+        """The runs on record at this moment; their files are listed anew."""
+        return self.tables.job_runs
+
     @property
     def number_batches(self) -> DataFrame:
         return chain_batches(self.job_runs, self.tables.micro_batches, DISTINCT_NUMBERS)
@@ -68,7 +72,7 @@ def matching_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     """The posts each run's keyword filter keeps, appended as they arrive."""
     out = new_folder(spark, "matching_posts_stream")
     r = Recorded(spark, root)
-    jobs.start_matching_posts(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    jobs.start_matching_posts(r.stream("tweets"), r.stream("micro_batches"), r.runs_now, out, REPLAY).awaitTermination()
     return jobs.kept_posts(spark, out)
 
 
@@ -95,7 +99,7 @@ def distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "distinct_numbers_job")
     r = Recorded(spark, root)
     job = jobs.start_distinct_numbers_job(
-        r.stream("feed_lines"), r.stream("micro_batches"), r.job_runs, out, REPLAY
+        r.stream("feed_lines"), r.stream("micro_batches"), r.runs_now, out, REPLAY
     )
     job.await_all()
     return jobs.distinct_report(spark, out)
@@ -105,7 +109,7 @@ def distinct_numbers_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored table of each chain's distinct numbers, inserted only when not yet present."""
     out = new_folder(spark, "distinct_numbers_merge")
     r = Recorded(spark, root)
-    jobs.start_distinct_numbers_merge(r.stream("feed_lines"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    jobs.start_distinct_numbers_merge(r.stream("feed_lines"), r.stream("micro_batches"), r.runs_now, out, REPLAY).awaitTermination()
     return jobs.new_numbers(spark, out)
 
 
@@ -129,7 +133,7 @@ def top_words_job(spark: SparkSession, root: str) -> DataFrame:
     """The top-words job's report: the chain's top five after every batch."""
     out = new_folder(spark, "top_words_job")
     r = Recorded(spark, root)
-    job = jobs.start_top_words_job(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY)
+    job = jobs.start_top_words_job(r.stream("tweets"), r.stream("micro_batches"), r.runs_now, out, REPLAY)
     job.await_all()
     return jobs.word_report(spark, out)
 
@@ -138,7 +142,7 @@ def trending_hashtags_job(spark: SparkSession, root: str) -> DataFrame:
     """Each chain's five most used hashtags of the last minute, every ten seconds."""
     out = new_folder(spark, "trending_hashtags_job")
     r = Recorded(spark, root)
-    jobs.start_trending_hashtags(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    jobs.start_trending_hashtags(r.stream("tweets"), r.stream("micro_batches"), r.runs_now, out, REPLAY).awaitTermination()
     return jobs.trending_hashtags(spark, out)
 
 
@@ -146,7 +150,7 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored word totals per chain, merged micro-batch by micro-batch from the posts stream."""
     out = new_folder(spark, "word_totals_merge")
     r = Recorded(spark, root)
-    jobs.start_word_totals_merge(r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY).awaitTermination()
+    jobs.start_word_totals_merge(r.stream("tweets"), r.stream("micro_batches"), r.runs_now, out, REPLAY).awaitTermination()
     return jobs.latest_totals(spark, out, "totals").drop("last_batch_time")
 
 
@@ -155,6 +159,41 @@ def batch_report(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "batch_report")
     r = Recorded(spark, root)
     jobs.start_batch_status(
-        r.stream("feed_lines"), r.stream("tweets"), r.stream("micro_batches"), r.job_runs, out, REPLAY
+        r.stream("feed_lines"), r.stream("tweets"), r.stream("micro_batches"), r.runs_now, out, REPLAY
     ).awaitTermination()
     return jobs.batch_status(spark, out)
+
+
+def live_socket_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every recorded producer connection, put together from the pieces as read."""
+    out = new_folder(spark, "live_socket_ingest")
+    r = Recorded(spark, root)
+    sockets.start_socket_ingest(r.stream("socket_reads"), out, REPLAY).awaitTermination()
+    runs = r.tables("socket_connections", "conn_id", "run_id")
+    return sockets.socket_lines(spark, out).join(runs, "conn_id", "left").select("run_id", "conn_id", "line_no", "received_at", "line", "ended")
+
+
+def live_distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct-numbers report by intervals of arrival, over producer connections that drop."""
+    out = new_folder(spark, "live_distinct_numbers_job")
+    r = Recorded(spark, root)
+    sockets.start_live_numbers_job(r.stream("socket_reads"), lambda: r.tables("socket_connections"), r.runs_now, out, REPLAY).awaitTermination()
+    return sockets.interval_report(spark, out, r.tables("socket_connections"), r.job_runs)
+
+
+def live_top_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's top five after every interval of arrival, over posts that the service has filtered."""
+    out = new_folder(spark, "live_top_words_job")
+    r = Recorded(spark, root)
+    deliveries.start_live_top_words_job(r.stream("post_deliveries"), r.runs_now, out, REPLAY).awaitTermination()
+    return deliveries.interval_words(spark, out)
+
+
+def live_post_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every post of each run with what became of it: received, lost, repeated or sent unasked."""
+    out = new_folder(spark, "live_post_feed")
+    r = Recorded(spark, root)
+    deliveries.start_post_feed(
+        r.stream("tweets"), r.stream("micro_batches"), r.stream("post_deliveries"), r.runs_now, out, REPLAY
+    ).awaitTermination()
+    return deliveries.post_fates(spark, out)

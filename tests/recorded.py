@@ -26,6 +26,10 @@ _ARROW = {
                          ("text", pa.string()), ("reply_to_status_id", pa.int64()),
                          ("retweet_of_status_id", pa.int64()), ("hashtags", pa.list_(pa.string())),
                          ("place", pa.struct([("country_code", pa.string()), ("full_name", pa.string())]))]),
+    "socket_reads": pa.schema([("read_id", pa.int64()), ("conn_id", pa.int64()),
+                               ("received_at", pa.timestamp("us", "UTC")), ("data", pa.string())]),
+    "post_deliveries": pa.schema([("delivery_id", pa.int64()), ("run_id", pa.int64()),
+                                  ("received_at", pa.timestamp("us", "UTC")), ("status_id", pa.int64()), ("text", pa.string())]),
 }
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("job_runs", "micro_batches", "feed_lines", "tweets", "accounts")
+TABLES = ("job_runs", "micro_batches", "feed_lines", "tweets", "accounts", "socket_connections", "socket_reads", "post_deliveries")
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from rillet import queries as q
+from rillet.operators import live_sql
 from rillet.operators import reference_sql as sql
 from rillet.streaming import replay
 from tests.support import diff, duck, spark_rows, sql_rows
@@ -72,6 +73,8 @@ CASES = {
     "distinctive_words": (q.distinctive_words, sql.DISTINCTIVE_WORDS_SQL),
     "trending_hashtags_job": (replay.trending_hashtags_job, sql.TRENDING_HASHTAGS_SQL),
     "conversation_threads": (q.conversation_threads, sql.CONVERSATION_THREADS_SQL),
+    "live_distinct_numbers_job": (replay.live_distinct_numbers_job, live_sql.LIVE_DISTINCT_NUMBERS_SQL),
+    "live_top_words_job": (replay.live_top_words_job, live_sql.LIVE_TOP_WORDS_SQL),
     "top_authors": (q.top_authors, sql.TOP_AUTHORS_SQL),
 }
 

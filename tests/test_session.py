@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -44,7 +48,18 @@ def test_folder_set_on_the_context_is_kept():
     assert set_dirs == []
 
 
-def test_local_session_falls_back_to_a_new_temporary_folder():
-    spark, set_dirs = _session("local[4]", {})
-    root = checkpoint_root(spark)
-    assert root and spark.conf.get("spark.checkpoint.dir") == root and set_dirs == [root]
+def test_local_session_without_a_folder_gets_a_temporary_one(tmp_path):
+    # A session of its own in a process without any configured defaults.
+    code = """
+from rillet.plans.stored import stored
+from rillet.session import checkpoint_root, local_session
+spark = local_session(1, 1)
+assert spark.conf.get("spark.checkpoint.dir", None) is None
+root = checkpoint_root(spark)
+assert root and checkpoint_root(spark) == root
+assert stored(spark.range(3), "numbers").count() == 3
+print("whole")
+"""
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": str(Path(__file__).resolve().parent.parent), "TMPDIR": str(tmp_path)}
+    done = subprocess.run([sys.executable, "-c", code], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert done.stdout.strip().endswith("whole"), done.stderr[-2000:]
