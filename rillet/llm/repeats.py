@@ -2,8 +2,10 @@
 
 Every run of SEED_WORDS words is a seed. Seeds are dealt into buckets by hash, packed so that they
 take few bytes on the way. A seed that several documents share links each of them to the first one,
-so a passage in many documents costs one link for each. The matches of two documents are chained in order with
-a Fenwick tree, where longer gaps cost more, and the chains are aligned word by word.
+so a passage in many documents costs one link for each. Since that one may hold only a part of the passage,
+a seed also links to the first document in which a whole passage from there on is the same. The matches of two
+documents are chained in order with a Fenwick tree, where longer gaps cost more. Chains with unlike text on
+both sides of every match are chance; the others are aligned word by word.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ RANGE_WORDS = 64
 ALIGN_ROWS = 200
 WORD = re.compile(r"[^ \t-\r]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# Words on each side of a seed of which one bit each is compared, and how many bits have to be equal.
+SIDE_WORDS, LIKE_WORDS = 8, 7
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +51,29 @@ def hash_seeds(words: np.ndarray) -> np.ndarray:
     return seeds ^ seeds >> np.uint64(32)
 
 
+def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
+    """16 bits of a hash of the `size` words from each place on; 0 where fewer are left."""
+    count = len(words)
+    powers = np.cumprod(np.append(np.uint64(1), np.full(count, FACTOR)))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers[:-1]))
+    windows = np.zeros(count, np.uint16)
+    if count >= size:
+        whole = (sums[size:] - sums[:-size]) * np.cumprod(np.append(np.uint64(1), np.full(count - size, INVERSE)))
+        whole = (whole ^ whole >> np.uint64(32)) * FACTOR
+        windows[: count - size + 1] = (whole >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+    return windows
+
+
+def surroundings(words: np.ndarray) -> np.ndarray:
+    """One bit of each of the SIDE_WORDS words before a seed and after it, for each place."""
+    bits = np.pad((words >> np.uint64(60) & np.uint64(1)).astype(np.uint16), (SIDE_WORDS, SIDE_WORDS + SEED_WORDS))
+    found = np.zeros(len(words), np.uint16)
+    for i in range(SIDE_WORDS):
+        found |= bits[i : i + len(words)] << np.uint16(i)
+        found |= bits[i + SIDE_WORDS + SEED_WORDS :][: len(words)] << np.uint16(i + SIDE_WORDS)
+    return found
+
+
 def pack(values: np.ndarray) -> bytes:
     """The first byte of every value, then the second ones and so on: bytes that hardly vary compress to nothing."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -57,83 +85,113 @@ def unpack(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
 
 
 def packed_seeds(docs: DataFrame, least_words: int, buckets: int) -> DataFrame:
-    """(bucket, seeds, doc_ids, places) of texts that are long enough to hold a passage; ids as differences."""
+    """(bucket, seeds, doc_ids, places, sides, windows) of texts that are long enough to hold a passage; ids as differences.
+
+    Of two neighbouring seeds the one with the larger hash is left out, which is the same one in equal texts.
+    """
 
     def find(batches):
         for batch in text_slices(batches):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
             lengths = np.diff(ends, prepend=0)
             text, seeds = np.repeat(np.arange(len(ends)), lengths), hash_seeds(hashes)
-            inside = np.flatnonzero((text[: len(seeds)] == text[len(text) - len(seeds) :]) & (lengths[text[: len(seeds)]] >= least_words))
+            within = (text[: len(seeds)] == text[len(text) - len(seeds) :]) & (lengths[text[: len(seeds)]] >= least_words)
+            inside = np.flatnonzero(within & (seeds <= np.append(seeds[1:], seeds[-1:])))
             bucket = (seeds[inside] % np.uint64(1 << 16) % np.uint64(buckets)).astype(np.uint16)
             order = np.argsort(bucket, kind="stable")
             at, bucket = inside[order], bucket[order]
             doc_ids, places = batch.column(0).to_numpy()[text[at]], (at - (ends - lengths)[text[at]]).astype(np.int32)
+            sides = surroundings(hashes)[at]
+            windows = np.where(places + least_words <= lengths[text[at]], hash_windows(hashes, least_words)[at], np.uint16(0))
             bounds = [*np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1)).tolist(), len(at)]
             parts = [slice(*b) for b in pairwise(bounds)]
             columns = [
                 pa.array([int(bucket[p.start]) for p in parts], pa.int32()), pa.array([pack(seeds[at[p]] >> np.uint64(16)) for p in parts], pa.binary()),
                 pa.array([pack(np.diff(doc_ids[p], prepend=0)) for p in parts], pa.binary()), pa.array([pack(places[p]) for p in parts], pa.binary()),
+                pa.array([pack(sides[p]) for p in parts], pa.binary()), pa.array([pack(windows[p]) for p in parts], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "seeds", "doc_ids", "places"])
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "seeds", "doc_ids", "places", "sides", "windows"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    return rows.mapInArrow(find, "bucket int, seeds binary, doc_ids binary, places binary")
+    return rows.mapInArrow(find, "bucket int, seeds binary, doc_ids binary, places binary, sides binary, windows binary")
 
 
-def link_seeds(seeds: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(doc_id, source_id, place, first_place) of each seed that an earlier document also has.
+def first_holders(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row, a row of the first document with its key, or -1 if that is its own or the only one.
 
     All places in the later document count, so that each copy of a passage is found. Where one word
     goes on and on, its equal seeds are matched in turn with those of the source's first such run.
     """
-    order = np.argsort(seeds)
-    same = np.diff(seeds[order]) == 0
+    sources = np.full(len(keys), -1)
+    order = np.argsort(keys)
+    same = np.diff(keys[order]) == 0
     shared = order[np.append(same, False) | np.append(False, same)]
     if not len(shared):
-        return doc_ids[:0], doc_ids[:0], places[:0], places[:0]
-    shared = shared[np.lexsort((places[shared], doc_ids[shared], seeds[shared]))]
-    seeds, doc_ids, places = seeds[shared], doc_ids[shared], places[shared]
-    new_seed = np.append(True, np.diff(seeds) != 0)
-    new_doc = new_seed | np.append(True, np.diff(doc_ids) != 0)
+        return sources
+    shared = shared[np.lexsort((places[shared], doc_ids[shared], keys[shared]))]
+    keys, doc_ids, places = keys[shared], doc_ids[shared], places[shared]
+    new_key = np.append(True, np.diff(keys) != 0)
+    new_doc = new_key | np.append(True, np.diff(doc_ids) != 0)
     # Rows that repeat a doc_id have the same places again.
     kept = new_doc | np.append(True, np.diff(places) != 0)
-    new_seed, new_doc, doc_ids, places = new_seed[kept], new_doc[kept], doc_ids[kept], places[kept]
-    first = np.flatnonzero(new_seed)[np.cumsum(new_seed) - 1]
+    shared, new_key, new_doc, doc_ids, places = shared[kept], new_key[kept], new_doc[kept], doc_ids[kept], places[kept]
+    first = np.flatnonzero(new_key)[np.cumsum(new_key) - 1]
     heads = np.flatnonzero(new_doc | np.append(True, np.diff(places) != 1))
     run = np.searchsorted(heads, np.arange(len(places)), "right") - 1
     lengths = np.diff(heads, append=len(places))
     turn = (np.arange(len(places)) - heads[run]) % lengths[run[first]]
     later = doc_ids != doc_ids[first]
-    return doc_ids[later], doc_ids[first][later], places[later], (places[first] + turn)[later].astype(np.int32)
+    sources[shared[later]] = shared[(first + turn)[later]]
+    return sources
+
+
+def link_seeds(seeds: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, sides: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(doc_id, source_id, place, first_place, like) of each seed that an earlier document also has.
+
+    `like` tells whether nearly all words on one side of the seed may be equal too.
+    """
+    sources = first_holders(seeds, doc_ids, places)
+    whole = np.flatnonzero(windows)
+    further = np.full(len(seeds), -1)
+    found = first_holders(seeds[whole] << np.uint64(16) | windows[whole], doc_ids[whole], places[whole])
+    further[whole[found >= 0]] = whole[found[found >= 0]]
+    further[(further >= 0) & (doc_ids[further] == doc_ids[sources])] = -1
+    own = np.concatenate([np.flatnonzero(sources >= 0), np.flatnonzero(further >= 0)])
+    others = np.concatenate([sources[sources >= 0], further[further >= 0]])
+    equal = np.unpackbits((~(sides[own] ^ sides[others])).view(np.uint8).reshape(-1, 2), axis=1).reshape(-1, 2, SIDE_WORDS).sum(axis=2)
+    return doc_ids[own], doc_ids[others], places[own], places[others], (equal >= LIKE_WORDS).any(axis=1)
 
 
 def seed_links(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, source_id, place, first_place): seeds of each document and where the first document with them has them."""
+    """(doc_id, source_id, place, first_place, like): seeds of each document and where the first document with them has them."""
 
     def link(table: pa.Table) -> pa.Table:
         ids = [np.cumsum(d) for d in unpack(table["doc_ids"], np.int64)]
-        return pa.table(dict(zip(names, link_seeds(*map(np.concatenate, (unpack(table["seeds"], np.uint64), ids, unpack(table["places"], np.int32)))))))
+        columns = unpack(table["seeds"], np.uint64), ids, unpack(table["places"], np.int32), unpack(table["sides"], np.uint16), unpack(table["windows"], np.uint16)
+        return pa.table(dict(zip(names, link_seeds(*map(np.concatenate, columns)))))
 
-    names = ["doc_id", "source_id", "place", "first_place"]
+    names = ["doc_id", "source_id", "place", "first_place", "like"]
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     # Some MB of text for each bucket, and enough buckets for all tasks of a small corpus.
     buckets = min(max(size >> 24, min(size >> 20, 1000)) + 1, 1 << 16)
-    return packed_seeds(docs, least_words, buckets).groupBy("bucket").applyInArrow(link, "doc_id long, source_id long, place int, first_place int")
+    return packed_seeds(docs, least_words, buckets).groupBy("bucket").applyInArrow(link, "doc_id long, source_id long, place int, first_place int, like boolean")
 
 
-def chain_matches(places: np.ndarray, firsts: np.ndarray) -> list[list[tuple[int, int]]]:
+def chain_matches(places: np.ndarray, firsts: np.ndarray, like: np.ndarray) -> list[list[tuple[int, int]]]:
     """Chains of matches that ascend in both texts, each as (place, place in the first text) steps.
 
+    A chain needs one match that is `like` its source in the words around it, too.
+
     Neighbouring matches at one distance form a run. The best chain up to a run is looked up in a
     Fenwick tree of prefix maxima over places in the first text; gap costs are linear, so a run's
     own part of them is added when it enters the tree.
     """
     order = np.argsort(places)
-    places, firsts = places[order], firsts[order]
+    places, firsts, like = places[order], firsts[order], like[order]
     heads = np.flatnonzero(np.diff(places - firsts, prepend=np.iinfo(np.int64).min // 2))
     tails = np.append(heads[1:], len(places)) - 1
     rank = np.argsort(np.argsort(firsts[heads])) + 1
+    alike = np.logical_or.reduceat(like, heads)
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(heads) + 1)
     scores, before = [], []
     for i, (head, tail, at) in enumerate(zip(heads.tolist(), tails.tolist(), rank.tolist())):
@@ -148,12 +206,13 @@ def chain_matches(places: np.ndarray, firsts: np.ndarray) -> list[list[tuple[int
             tree[k], k = max(tree[k], entry), k + (k & -k)
     chains, used = [], set()
     for i in sorted(range(len(heads)), key=lambda i: -scores[i]):
-        steps = []
+        steps, found = [], False
         while i >= 0 and i not in used:
             used.add(i)
+            found |= bool(alike[i])
             steps += [(int(places[e]), int(firsts[e])) for e in dict.fromkeys((tails[i], heads[i]))]
             i = before[i]
-        if len(steps) > 1:
+        if found:
             chains.append(steps[::-1])
     return chains
 
@@ -249,10 +308,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     def chain(batches):
         for batch in batches:
             rows, lists = [], batch.column(2)
-            places, firsts = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            places, firsts, like = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in lists.flatten().flatten())
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             for doc_id, source_id, start, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends, ends[1:]):
-                for steps in chain_matches(places[start:end], firsts[start:end]):
+                for steps in chain_matches(places[start:end], firsts[start:end], like[start:end] > 0):
                     (a, b), (c, d) = steps[0], steps[-1]
                     low, source_low = (max(x - FLANK, 0) // RANGE_WORDS * RANGE_WORDS for x in (a, b))
                     high, source_high = (-(-(x + SEED_WORDS + FLANK) // RANGE_WORDS) * RANGE_WORDS for x in (c, d))
@@ -275,9 +334,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
 
     chain_names = ["doc_id", "source_id", "low", "high", "source_low", "source_high", "steps"]
     chain_types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.list_(pa.int32())]
-    matches = seed_links(docs, least_words).groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
+    matches = seed_links(docs, least_words).groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "first_place", "like")).alias("matches"), F.bool_or("like").alias("like"))
     chains = stored(
-        matches.where(F.size("matches") > 1).mapInArrow(chain, "doc_id long, source_id long, low int, high int, source_low int, source_high int, steps array<int>"), "chains"
+        matches.where("like").drop("like").mapInArrow(chain, "doc_id long, source_id long, low int, high int, source_low int, source_high int, steps array<int>"), "chains"
     )
     own, source = chains.select(F.col("doc_id").alias("id"), "low", "high"), chains.select("source_id", "source_low", "source_high")
     slices = stored(_slices(docs, own.union(source).distinct()).distinct(), "slices")

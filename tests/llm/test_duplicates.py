@@ -146,6 +146,19 @@ def test_every_copy_and_runs_of_one_word(spark):
     assert found == {(1, 10, 70, 0), (1, 140, 200, 0), (3, 80, 135, 2)}
 
 
+def test_passages_whose_parts_have_earlier_holders(spark):
+    rng = random.Random(11)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n)]
+    texts = {}
+    for i in range(0, 160, 4):
+        passage = words(78)
+        texts |= {i: [*words(30), *passage[:41], *words(30)], i + 1: [*words(50), *passage[-41:], *words(9)]}
+        texts |= {i + 2: [*words(20), *passage, *words(20)], i + 3: [*words(40), *passage, *words(5)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.first_word, r.end_word, r.source_id) for r in repeated_passages(docs).collect()}
+    assert found == {(i + 3, 40, 118, i + 2) for i in range(0, 160, 4)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
