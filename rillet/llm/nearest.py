@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample by cutting it in halves, which keeps the lists even. Every
 vector is put on the list of its nearest centroid, and one near a boundary on the lists across it
 too. A graph over the centroids, held by every task, finds the lists of a vector or query. A query
-reads the lists whose centroids are not much farther than the nearest one. Lists and their queries
+reads the lists whose centroids are not much farther than the nearest one, and further ones until they
+hold enough vectors. Lists and their queries
 are cut into blocks, so that one very common vector does not make one very long task.
 """
 
@@ -108,8 +109,19 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def on_lists(rows: DataFrame, lists: Lists, queries: bool) -> DataFrame:
-    """(vec_id, vector, list): the lists that hold each vector, or that each query reads."""
+def further_lists(point: np.ndarray, lists: Lists, held: np.ndarray, least: int) -> np.ndarray:
+    """The nearest of all lists that hold `least` vectors together."""
+    order = np.argsort(((lists.centroids - point) ** 2).sum(axis=1))
+    return order[: int(np.searchsorted(np.cumsum(held[order]), least)) + 1]
+
+
+def on_lists(rows: DataFrame, lists: Lists, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """(vec_id, vector, list, home): the lists that hold each vector, `home` for the first of them.
+
+    With `held`, the number of vectors at home on each list, `rows` are queries and get the lists
+    that they read, which hold at least `least` vectors if there are so many.
+    """
+    queries = held is not None
 
     def assign(batches):
         for batch in batches:
@@ -121,15 +133,22 @@ def on_lists(rows: DataFrame, lists: Lists, queries: bool) -> DataFrame:
                 if queries:
                     taken = away <= LIST_RATIO * away[:, :1]
                     taken[:, :LEAST_LISTS] = True
+                    sums = np.cumsum(held[found], axis=1)
+                    taken |= sums - held[found] < least
                 else:
                     taken = away <= COPY_RATIO * away[:, :1]
                     taken[:, COPIES:] = False
                     taken[:, 0] = True
                 row, place = np.nonzero(taken)
+                chosen = found[row, place]
+                for i in np.flatnonzero(sums[:, -1] < least) if queries else ():
+                    more = np.setdiff1d(further_lists(points[i], lists, held, least), found[i])
+                    row, chosen, place = np.append(row, np.full(len(more), i)), np.append(chosen, more), np.append(place, np.ones(len(more), int))
                 at = pa.array(row)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(found[row, place].astype(np.int32))], ["vec_id", "vector", "list"])
+                columns = [part.column(0).take(at), part.column(1).take(at), pa.array(chosen.astype(np.int32)), pa.array(place == 0)]
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "vector", "list", "home"])
 
-    return rows.mapInArrow(assign, "vec_id long, vector array<float>, list int")
+    return rows.mapInArrow(assign, "vec_id long, vector array<float>, list int, home boolean")
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, count: int):
@@ -172,7 +191,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     if not len(fitted):
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     lists = fit_lists(fitted, min(total // LIST_VECTORS + 1, FIT_VECTORS // 16), float(np.sqrt(longest)))
-    postings, probes = stored(on_lists(rows, lists, queries=False), "postings"), stored(on_lists(asked, lists, queries=True), "probes")
+    postings = stored(on_lists(rows, lists), "postings")
+    held = np.zeros(len(lists.centroids), np.int64)
+    for r in postings.where("home").groupBy("list").agg(F.count_distinct("vec_id").alias("vectors")).collect():
+        held[r["list"]] = r["vectors"]
+    # One more than asked for, as a query does not count its own vector.
+    probes = stored(on_lists(asked, lists, held, count + 1), "probes")
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
