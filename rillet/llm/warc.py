@@ -26,6 +26,7 @@ LEVEL = 2
 READ_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 32 << 20
+MOST_TASKS = 10_000
 RECORDS = "record_id string, record_type string, uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -91,12 +92,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
 
     def write(batches):
         system, root = FileSystem.from_uri(folder)
-        system.create_dir(root, recursive=True)
         name, out, size = None, None, 0
         for batch in batches:
             texts = whole_texts(batch.column("html"))
             for page_id, url, refers_to, text in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "refers_to")), texts):
                 if out is None:
+                    system.create_dir(root, recursive=True)
                     name, size = f"{uuid4().hex}.warc.gz", 0
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
                 payload = text.as_buffer().to_pybytes()
@@ -177,7 +178,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     schema = pa.schema([(n, pa.string()) for n in ("record_id", "record_type", "uri", "refers_to", "payload_digest")] + [("payload_bytes", pa.int64()), ("payload", pa.binary())])
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long")))
     ranges = archives.where("bytes > 0").select("path", starts.alias("start")).withColumn("end", F.col("start") + range_bytes)
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A stated number of tasks, since these short rows would otherwise be put together in one.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS), "path", "start").mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
