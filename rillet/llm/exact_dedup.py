@@ -21,7 +21,7 @@ from .words import text_slices, whole_texts
 
 BUCKET_DIGESTS = 20_000
 DIGEST_BYTES = 32
-GROUPS = "digest binary, keep_id long, copies long"
+GROUPS = "digest binary, keep_id long, copies long, known boolean"
 BUCKETS = "bucket long, sizes array<int>, bits binary, digests binary, keep_ids array<long>, copies array<long>"
 
 
@@ -112,22 +112,22 @@ def build_index(groups: DataFrame, buckets: int) -> DataFrame:
 
 
 def look_up(groups: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """`groups` with the keep_id on record where the index holds the very same digest."""
+    """`groups` with `known`: whether the index holds the very same digest, whose keep_id they take then."""
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 asked, table = row["rows"], _bytes_table(r["digest"] for r in row["rows"])
-                keep = [r["keep_id"] for r in asked]
+                keep, member = [r["keep_id"] for r in asked], [False] * len(asked)
                 if row["sizes"]:
                     bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["sizes"])).astype(bool)
                     slots = hash_slots(_keys(table), row["sizes"], bits)
                     known = _bytes_table([row["digests"]])
                     for i in np.flatnonzero((slots >= 0) & (known[slots] == table).all(axis=1)):
-                        keep[i] = row["keep_ids"][slots[i]]
+                        keep[i], member[i] = row["keep_ids"][slots[i]], True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["digest"] for r in asked], pa.binary()), pa.array(keep, pa.int64()), pa.array([r["copies"] for r in asked], pa.int64())],
-                    ["digest", "keep_id", "copies"],
+                    [pa.array([r["digest"] for r in asked], pa.binary()), pa.array(keep, pa.int64()), pa.array([r["copies"] for r in asked], pa.int64()), pa.array(member)],
+                    ["digest", "keep_id", "copies", "known"],
                 )
 
     return _bucketed(groups, buckets).join(index, "bucket", "left").mapInArrow(search, GROUPS)
@@ -150,8 +150,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         return part.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies"))
 
     history = stored(grouped(digests.where(recent)), "history")
-    found = look_up(grouped(digests.where(~recent)), build_index(history, buckets), buckets)
-    groups = history.union(found).groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    found = stored(look_up(grouped(digests.where(~recent)), build_index(history, buckets), buckets), "found")
+    # Copies of a digest on record are added to its slot; the others are groups of their own.
+    added = found.where("known").select("digest", F.col("copies").alias("added"))
+    on_record = history.join(added, "digest", "left").select("digest", "keep_id", (F.col("copies") + F.coalesce("added", F.lit(0))).alias("group_size"))
+    groups = on_record.union(found.where("not known").select("digest", "keep_id", "copies"))
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
