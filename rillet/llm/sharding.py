@@ -61,11 +61,28 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     return [splitters[i] for i in sorted(splitters)]
 
 
+def at_group_edges(keys: DataFrame, splitters: list[int], most_bytes: float) -> list[int]:
+    """`splitters` moved to the nearer edge of the group of equal texts that they cut, unless it has over `most_bytes`."""
+    cut = sorted({s >> OWN_BITS for s in splitters if s % (1 << OWN_BITS)})
+    if not cut:
+        return splitters
+    group = F.shiftright("key", OWN_BITS)
+    below = [F.sum(F.when(F.col("key") <= s - 1, F.col("size")).otherwise(0)).alias(f"below{i}") for i, s in enumerate(splitters)]
+    sizes = {r["group"]: r for r in keys.where(group.isin(cut)).groupBy(group.alias("group")).agg(F.sum("size").alias("size"), *below).collect()}
+    moved = []
+    for i, s in enumerate(splitters):
+        found = sizes.get(s >> OWN_BITS)
+        if s % (1 << OWN_BITS) and found and found["size"] <= most_bytes:
+            s = (s >> OWN_BITS) + (2 * found[f"below{i}"] > found["size"]) << OWN_BITS
+        moved.append(s)
+    return moved
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.001) -> DataFrame:
     """Every row of `docs` with its place: row (a struct of all columns), size, shard, slot.
 
     size is the text's UTF-8 bytes plus 1, so null and empty texts count as 1. Equal texts have
-    neighbouring keys and stay together unless a boundary must cut their group. Slots number a
+    neighbouring keys and stay together unless their group has over a hundredth of a shard's bytes. Slots number a
     shard's rows from 0 without gaps; rows that repeat get slots of their own.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -75,6 +92,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.001)
     keys = stored(rows.select("key", "size"), "shard-keys")
     splitters = find_splitters(keys, shards, tolerance)
     total = keys.agg(F.sum("size")).first()[0] or 0
+    splitters = at_group_edges(keys, splitters, total / shards / 100)
     blocks = total // (shards * BLOCK_BYTES) + 1
 
     def placed(frame: DataFrame) -> DataFrame:
