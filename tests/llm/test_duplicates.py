@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rillet.plans.components import connected_components
+from rillet.llm import exact_dedup
 from rillet.llm.exact_dedup import exact_duplicates, hash_slots, perfect_hash
 from rillet.llm.nearest import Lists, fit_lists, nearest_lists, nearest_vectors
 from rillet.llm.repeats import remove_passages, repeated_passages, similar_spans
@@ -45,6 +46,14 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_the_index_decides_on_copies(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i % 40}") for i in range(100)], "doc_id long, text string")
+    assert exact_duplicates(docs).count() == 100
+    # Without the lookup, copies of texts on record would be taken for groups of their own.
+    monkeypatch.setattr(exact_dedup, "look_up", lambda groups, index, buckets: groups.withColumn("known", F.lit(False)))
+    assert exact_duplicates(docs).count() > 100
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(0).integers(0, 1 << 63, (5000, 2)).astype(np.uint64)
     assert sorted(hash_slots(keys, *perfect_hash(keys))) == list(range(5000))
@@ -180,6 +189,25 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(few, few).count() == 20 and nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_enough_neighbours_beside_a_very_common_vector(spark):
+    rng = np.random.default_rng(7)
+    own = rng.normal(size=(41, 8))
+    own = (own / np.sqrt((own**2).sum(axis=1, keepdims=True))).astype(np.float32)
+    vectors = np.concatenate([own[:40], np.repeat(own[40:], 5000, axis=0)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    exact, got, hits = vectors.astype(np.float64), {}, 0
+    for r in nearest_vectors(table, table.where("vec_id < 40")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r)
+    for query in range(40):
+        scores = (exact * exact[query]).sum(axis=1)
+        scores[query] = -np.inf
+        found = got[query]
+        assert [r["rank"] for r in found] == list(range(1, 21)) and np.allclose([r.score for r in found], scores[[r.vec_id for r in found]])
+        assert [(-r.score, r.vec_id) for r in found] == sorted((-r.score, r.vec_id) for r in found)
+        hits += len({r.vec_id for r in found} & set(np.lexsort((np.arange(len(scores)), -scores))[:20].tolist()))
+    assert hits >= 0.9 * 20 * 40
+
+
 def test_lists_of_a_very_common_vector():
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(40, 8)).astype(np.float32)

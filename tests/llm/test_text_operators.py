@@ -150,10 +150,29 @@ def test_unlearned_languages_in_latin_script_are_rejected(spark):
     assert all(got[i] for i in range(400)) and not any(got[1000 + i] for i in range(len(other)))
 
 
-def test_empty_tables(spark):
+def test_groups_of_equal_texts_stay_in_one_shard(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abc", k=40)) for _ in range(2500)]
+    docs = spark.createDataFrame([(i, texts[i // 3]) for i in range(7500)], "doc_id long, text string")
+    placed = shard_by_bytes(docs, shards=4)
+    assert placed.groupBy("row.text").agg(F.countDistinct("shard").alias("shards")).where("shards > 1").count() == 0
+    sizes = [r[0] for r in placed.groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 0.01 * max(sizes)
+
+
+def test_archive_ranges_are_read_by_several_tasks(spark, tmp_path):
+    rows = [(i, "http://h", random.Random(i).randbytes(3000).hex()) for i in range(60)]
+    archives = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc"))
+    records = read_archives(archives, 5000)
+    tasks = records.select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 60 and len({r.task for r in tasks}) > 5
+
+
+def test_empty_tables(spark, tmp_path):
     docs = stored(spark.createDataFrame([], "doc_id long, text string, url string"), "empty")
     pages = docs.select(F.col("doc_id").alias("page_id"), "url", F.col("text").alias("html"))
     for result in (
-        count_tokens(docs, WORDS), encode_bytes_bpe(docs, RANKS), pack_documents(docs, WORDS), shard_by_bytes(docs), read_archives(write_archives(pages, "/nowhere")),
+        count_tokens(docs, WORDS), encode_bytes_bpe(docs, RANKS), pack_documents(docs, WORDS), shard_by_bytes(docs), read_archives(write_archives(pages, str(tmp_path / "none"))),
     ):
         assert result.count() == 0
+    assert not (tmp_path / "none").exists()
