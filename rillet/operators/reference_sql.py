@@ -185,6 +185,18 @@ FROM toks JOIN nb USING (batch_id)
 WHERE toks.number IS NULL
 GROUP BY nb.checkpoint_dir, toks.token"""
 
+DISTINCT_ROLLUP_SQL = "WITH" + _NUMBERS + r""",
+received AS (
+  SELECT argv[1] AS host, CAST(nums.batch_time AS DATE) AS day, number
+  FROM nums JOIN job_runs USING (run_id)
+  WHERE len(argv) >= 4
+    AND len(list_filter(argv[2:4], lambda a: regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS INTEGER) IS NOT NULL)) = 3
+)
+SELECT 'host_day' AS level, host, day, count(DISTINCT number) AS n_distinct FROM received GROUP BY host, day
+UNION ALL SELECT 'host', host, NULL, count(DISTINCT number) FROM received GROUP BY host
+UNION ALL SELECT 'day', NULL, day, count(DISTINCT number) FROM received GROUP BY day
+UNION ALL SELECT 'all', NULL, NULL, count(DISTINCT number) FROM received HAVING count(*) > 0"""
+
 # ---------------------------------------------------------------- posts
 
 KEYWORD_LIST_PARSE_SQL = "WITH" + _WORDS + " SELECT run_id, unnest(kws) AS keyword FROM kw"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import has_word
+from rillet.operators import bursts, near_misses, number_summaries, phrases, sketches
 from rillet.operators import numbers as num
 from rillet.operators import runs as run_ops
-from rillet.operators import sketches
 from rillet.operators import words as wd
 from rillet.plans.chains import DISTINCT_NUMBERS, TOP_WORDS, chain_batches, keyword_batches
 from rillet.sources.tables import Tables
@@ -178,6 +178,18 @@ def number_ranges(spark: SparkSession, root: str) -> DataFrame:
     return num.number_ranges(num.sorted_positions(Inputs(spark, root).first))
 
 
+def distinct_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct numbers per producer host and day, per host, per day and overall, to compare producers."""
+    i = Inputs(spark, root)
+    return number_summaries.distinct_rollup(i.numbers, i.job_runs)
+
+
+def number_quantiles_history(spark: SparkSession, root: str) -> DataFrame:
+    """After every batch: the chain's numbers so far, their median and outer percentiles, to notice restarts and strays."""
+    i = Inputs(spark, root)
+    return number_summaries.number_quantiles_history(i.numbers, i.number_batches)
+
+
 def distinct_state_at_stop(spark: SparkSession, root: str) -> DataFrame:
     """The distinct count each run leaves in its checkpoint at its last batch."""
     i = Inputs(spark, root)
@@ -271,6 +283,22 @@ def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
     return wd.distinctive_words(wd.chain_posts(i.tweets("batch_id", "text"), i.word_batches))
 
 
+def word_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a word was suddenly much more common in a chain's matching posts."""
+    return bursts.word_bursts(Inputs(spark, root).posts)
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of any length that recur in a chain's matching posts, where single top words say little."""
+    return phrases.common_phrases(Inputs(spark, root).posts)
+
+
+def keyword_near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Misspelt, inflected and compound forms of a run's keywords in posts that its filter passed over."""
+    i = Inputs(spark, root)
+    return near_misses.keyword_near_misses(wd.chain_posts(i.tweets("batch_id", "text"), i.word_batches), i.job_runs)
+
+
 def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
     """The conversation every post belongs to, following replies and reposts to any depth."""
     return wd.conversation_threads(Inputs(spark, root).tweets("status_id", "reply_to_status_id", "retweet_of_status_id"))

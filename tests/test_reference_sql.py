@@ -69,6 +69,7 @@ CASES = {
     "checkpoint_chains": (q.checkpoint_chains, sql.CHECKPOINT_CHAINS_SQL),
     "run_summary": (q.run_summary, sql.RUN_SUMMARY_SQL),
     "empty_state": (q.empty_state, sql.EMPTY_STATE_SQL),
+    "distinct_rollup": (q.distinct_rollup, sql.DISTINCT_ROLLUP_SQL),
     "number_ranges": (q.number_ranges, sql.NUMBER_RANGES_SQL),
     "distinctive_words": (q.distinctive_words, sql.DISTINCTIVE_WORDS_SQL),
     "trending_hashtags_job": (replay.trending_hashtags_job, sql.TRENDING_HASHTAGS_SQL),
