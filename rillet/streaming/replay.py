@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillet.operators import outages
 from rillet.plans.chains import DISTINCT_NUMBERS, chain_batches, keyword_batches
 from rillet.sources.tables import Tables
 from rillet.streaming import deliveries, jobs, sockets
@@ -173,6 +174,14 @@ def live_socket_ingest(spark: SparkSession, root: str) -> DataFrame:
     return sockets.socket_lines(spark, out).join(runs, "conn_id", "left").select("run_id", "conn_id", "line_no", "received_at", "line", "ended")
 
 
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each loss of a producer connection with its length, refused retries and the numbers around it."""
+    out = new_folder(spark, "feed_outages")
+    r = Recorded(spark, root)
+    sockets.start_socket_ingest(r.stream("socket_reads"), out, REPLAY).awaitTermination()
+    return outages.feed_outages(r.tables("socket_connections"), sockets.socket_lines(spark, out))
+
+
 def live_distinct_numbers_job(spark: SparkSession, root: str) -> DataFrame:
     """The distinct-numbers report by intervals of arrival, over producer connections that drop."""
     out = new_folder(spark, "live_distinct_numbers_job")
