@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.plans.chains import chains_with_batches
+from rillet.plans.scan import spread
 
 CHAIN = ["checkpoint_dir"]
 
@@ -81,21 +82,24 @@ def _cms_cells(df: DataFrame) -> DataFrame:
     )
 
 
-def count_min_sketch(word_rows: DataFrame) -> DataFrame:
-    """Count-min sketch per chain: checkpoint_dir, row, col, cnt. At most DEPTH x WIDTH cells
+def count_min_sketch(word_rows: DataFrame, keys: list[str] = CHAIN) -> DataFrame:
+    """Count-min sketch per chain: keys, row, col, cnt. At most DEPTH x WIDTH cells
     per chain, and the aggregation is partial per task, so no task holds more than that."""
-    return _cms_cells(word_rows.select(*CHAIN, "word")).groupBy(*CHAIN, "row", "col").agg(
+    return _cms_cells(word_rows.select(*keys, "word")).groupBy(*keys, "row", "col").agg(
         F.count("*").alias("cnt")
     )
 
 
-def word_count_estimates(word_rows: DataFrame) -> DataFrame:
-    """Estimated all-time total of every word per chain, never below the true total."""
-    sketch = count_min_sketch(word_rows)
-    vocab = _cms_cells(word_rows.select(*CHAIN, "word").distinct())
+def word_count_estimates(word_rows: DataFrame, keys: list[str] = CHAIN, tasks: int = 1) -> DataFrame:
+    """Estimated all-time total of every word per chain, never below the true total: keys, word, n_estimate.
+
+    Each word is looked up in DEPTH cells; over one task, `tasks` is the number that share this.
+    """
+    cells = [*keys, "row", "col"]
+    vocab, sketch = spread(tasks, cells, _cms_cells(word_rows.select(*keys, "word").distinct()), count_min_sketch(word_rows, keys))
     return (
-        vocab.join(sketch, [*CHAIN, "row", "col"])
-        .groupBy(*CHAIN, "word")
+        vocab.join(sketch, cells)
+        .groupBy(*keys, "word")
         .agg(F.min("cnt").cast("long").alias("n_estimate"))
     )
 
