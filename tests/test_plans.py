@@ -66,7 +66,7 @@ def posts(tmp_path_factory) -> str:
     return str(tables.root)
 
 
-WORD_STATE = [q.top_words_state_at_stop, q.approx_word_counts]
+WORD_STATE = [q.top_words_state_at_stop, q.approx_word_counts, q.running_word_counts]
 
 
 @pytest.mark.parametrize("fn", WORD_STATE, ids=lambda f: f.__name__)
