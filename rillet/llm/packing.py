@@ -27,6 +27,8 @@ STEPS = 200
 STEP = 0.1
 PRICE_GROWTH = 8.0
 BLOCK_PIECES = 1_000_000
+# Text whose tokens are found at once; smaller slices repeat more words and take longer.
+SLICE_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -139,7 +141,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int)
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             doc_ids, rows = batch.column(0).to_pylist(), []
             for ids, ends in word_bpe(vocabulary).encode(whole_texts(batch.column(1))):
                 data, begin = memoryview(ids.astype(np.uint32).tobytes()), 0

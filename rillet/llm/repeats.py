@@ -28,6 +28,8 @@ GAP_COST = 0.1
 FLANK = 48
 RANGE_WORDS = 64
 ALIGN_ROWS = 200
+# Text whose seeds are found at once: they take some 20 times as much memory.
+SLICE_BYTES = 2 << 20
 WORD = re.compile(r"[^ \t-\r]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -91,7 +93,7 @@ def packed_seeds(docs: DataFrame, least_words: int, buckets: int) -> DataFrame:
     """
 
     def find(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
             lengths = np.diff(ends, prepend=0)
             text, seeds = np.repeat(np.arange(len(ends)), lengths), hash_seeds(hashes)
@@ -278,7 +280,7 @@ def _slices(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """(id, low, high, words): word hashes of the asked ranges of each text."""
 
     def cut(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
             out = {"id": [], "low": [], "high": [], "words": []}
             for doc_id, asked, start, end in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), np.concatenate(([0], ends[:-1])), ends):

@@ -13,7 +13,7 @@ from rillet.plans.components import connected_components
 from rillet.llm import exact_dedup
 from rillet.llm.exact_dedup import exact_duplicates, hash_slots, perfect_hash
 from rillet.llm.nearest import Lists, fit_lists, nearest_lists, nearest_vectors
-from rillet.llm.repeats import remove_passages, repeated_passages, similar_spans
+from rillet.llm.repeats import packed_seeds, remove_passages, repeated_passages, similar_spans
 from rillet.llm.simhash import allot_thresholds, simhash_duplicates
 from rillet.plans.stored import stored
 
@@ -116,6 +116,12 @@ def test_repeated_passages(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_seeds_are_found_in_a_few_mb_of_text_at_a_time(spark):
+    docs = spark.range(8).coalesce(1).selectExpr("id as doc_id", "repeat(concat('velmo tari ', id, ' kesu '), 50000) as text")
+    assert docs.selectExpr("sum(length(text)) >> 20").first()[0] >= 6
+    assert packed_seeds(docs, least_words=50, buckets=1).count() >= 3
+
+
 def test_edits_near_the_ends_of_a_passage():
     rng = random.Random(8)
     for length, edits in ((50, 2), (50, 5), (60, 6), (60, 12)):
