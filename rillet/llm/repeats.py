@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.plans.id_sketch import split_by_ids
 from rillet.plans.stored import stored
 from .words import factorize, split_words, text_slices, whole_texts
 
@@ -277,24 +278,24 @@ def similar_spans(equal: np.ndarray, least_words: int, similarity: float) -> lis
 
 
 def _slices(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """(id, low, high, words): word hashes of the asked ranges of each text."""
+    """(id, low, high, later, first, words): word hashes of the asked ranges of each text, and whether a later or the first document's are meant."""
 
     def cut(batches):
         for batch in text_slices(batches, SLICE_BYTES):
             hashes, ends = word_hashes(whole_texts(batch.column(1)))
-            out = {"id": [], "low": [], "high": [], "words": []}
+            out = {"id": [], "low": [], "high": [], "later": [], "first": [], "words": []}
             for doc_id, asked, start, end in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), np.concatenate(([0], ends[:-1])), ends):
                 for r in asked:
                     out["id"].append(doc_id)
-                    out["low"].append(r["low"])
-                    out["high"].append(r["high"])
+                    for name in ("low", "high", "later", "first"):
+                        out[name].append(r[name])
                     out["words"].append(hashes[start + r["low"] : min(start + r["high"], end)].astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_pydict(out, pa.schema([("id", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("words", pa.binary())]))
+            yield pa.RecordBatch.from_pydict(out, pa.schema([("id", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("later", pa.bool_()), ("first", pa.bool_()), ("words", pa.binary())]))
 
     # Ranges end at multiples of RANGE_WORDS, so a text has few different ones however often it is asked for.
-    asked = ranges.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    asked = ranges.groupBy("id").agg(F.collect_set(F.struct("low", "high", "later", "first")).alias("ranges"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    return texts.join(asked, "id").select("id", "text", "ranges").mapInArrow(cut, "id long, low int, high int, words binary")
+    return texts.join(asked, "id").select("id", "text", "ranges").mapInArrow(cut, "id long, low int, high int, later boolean, first boolean, words binary")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -340,10 +341,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     chains = stored(
         matches.where("like").drop("like").mapInArrow(chain, "doc_id long, source_id long, low int, high int, source_low int, source_high int, steps array<int>"), "chains"
     )
-    own, source = chains.select(F.col("doc_id").alias("id"), "low", "high"), chains.select("source_id", "source_low", "source_high")
-    slices = stored(_slices(docs, own.union(source).distinct()).distinct(), "slices")
-    own_words = slices.withColumnRenamed("id", "doc_id")
-    source_words = slices.toDF("source_id", "source_low", "source_high", "source_words")
+    yes, no = F.lit(True), F.lit(False)
+    own = chains.select(F.col("doc_id").alias("id"), "low", "high", yes.alias("later"), no.alias("first"))
+    ranges = own.union(chains.select("source_id", "source_low", "source_high", no, yes)).groupBy("id", "low", "high")
+    slices = stored(_slices(docs, ranges.agg(F.bool_or("later").alias("later"), F.bool_or("first").alias("first"))).distinct(), "slices")
+    own_words = slices.where("later").select(F.col("id").alias("doc_id"), "low", "high", "words")
+    source_words = slices.where("first").select("id", "low", "high", "words").toDF("source_id", "source_low", "source_high", "source_words")
     both = chains.join(own_words, ["doc_id", "low", "high"]).join(source_words, ["source_id", "source_low", "source_high"])
     return both.select("doc_id", "source_id", "low", "source_low", "steps", "words", "source_words").mapInArrow(
         align, "doc_id long, first_word int, end_word int, equal_words int, source_id long"
@@ -361,9 +364,12 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return pa.array([without_spans(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
+    # Most texts have no passage and are not moved.
+    docs, whole = split_by_ids(docs, "doc_id", passages.select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
     joined = rows.join(spans, rows.key == spans.doc_id, "left").select("row", "spans", cut("row.text", "spans").alias("text"))
-    return joined.where("spans is null or text <> ''").select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    cleaned = joined.where("spans is null or text <> ''").select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.union(whole)
 
 
 def without_spans(text: str, spans: list[dict]) -> str:
